@@ -13,10 +13,13 @@ two-pass prefix sum:
    ``rows / rows_per_task`` rows per key) and add it back with an equi-join on
    ``(key, range)``.
 
-The row side of that join is already hash-partitioned on ``(key, range)`` by
-the window, so only the small offsets table moves; adaptive execution turns it
-into a broadcast when its measured size allows.  The result equals the plain
-window exactly.
+The per-range results are checkpointed to the session's shared checkpoint
+folder before they are totalled, so the totals and the final rows read one
+written copy instead of recomputing the upstream stages, and a lost executor
+costs no recomputation past the checkpoint.  The checkpoint keeps the
+``(key, range)`` hash partitioning, so only the small offsets table moves;
+Spark broadcasts it when its measured size allows.  The result equals the
+plain window exactly.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitboss.session import work_root
+
 RANGE_COL = "_range"
 
 
@@ -84,6 +89,12 @@ def with_range(df: DataFrame, split: Split | None) -> DataFrame:
     return df if split is None else df.withColumn(RANGE_COL, split.range_of())
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (eagerly) into the session's shared checkpoint folder."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partition(keys: list[str], split: Split | None) -> list[str]:
     return [*keys, RANGE_COL] if split is not None else list(keys)
 
@@ -135,7 +146,8 @@ def running_sums(
     if split is None:
         return local
     part = _partition(keys, split)
-    totals = df.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    local = _written(local)
+    totals = local.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
     prior = (
         Window.partitionBy(*keys)
         .orderBy(RANGE_COL)
@@ -172,8 +184,11 @@ def carry_last(
     if split is None:
         return local
     part = _partition(keys, split)
-    tagged = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    lasts = df.groupBy(*part).agg(F.max(tagged).alias("_last"))
+    local = _written(local)
+    tagged = F.when(
+        F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    )
+    lasts = local.groupBy(*part).agg(F.max(tagged).alias("_last"))
     prior = (
         Window.partitionBy(*keys)
         .orderBy(RANGE_COL)
