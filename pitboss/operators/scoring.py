@@ -45,12 +45,16 @@ def null_long() -> Column:
     return F.lit(None).cast("long")
 
 
-def card_rows(dealt_cards: DataFrame) -> DataFrame:
-    """Cards on their table (a missing table is the default table) with their weight."""
+def card_rows(dealt_cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cards on their table (a missing table is the default table) with their weight.
+
+    ``extra`` names further card columns (such as ``shoe_id``) to carry along.
+    """
     return dealt_cards.select(
         F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
         "seq",
         hi_lo_weight("face").alias("weight"),
+        *extra,
     )
 
 
@@ -64,7 +68,7 @@ def bet_rows(wagers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _card_feed(cards: DataFrame) -> DataFrame:
+def card_feed(cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return cards.select(
         "table_id",
         "seq",
@@ -73,10 +77,11 @@ def _card_feed(cards: DataFrame) -> DataFrame:
         null_long().alias("player_id"),
         null_long().alias("amount"),
         "weight",
+        *extra,
     )
 
 
-def _bet_feed(bets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def bet_feed(bets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return bets.select(
         "table_id",
         "seq",
@@ -89,7 +94,7 @@ def _bet_feed(bets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _table_stage(feed: DataFrame, split: Split | None) -> DataFrame:
+def table_stage(feed: DataFrame, split: Split | None) -> DataFrame:
     feed = with_range(feed, split)
     feed = drop_adjacent_copies(feed, ["table_id"], TABLE_ORDER, ["seq", "kind", "wager_id"], split)
     return running_sums(
@@ -97,13 +102,16 @@ def _table_stage(feed: DataFrame, split: Split | None) -> DataFrame:
     )
 
 
-def running_count(cards: DataFrame, split: Split | None = None) -> DataFrame:
+def running_count(
+    cards: DataFrame, split: Split | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Running high-low count of each table after every card (``card_rows`` input).
 
-    Never reset; a repeated delivery of a card counts once.
+    Never reset; a repeated delivery of a card counts once.  ``extra`` card
+    columns are carried along.
     """
-    counted = _table_stage(_card_feed(cards), split)
-    return counted.select("table_id", "seq", "running_count")
+    counted = table_stage(card_feed(cards, extra), split)
+    return counted.select("table_id", "seq", "running_count", *extra)
 
 
 def stamp_table_counts(
@@ -119,8 +127,8 @@ def stamp_table_counts(
     bets weigh nothing and the count never resets.  This fuses the count and
     the as-of join into one shuffle and one sort.
     """
-    feed = _card_feed(cards).unionByName(_bet_feed(bets, extra), allowMissingColumns=True)
-    counted = _table_stage(feed, split)
+    feed = card_feed(cards).unionByName(bet_feed(bets, extra), allowMissingColumns=True)
+    counted = table_stage(feed, split)
     return counted.where(F.col("kind") == BET).select(*STAMPED_COLUMNS, *extra)
 
 

@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions import alert_line, bet_line, count_line, hi_lo_weight, stake, utc_date
+from pitboss.functions import (
+    alert_line,
+    bet_line,
+    count_line,
+    hi_lo_weight,
+    stake,
+    truncated_div,
+    utc_date,
+)
 from pitboss.model import Rules
 from pitboss.operators import alerts as A
 from pitboss.operators import scoring as S
-from pitboss.operators.ordered import plan_splits
+from pitboss.operators.ordered import plan_splits, with_range
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
 from pitboss.sinks import materialize, write_lines
@@ -28,10 +36,10 @@ def _scored(floor: Floor, scope: str = "table", extra: tuple[str, ...] = ()) ->
     return S.scored_bets(floor.dealt_cards, floor.wagers, RULES, scope, floor.tuning, extra)
 
 
-def _counts(floor: Floor) -> DataFrame:
-    cards = S.card_rows(floor.dealt_cards)
+def _counts(floor: Floor, extra: tuple[str, ...] = ()) -> DataFrame:
+    cards = S.card_rows(floor.dealt_cards, extra)
     split = plan_splits({"table": (cards, ["table_id"], "seq")}, floor.tuning.rows_per_task)
-    return S.running_count(cards, split["table"])
+    return S.running_count(cards, split["table"], extra)
 
 
 # -- scans and card weights -------------------------------------------------
@@ -125,7 +133,7 @@ def running_bet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     floor = Floor(spark, data_dir)
     bets = S.bet_rows(floor.wagers)
     split = plan_splits({"player": (bets, ["player_id"], "seq")}, floor.tuning.rows_per_task)
-    totals = S.player_totals(S.with_range(bets, split["player"]), split["player"])
+    totals = S.player_totals(with_range(bets, split["player"]), split["player"])
     return totals.select("wager_id", "player_id", "seq", "amount", "total_bet", "n_bets")
 
 
@@ -133,7 +141,7 @@ def running_avg_bet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's running mean stake after every bet, truncated toward zero."""
     totals = running_bet_totals(spark, data_dir)
     return totals.select(
-        "wager_id", "player_id", "amount", S.truncated_div("total_bet", "n_bets").alias("avg_bet")
+        "wager_id", "player_id", "amount", truncated_div("total_bet", "n_bets").alias("avg_bet")
     )
 
 
@@ -286,8 +294,8 @@ def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     cards = S.card_rows(floor.dealt_cards)
     bets = S.bet_rows(floor.wagers)
     splits = S.plan_scoring_splits(cards, bets, "table", floor.tuning)
-    feed = S._card_feed(cards).unionByName(S._bet_feed(bets))
-    staged = materialize(S._table_stage(feed, splits["table"]).drop("_range"), f"{out}/table_stage")
+    feed = S.card_feed(cards).unionByName(S.bet_feed(bets))
+    staged = materialize(S.table_stage(feed, splits["table"]).drop("_range"), f"{out}/table_stage")
     counts = staged.where(F.col("kind") == S.CARD)
     stamped = staged.where(F.col("kind") == S.BET).select(*S.STAMPED_COLUMNS)
     scored = materialize(S.score_bets(stamped, RULES, splits["player"]), f"{out}/scored")

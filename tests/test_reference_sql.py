@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitboss.plans import detection, detection_sql
+from pitboss.plans import detection, detection_sql, ingest, ingest_sql, reports, reports_sql
 from tests.helpers import duck, duck_rows, spark_rows
 
 JOBS = {
@@ -35,9 +35,46 @@ JOBS = {
     "bet_lines": (detection.bet_lines, detection_sql.BET_LINES),
     "alert_lines": (detection.alert_lines, detection_sql.ALERT_LINES),
     "multi_sink": (detection.multi_sink, detection_sql.MULTI_SINK),
+    "ingest_dealt_cards": (ingest.ingest_dealt_cards, ingest_sql.INGEST_DEALT_CARDS),
+    "ingest_wagers": (ingest.ingest_wagers, ingest_sql.INGEST_WAGERS),
+    "ingest_feed_cards": (ingest.ingest_feed_cards, ingest_sql.INGEST_FEED_CARDS),
+    "ingest_feed_bets": (ingest.ingest_feed_bets, ingest_sql.INGEST_FEED_BETS),
+    "feed_quarantine": (ingest.feed_quarantine, ingest_sql.FEED_QUARANTINE),
+    "detect_feed_batch": (ingest.detect_feed_batch, ingest_sql.DETECT_FEED_BATCH),
+    "union_bets": (ingest.union_bets, ingest_sql.UNION_BETS),
 }
+JOBS.update(
+    {
+        name: (getattr(reports, name), getattr(reports_sql, name.upper()))
+        for name in [
+            "face_quality_report",
+            "late_arrivals",
+            "duplicate_deliveries",
+            "uncarded_play",
+            "table_limit_violations",
+            "orphan_wagers",
+            "shoe_summary",
+            "shoe_composition_check",
+            "table_count_summary",
+            "running_count_by_shoe",
+            "count_distribution",
+            "bet_spread_by_count",
+            "bet_count_correlation",
+            "strategy_match_rate",
+        ]
+    }
+)
 
-CORE = ["scored_bets", "scored_bets_key_scope", "detect_batch", "multi_sink"]
+CORE = [
+    "scored_bets",
+    "scored_bets_key_scope",
+    "detect_batch",
+    "multi_sink",
+    "feed_quarantine",
+    "ingest_feed_bets",
+    "face_quality_report",
+    "duplicate_deliveries",
+]
 
 
 def _check(spark, sf_dir, name):
