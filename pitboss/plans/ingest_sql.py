@@ -136,3 +136,13 @@ UNION ALL
 SELECT 'feed', wager_id, table_id, seq, player_id, amount FROM feed_bets
 WHERE player_id IS NOT NULL AND amount IS NOT NULL"""
 )
+
+STREAM_FEED_PARSE = (
+    _CLASSIFIED
+    + _FEED_CARDS
+    + _FEED_BETS
+    + """
+SELECT 'card' AS kind, seq AS id, table_id, seq, shard, pos FROM feed_cards
+UNION ALL
+SELECT 'bet', wager_id, table_id, seq, shard, pos FROM feed_bets"""
+)

@@ -66,3 +66,33 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+SHIPPED_CONF = "pitboss.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pitboss`` importable by Python workers (stateful streaming stages run there).
+
+    Zips the installed package once per session into the work folder and adds
+    it with ``addPyFile``; harmless where the package is already installed on
+    the workers.
+    """
+    if spark.conf.get(SHIPPED_CONF, None):
+        return
+    import shutil
+
+    import pitboss
+
+    root = work_root(spark)
+    package_dir = os.path.dirname(os.path.abspath(pitboss.__file__))
+    local = root.replace("file:", "") if ("://" not in root or root.startswith("file:")) else tempfile.mkdtemp()
+    base = os.path.join(local, f"pitboss-{uuid.uuid4().hex[:8]}")
+    archive = shutil.make_archive(base, "zip", os.path.dirname(package_dir), "pitboss")
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    # The driver-side runner of stateful streaming stages takes its import path
+    # from the environment handed to Python functions, not from addPyFile.
+    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
+    spark.conf.set(SHIPPED_CONF, archive)
