@@ -199,3 +199,29 @@ def carry_last(
     )
     joined = local.join(carried, part, "inner")
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
+
+
+def previous_value(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    split: Split | None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row before, per key in ``order`` (null for a key's
+    first row).  With a split, the first row of a range takes the last value of
+    the previous non-empty range.  ``value`` must not be null."""
+    w = Window.partitionBy(*_partition(keys, split)).orderBy(*[F.col(c) for c in order])
+    local = df.withColumn(out, F.lag(F.col(value)).over(w))
+    if split is None:
+        return local
+    part = _partition(keys, split)
+    local = _written(local)
+    lasts = local.groupBy(*part).agg(
+        F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
+    )
+    prior = Window.partitionBy(*keys).orderBy(RANGE_COL)
+    carried = lasts.select(*part, F.lag(F.col("_last._v")).over(prior).alias("_prev"))
+    joined = local.join(carried, part, "inner")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_prev"))).drop("_prev")

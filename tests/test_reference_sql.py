@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from pitboss.plans import detection, detection_sql, ingest, ingest_sql, reports, reports_sql
+from pitboss.plans import (
+    detection,
+    detection_sql,
+    ingest,
+    ingest_sql,
+    people,
+    people_sql,
+    reports,
+    reports_sql,
+)
 from tests.helpers import duck, duck_rows, spark_rows
 
 JOBS = {
@@ -65,6 +74,22 @@ JOBS.update(
     }
 )
 
+JOBS.update(
+    {
+        name: (getattr(people, name), getattr(people_sql, name.upper()))
+        for name in [
+            "upsert_player_profiles",
+            "player_profile_history",
+            "wagers_with_profile_tier",
+            "alerts_with_profiles",
+            "review_outcomes_vs_alerts",
+            "rule_comparison",
+            "approx_top_players",
+            "player_sessions",
+        ]
+    }
+)
+
 CORE = [
     "scored_bets",
     "scored_bets_key_scope",
@@ -74,6 +99,8 @@ CORE = [
     "ingest_feed_bets",
     "face_quality_report",
     "duplicate_deliveries",
+    "wagers_with_profile_tier",
+    "player_sessions",
 ]
 
 
