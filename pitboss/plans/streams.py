@@ -104,3 +104,23 @@ def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     q1.awaitTermination()
     q2.awaitTermination()
     return spark.read.parquet(f"{out}/accepted")
+
+
+def table_activity_from(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Hourly activity per table from the bet-log files arriving in ``log_folder``.
+
+    Windows are emitted once final; those still open when the available input
+    ends stay in the checkpointed state until later bets or clock ticks close
+    them.
+    """
+    from pitboss.sources.logs import stream_log
+    from pitboss.streaming.activity import hourly_activity
+
+    return _run(spark, hourly_activity(stream_log(spark, "wagers", log_folder)), "table-activity")
+
+
+def stream_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity per table from the streamed bet log of a floor folder."""
+    from pitboss.streaming.activity import hourly_activity
+
+    return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity")
