@@ -116,3 +116,36 @@ SELECT player_id, table_id, CAST(session_no AS BIGINT) AS session_no, min(placed
        max(placed_at) AS session_end, count(*) AS n_bets,
        CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount
 FROM n GROUP BY player_id, table_id, session_no"""
+
+_TEAM_PAIRS = """
+spots AS (SELECT DISTINCT table_id, seq, player_id FROM wagers WHERE player_id IS NOT NULL),
+pairs AS (
+  SELECT a.player_id AS player_a, b.player_id AS player_b, count(*) AS n_deals,
+         count(DISTINCT a.table_id) AS n_tables
+  FROM spots a JOIN spots b ON a.table_id = b.table_id AND a.seq = b.seq AND a.player_id < b.player_id
+  GROUP BY ALL HAVING count(*) >= 50
+)"""
+
+TEAM_PLAY_PAIRS = "WITH " + _TEAM_PAIRS + "\nSELECT * FROM pairs"
+
+COUNTER_RINGS = (
+    "WITH RECURSIVE "
+    + _TEAM_PAIRS
+    + """
+, edges AS (SELECT player_a AS s, player_b AS d FROM pairs UNION SELECT player_b, player_a FROM pairs)
+, reach(node, comp) AS (
+  SELECT s, s FROM edges
+  UNION
+  SELECT e.d, r.comp FROM reach r JOIN edges e ON e.s = r.node
+)
+, comps AS (SELECT node AS player_id, min(comp) AS ring_id FROM reach GROUP BY node)
+"""
+    + SCORED_TABLE_SCOPE.replace("WITH ", ", ", 1)
+    + """
+, alerted AS (SELECT player_id FROM scored GROUP BY player_id HAVING max(sus_actions) > 50)
+, rings AS (
+  SELECT ring_id, count(*) AS ring_size, count(a.player_id) AS n_alerted
+  FROM comps c LEFT JOIN alerted a USING (player_id) GROUP BY ring_id HAVING count(a.player_id) > 0
+)
+SELECT c.player_id, c.ring_id, r.ring_size, r.n_alerted FROM comps c JOIN rings r USING (ring_id)"""
+)

@@ -86,6 +86,8 @@ JOBS.update(
             "rule_comparison",
             "approx_top_players",
             "player_sessions",
+            "team_play_pairs",
+            "counter_rings",
         ]
     }
 )
