@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions import utc_date
-from pitboss.operators.ordered import Split, previous_value, running_sums, with_range
+from pitboss.operators.ordered import (
+    Split,
+    drop_adjacent_copies,
+    previous_value,
+    running_sums,
+    with_range,
+)
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 # log2 of the number of HLL buckets: about 0.8% relative standard error, and
@@ -69,13 +75,14 @@ def player_sessions(wagers: DataFrame, split: Split | None = None) -> DataFrame:
     """
     keys = ["player_id", "table_id"]
     order = ["t", "wager_id"]
-    once = (
+    bets = (
         wagers.where(F.col("player_id").isNotNull())
         .select("wager_id", "player_id", "table_id", "placed_at", "amount")
-        .dropDuplicates(["wager_id"])
         .withColumn("t", F.unix_micros("placed_at"))
     )
-    prev = previous_value(with_range(once, split), keys, order, "t", "prev_t", split)
+    # repeated deliveries are dropped inside the window's own sort
+    once = drop_adjacent_copies(with_range(bets, split), keys, order, ["t", "wager_id"], split)
+    prev = previous_value(once, keys, order, "t", "prev_t", split)
     starts = prev.withColumn(
         "start",
         F.when(F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > SESSION_GAP_MICROS), 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.operators.ordered import Split, carry_last, with_range
+from pitboss.operators.ordered import Split, carry_last, drop_adjacent_copies, with_range
 
 PROFILE_COLUMNS = [
     "player_id",
@@ -83,7 +83,7 @@ def tier_at_bet(
     deleted version, or none, gives null tier and change_id.  ``split`` ranges
     the micro-second time column for players with very many bets.
     """
-    versions = updates.dropDuplicates().select(
+    versions = updates.select(
         "player_id",
         F.unix_micros("updated_at").alias("t"),
         F.lit(0).alias("kind"),
@@ -94,8 +94,6 @@ def tier_at_bet(
     )
     bets = (
         wagers.where(F.col("player_id").isNotNull())
-        .select("wager_id", "player_id", "placed_at")
-        .dropDuplicates(["wager_id"])
         .select(
             "player_id",
             F.unix_micros("placed_at").alias("t"),
@@ -106,8 +104,11 @@ def tier_at_bet(
             "placed_at",
         )
     )
+    # repeated versions and wagers are dropped inside the window's own sort
+    order = ["t", "kind", "change_id", "wager_id"]
     feed = with_range(versions.unionByName(bets), split)
-    carried = carry_last(feed, ["player_id"], ["t", "kind", "change_id"], "version", "valid", split)
+    feed = drop_adjacent_copies(feed, ["player_id"], order, order, split)
+    carried = carry_last(feed, ["player_id"], order, "version", "valid", split)
     live = ~F.coalesce(F.col("valid.is_deleted"), F.lit(True))
     return carried.where(F.col("kind") == 1).select(
         "wager_id",

@@ -114,33 +114,42 @@ def uncarded_play(wagers: DataFrame) -> DataFrame:
 
 
 def table_limit_violations(wagers: DataFrame, floor_tables: DataFrame) -> DataFrame:
-    """Bets below the table's minimum or above its maximum (zero stakes are below)."""
-    once = (
-        wagers.where(F.col("amount").isNotNull())
-        .select("wager_id", "table_id", "player_id", "amount")
-        .dropDuplicates(["wager_id"])
-    )
+    """Bets below the table's minimum or above its maximum (zero stakes are below).
+
+    Violations are found first and repeated deliveries dropped among them
+    only (copies are identical), so the full bet log is never shuffled.
+    """
+    bets = wagers.where(F.col("amount").isNotNull()).select("wager_id", "table_id", "player_id", "amount")
     limits = floor_tables.select("table_id", "min_bet", "max_bet")
     violation = F.when(F.col("amount") < F.col("min_bet"), F.lit("below_min")).when(
         F.col("max_bet").isNotNull() & (F.col("amount") > F.col("max_bet")), F.lit("above_max")
     )
-    joined = once.join(limits, "table_id").withColumn("violation", violation)
-    return joined.where(F.col("violation").isNotNull()).select(
-        "wager_id", "table_id", "player_id", "amount", "min_bet", "max_bet", "violation"
+    joined = bets.join(limits, "table_id").withColumn("violation", violation)
+    return (
+        joined.where(F.col("violation").isNotNull())
+        .select("wager_id", "table_id", "player_id", "amount", "min_bet", "max_bet", "violation")
+        .dropDuplicates(["wager_id"])
     )
 
 
 def orphan_wagers(wagers: DataFrame, dealt_cards: DataFrame, floor_tables: DataFrame) -> DataFrame:
-    """Bets at unregistered tables, or placed before their table's first card."""
-    once = wagers.select("wager_id", "table_id", "seq").dropDuplicates(["wager_id"])
+    """Bets at unregistered tables, or placed before their table's first card.
+
+    Each bet is checked against two per-table lookups (registration, first
+    card); repeated deliveries are dropped among the flagged bets only.
+    """
+    bets = wagers.select("wager_id", "table_id", "seq")
     first_card = dealt_cards.groupBy(_on_table().alias("table_id")).agg(F.min("seq").alias("first_seq"))
     known = floor_tables.select("table_id", F.lit(True).alias("known"))
-    joined = once.join(known, "table_id", "left").join(first_card, "table_id", "left")
+    joined = bets.join(known, "table_id", "left").join(first_card, "table_id", "left")
     problem = F.when(F.col("known").isNull(), F.lit("unknown_table")).when(
         F.col("first_seq").isNull() | (F.col("first_seq") > F.col("seq")), F.lit("no_prior_card")
     )
-    return joined.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
-        "wager_id", "table_id", "seq", "problem"
+    return (
+        joined.withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .select("wager_id", "table_id", "seq", "problem")
+        .dropDuplicates(["wager_id"])
     )
 
 

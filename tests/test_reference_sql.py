@@ -122,3 +122,30 @@ def test_job_equals_reference_sql(spark, data_root, name):
 @pytest.mark.parametrize("name", CORE)
 def test_core_jobs_on_odd_rows(spark, data_root, name):
     _check(spark, f"{data_root}/odd", name)
+
+
+SPLIT = [
+    "running_count",
+    "asof_count_by_table",
+    "asof_count_by_key",
+    "running_bet_totals",
+    "scored_bets",
+    "scored_bets_key_scope",
+    "detect_batch",
+    "multi_sink",
+    "running_count_by_shoe",
+    "table_count_summary",
+    "wagers_with_profile_tier",
+    "player_sessions",
+    "detect_feed_batch",
+]
+
+
+@pytest.mark.parametrize("name", SPLIT)
+def test_hot_key_split_path_equals_reference_sql(spark, data_root, name):
+    # a tiny per-task budget forces every ordered stage through the range split
+    spark.conf.set("pitboss.rowsPerTask", "300")
+    try:
+        _check(spark, f"{data_root}/sf0.001", name)
+    finally:
+        spark.conf.unset("pitboss.rowsPerTask")
