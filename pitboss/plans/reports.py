@@ -124,3 +124,20 @@ def strategy_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, how often the stake equals the counting rule's stake in the table's unit."""
     floor = Floor(spark, data_dir)
     return R.strategy_match_rate(_stamped(floor), floor.floor_tables, RULES)
+
+
+def true_count_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bet with its table count, the shoe in play and the shoe's true count."""
+    from pitboss.operators.truecount import true_count_bets as _true_count_bets
+
+    floor = Floor(spark, data_dir)
+    cards = S.card_rows(floor.dealt_cards, ("shoe_id",))
+    bets = S.bet_rows(floor.wagers)
+    splits = plan_splits(
+        {
+            "table": (cards.select("table_id", "seq").unionByName(bets.select("table_id", "seq")), ["table_id"], "seq"),
+            "shoe": (cards, ["shoe_id"], "seq"),
+        },
+        floor.tuning.rows_per_task,
+    )
+    return _true_count_bets(cards, bets, floor.floor_tables, splits["table"], splits["shoe"])

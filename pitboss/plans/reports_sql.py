@@ -188,3 +188,26 @@ SELECT player_id, count(*) AS n_bets,
        n_match / n_bets AS match_rate
 FROM ruled GROUP BY player_id"""
 )
+
+TRUE_COUNT_BETS = f"""
+WITH cards AS (
+  SELECT DISTINCT seq, coalesce(table_id, 1) AS table_id, shoe_id, face FROM dealt_cards
+), counted AS (
+  SELECT table_id, seq, shoe_id,
+         CAST(sum({_WEIGHT.format(f='face')}) OVER (PARTITION BY table_id ORDER BY seq
+              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_count,
+         CAST(sum({_WEIGHT.format(f='face')}) OVER (PARTITION BY shoe_id ORDER BY seq
+              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS shoe_count,
+         count(*) OVER (PARTITION BY shoe_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS cards_dealt
+  FROM cards
+), bets AS (
+  SELECT DISTINCT wager_id, table_id, seq, player_id, amount FROM wagers
+  WHERE player_id IS NOT NULL AND amount IS NOT NULL
+), stamped AS (
+  SELECT b.*, coalesce(c.running_count, 0) AS running_count, c.shoe_id, c.shoe_count, c.cards_dealt
+  FROM bets b ASOF LEFT JOIN counted c ON b.table_id = c.table_id AND b.seq >= c.seq
+)
+SELECT s.wager_id, s.table_id, s.seq, s.player_id, s.amount, s.running_count, s.shoe_id, s.shoe_count,
+       s.cards_dealt, (f.decks * 52 - s.cards_dealt) / 52.0 AS decks_left,
+       s.shoe_count / greatest((f.decks * 52 - s.cards_dealt) / 52.0, 0.5) AS true_count
+FROM stamped s LEFT JOIN floor_tables f USING (table_id)"""

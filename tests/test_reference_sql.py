@@ -70,6 +70,7 @@ JOBS.update(
             "bet_spread_by_count",
             "bet_count_correlation",
             "strategy_match_rate",
+            "true_count_bets",
         ]
     }
 )
@@ -138,6 +139,7 @@ SPLIT = [
     "wagers_with_profile_tier",
     "player_sessions",
     "detect_feed_batch",
+    "true_count_bets",
 ]
 
 
