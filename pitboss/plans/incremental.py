@@ -7,7 +7,7 @@ previous run:
 * ``tables``: the running count of every table,
 * ``players``: every player's stake total, number of bets and suspicious tally,
 * ``seen``: the card seqs and wager ids already applied, stored by arrival
-  day so that no run copies the history.
+  day (``applied/step=d<day>``) so that no run copies the history.
 
 Within a run rows take effect in arrival order (``arrived_at``, ``seq``, cards
 before bets, ``wager_id``), as in the streaming detector, so the union of all
@@ -71,6 +71,11 @@ def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day) -> tuple[DataFrame
     return cards, bets
 
 
+def day_step(day) -> str:
+    """Name of the step of an arrival day (steps sort in processing order)."""
+    return f"d{day.isoformat()}"
+
+
 def run_day(
     spark: SparkSession,
     dealt_cards: DataFrame,
@@ -81,26 +86,45 @@ def run_day(
     rules: Rules = Rules(),
     splits: dict | None = None,
 ) -> None:
-    """Apply one arrival day on top of the state saved for ``previous_day``.
+    """Apply the rows that arrived on ``day`` on top of the state of ``previous_day``."""
+    cards, bets = _day_rows(dealt_cards, wagers, day)
+    previous = day_step(previous_day) if previous_day is not None else None
+    apply_step(spark, cards, bets, root, day_step(day), previous, rules, splits)
 
-    Writes two things, both replaced as a whole if the day is run again:
-    ``applied/arrival_day=<day>`` (every card and bet applied that day, with its
+
+def apply_step(
+    spark: SparkSession,
+    cards: DataFrame,
+    bets: DataFrame,
+    root: str,
+    step: str,
+    previous_step: str | None = None,
+    rules: Rules = Rules(),
+    splits: dict | None = None,
+    check_seen: bool = True,
+) -> None:
+    """Apply one step's cards and bets (stage rows, see ``_day_rows``) on top of the
+    state saved by ``previous_step``.
+
+    Writes two things, both replaced as a whole if the step is run again:
+    ``applied/step=<step>`` (every card and bet applied in the step, with its
     alert flag; alerts and already-seen ids are views of it) and
-    ``state/<day>`` (table counts and player totals after the day).
+    ``state/<step>`` (table counts and player totals after the step).
     ``splits`` are the range splits of the table and player stages
-    (``plan_splits``), decided once for all runs.
+    (``plan_splits``).  With ``check_seen``, ids applied in earlier steps are
+    skipped (for callers that do not de-duplicate upstream).
     """
     splits = splits or {"table": None, "player": None}
-    cards, bets = _day_rows(dealt_cards, wagers, day)
-    if previous_day is not None:
-        seen = spark.read.parquet(f"{root}/applied").where(F.col("arrival_day") < F.lit(day))
-        cards = cards.join(
-            seen.where(F.col("kind") == 0).select(F.col("ident").alias("seq")), "seq", "left_anti"
-        )
-        bets = bets.join(
-            seen.where(F.col("kind") == 1).select(F.col("ident").alias("wager_id")), "wager_id", "left_anti"
-        )
-        state = spark.read.parquet(f"{root}/state/{previous_day}")
+    if previous_step is not None:
+        seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
+        if check_seen:
+            cards = cards.join(
+                seen.where(F.col("kind") == 0).select(F.col("ident").alias("seq")), "seq", "left_anti"
+            )
+            bets = bets.join(
+                seen.where(F.col("kind") == 1).select(F.col("ident").alias("wager_id")), "wager_id", "left_anti"
+            )
+        state = spark.read.parquet(f"{root}/state/{previous_step}")
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
     tables0 = state.where(F.col("kind") == 0).select(F.col("key").alias("table_id"), F.col("total").alias("count0"))
@@ -158,10 +182,10 @@ def run_day(
         "player_id", "amount", F.lit(0).cast("long").alias("weight"), "is_suspicious",
         ((F.coalesce(F.col("sus0"), F.lit(0)) + F.col("s")) > F.lit(rules.threshold)).alias("alert"),
     )
-    applied = card_rows.unionByName(bet_rows).withColumn("arrival_day", F.lit(day))
-    write_table(applied, f"{root}/applied", ["arrival_day"])
+    applied = card_rows.unionByName(bet_rows).withColumn("step", F.lit(step))
+    write_table(applied, f"{root}/applied", ["step"])
 
-    today = spark.read.parquet(f"{root}/applied").where(F.col("arrival_day") == F.lit(day))
+    today = spark.read.parquet(f"{root}/applied").where(F.col("step") == F.lit(step))
     deltas = today.groupBy("kind", F.when(F.col("kind") == 0, F.col("table_id")).otherwise(F.col("player_id")).alias("key")).agg(
         F.sum(F.when(F.col("kind") == 0, F.col("weight")).otherwise(F.col("amount"))).alias("d_total"),
         F.count(F.lit(1)).alias("d_n"),
@@ -174,7 +198,7 @@ def run_day(
         (F.coalesce(F.col("n0"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("long").alias("n0"),
         (F.coalesce(F.col("sus0"), F.lit(0)) + F.coalesce(F.col("d_sus"), F.lit(0))).cast("long").alias("sus0"),
     )
-    write_table(merged, f"{root}/state/{day}")
+    write_table(merged, f"{root}/state/{step}")
 
 
 def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> DataFrame:
@@ -201,7 +225,7 @@ def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFra
     )
     previous = None
     for day in days:
-        done = _exists(spark, f"{root}/state/{day}/_SUCCESS")
+        done = _exists(spark, f"{root}/state/{day_step(day)}/_SUCCESS")
         if not done:
             run_day(spark, dealt_cards, wagers, day, root, previous, rules, splits)
         previous = day

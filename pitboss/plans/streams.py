@@ -124,3 +124,23 @@ def stream_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     from pitboss.streaming.activity import hourly_activity
 
     return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity")
+
+
+def detect_stream_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous detection as a stream of batch steps (hot keys split inside every
+    micro-batch); the same alerts as ``detect_stream``."""
+    from pitboss.streaming import batched
+
+    floor = Floor(spark, data_dir)
+    out = fresh_dir(spark, "detect-batched")
+    query = batched.detect_in_batches(
+        spark,
+        floor.stream("dealt_cards"),
+        floor.stream("wagers"),
+        f"{out}/steps",
+        f"{out}/checkpoint",
+        RULES,
+        floor.tuning,
+    )
+    query.awaitTermination()
+    return batched.alerts(spark, f"{out}/steps")

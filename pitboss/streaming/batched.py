@@ -1,0 +1,115 @@
+"""The detector as a stream of batch steps, for floors with very hot tables or players.
+
+A keyed stateful stage runs each key on one task, so a table holding a third
+of all bets would serialise a third of every micro-batch.  This variant
+instead applies every micro-batch with the batch plan of the daily job
+(``pitboss.plans.incremental.apply_step``): arrival-ordered running sums,
+range-split for hot keys, started from the per-table and per-player state
+saved by the previous micro-batch.  Repeated deliveries are dropped upstream
+by Spark's streaming de-duplication.  Each micro-batch writes its applied
+rows and the new state into folders named by its batch id, replacing what
+an earlier attempt of the same batch wrote, so a retried batch adds nothing
+twice; the checkpoint records which batches are done.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitboss.functions import hi_lo_weight
+from pitboss.model import DEFAULT_TABLE, Rules, Tuning
+from pitboss.operators.ordered import plan_splits
+
+
+def batch_step(batch_id: int) -> str:
+    """Name of the step of a micro-batch (steps sort in processing order)."""
+    return f"b{batch_id:012d}"
+
+
+def _stage_rows(cards: DataFrame, wagers: DataFrame) -> DataFrame:
+    c = cards.dropDuplicates(["seq"]).select(
+        F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
+        "seq",
+        F.lit(0).alias("kind"),
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        F.lit(None).cast("long").alias("wager_id"),
+        F.lit(None).cast("long").alias("player_id"),
+        F.lit(None).cast("long").alias("amount"),
+        hi_lo_weight("face").cast("long").alias("weight"),
+    )
+    usable = wagers.where(F.col("player_id").isNotNull() & F.col("amount").isNotNull())
+    b = usable.dropDuplicates(["wager_id"]).select(
+        "table_id",
+        "seq",
+        F.lit(1).alias("kind"),
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        "wager_id",
+        "player_id",
+        "amount",
+        F.lit(0).cast("long").alias("weight"),
+    )
+    return c.unionByName(b)
+
+
+def _previous_step(spark: SparkSession, root: str, step: str) -> str | None:
+    """The latest completed step before ``step`` under ``root``, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/state")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [
+        st.getPath().getName()
+        for st in fs.listStatus(path)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    earlier = sorted(n for n in done if n < step)
+    return earlier[-1] if earlier else None
+
+
+def detect_in_batches(
+    spark: SparkSession,
+    cards: DataFrame,
+    wagers: DataFrame,
+    root: str,
+    checkpoint: str,
+    rules: Rules = Rules(),
+    tuning: Tuning = Tuning(),
+    trigger: dict | None = None,
+):
+    """Start the micro-batch detector over a card stream and a bet stream.
+
+    Alerts are the rows of ``<root>/applied`` with ``alert`` set; they equal the
+    stateful-stage detector's alerts.  Returns the started query.
+    """
+    from pitboss.plans.incremental import apply_step
+
+    rows = _stage_rows(cards, wagers)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            name = batch_step(batch_id)
+            card_rows = batch.where(F.col("kind") == 0)
+            bet_rows = batch.where(F.col("kind") == 1)
+            splits = plan_splits(
+                {
+                    "table": (batch, ["table_id"], "arrived_us"),
+                    "player": (bet_rows, ["player_id"], "arrived_us"),
+                },
+                tuning.rows_per_task,
+            )
+            previous = _previous_step(spark, root, name)
+            apply_step(spark, card_rows, bet_rows, root, name, previous, rules, splits, check_seen=False)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts raised so far by the micro-batch detector writing under ``root``."""
+    applied = spark.read.parquet(f"{root}/applied")
+    return applied.where(F.col("alert")).select("wager_id", "table_id", "seq", "player_id")

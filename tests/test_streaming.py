@@ -97,3 +97,37 @@ def test_incremental_days_rerun_without_double_counting(spark, data_root):
     again = spark_rows(run_incremental(spark, cards, bets, root))
     cols, want = duck_rows(duck(sf), Q.DETECT_STREAM)
     assert first == again == want
+
+
+def test_batched_stream_restarts_and_splits_hot_keys(spark, data_root, tmp_path):
+    from pitboss.model import Tuning
+    from pitboss.streaming import batched
+
+    sf = f"{data_root}/sf0.001"
+    staged = tmp_path / "staged"
+    n_cards = _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
+    n_bets = _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
+    live = tmp_path / "live"
+    (live / "cards").mkdir(parents=True)
+    (live / "bets").mkdir(parents=True)
+    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
+
+    def run():
+        cards = stream_log(spark, "dealt_cards", str(live / "cards") + "/*", max_files_per_trigger=4)
+        bets = stream_log(spark, "wagers", str(live / "bets") + "/*", max_files_per_trigger=4)
+        batched.detect_in_batches(spark, cards, bets, root, checkpoint, tuning=Tuning(rows_per_task=100)).awaitTermination()
+
+    half = min(n_cards, n_bets) // 2
+    for i in range(half):
+        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
+        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
+    run()
+    for i in range(half, n_cards):
+        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
+    for i in range(half, n_bets):
+        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
+    run()
+    got = spark_rows(batched.alerts(spark, root))
+    cols, want = duck_rows(duck(sf), Q.DETECT_STREAM)
+    assert len(got) == len(set(got))
+    assert got == want
