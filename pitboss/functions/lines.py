@@ -1,4 +1,4 @@
-"""Text lines in the printed form of the original job."""
+"""Text lines in the detector's printed form."""
 
 from __future__ import annotations
 

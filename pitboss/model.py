@@ -101,8 +101,8 @@ CANONICAL_FACES = ("2", "3", "4", "5", "6", "7", "8", "9", "10", "J", "Q", "K",
 LOW_FACES = ("2", "3", "4", "5", "6")
 HIGH_FACES = ("10", "J", "Q", "K", "A")
 
-# Cards that do not name their table belong to this table, the one table the
-# original single-table deployment knew.
+# Cards that do not name their table belong to this table (a single-table
+# floor has only this one).
 DEFAULT_TABLE = 1
 
 # Text lines printed for counts, bets and alerts.
@@ -121,7 +121,7 @@ VERDICT_CLEARED = "cleared"
 
 @dataclass(frozen=True)
 class Rules:
-    """Parameters of the detector; the defaults are those of the original job.
+    """Parameters of the detector, with the standard defaults.
 
     A bet is suspicious when the table count is below ``pivot`` and the stake is
     at least ``margin`` under the player's running mean, or the count is above

@@ -4,7 +4,7 @@ Inputs are raw logs with repeated deliveries still in them; every stage
 drops copies within its own window order (see ``ordered.drop_adjacent_copies``),
 so the flagship job shuffles the data twice: once by table, once by player.
 
-Order contract.  ``seq`` is one logical clock shared by cards and bets.
+Order of rows.  ``seq`` is one logical clock shared by cards and bets.
 Within a table, rows are ordered by ``(seq, kind, wager_id)`` with kind 0 for
 a card and 1 for a bet, so a bet sees a card dealt at the same ``seq``.  A
 player's bets are ordered by ``(seq, table_id, wager_id)`` across all tables.
@@ -201,7 +201,7 @@ def key_scope_counts(
     global_split: Split | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Bets stamped as the original code does: counts are keyed by the constant 1 and
+    """Bets stamped with single-table keying: counts are keyed by the constant 1 and
     bets by player id, so player 1 gets the count of the latest card of any table
     and every other player gets 0."""
     seen = bets.where(F.col("player_id") == F.lit(1))
@@ -296,7 +296,7 @@ def scored_bets(
     """Score every usable bet from the raw card and bet logs.
 
     ``scope="table"`` (the documented behaviour): a bet sees the count of its
-    own table.  ``scope="key"`` (the original code's behaviour): counts are
+    own table.  ``scope="key"`` (single-table keying): counts are
     keyed by the constant 1 and bets by player, so only player 1 sees a count,
     that of the latest card of any table; everyone else sees 0.  ``extra``
     wager columns are carried to the output.

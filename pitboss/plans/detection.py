@@ -116,8 +116,8 @@ def asof_count_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bet with the count the original code gives it: player 1 the latest count of
-    any table, everyone else 0."""
+    """Every bet with the count single-table keying gives it: player 1 the latest count
+    of any table, everyone else 0."""
     floor = Floor(spark, data_dir)
     cards = S.card_rows(floor.dealt_cards)
     bets = _bet_scan(floor.wagers)
@@ -151,7 +151,7 @@ def scored_bets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_bets_key_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable bet scored as the original code does (only player 1 sees a count)."""
+    """Every usable bet scored with single-table keying (only player 1 sees a count)."""
     return _scored(Floor(spark, data_dir), "key")
 
 
@@ -168,7 +168,7 @@ def running_action_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player's mean and tallies after every bet (the original's debug trace)."""
+    """The player's mean and tallies after every bet (a debugging trace)."""
     return A.player_trace(_scored(Floor(spark, data_dir)))
 
 
@@ -208,7 +208,7 @@ def detect_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_batch_key_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship job with the original code's count scope; writes the alert table."""
+    """The flagship job with single-table keying of counts; writes the alert table."""
     return _detect(spark, data_dir, "key", False)
 
 
@@ -281,7 +281,7 @@ def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute counts and scores once and deliver every output of the original job.
+    """Compute counts and scores once and deliver every output of the detector.
 
     The table stage (card counts with bets stamped in one pass) is written
     once to the work folder; count lines, bet lines, alert rows and alert lines

@@ -68,7 +68,7 @@ def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_stream_key_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous detection in the original code's scope (only player 1 sees the count)."""
+    """Continuous detection with single-table keying (only player 1 sees the count)."""
     return _run(spark, _alerts(_scores(spark, data_dir, "key")), "detect-stream-key")
 
 

@@ -1,8 +1,8 @@
 """The detector as a continuous query: two chained stateful stages.
 
 Stage 1 is keyed by table and keeps one integer, the table's running count.
-Stage 2 is keyed by player (or, in key scope, by the original job's keys: 1
-for counts, the player id for bets) and keeps the latest count seen, the
+Stage 2 is keyed by player (or, in key scope, by single-table keys: 1 for
+counts, the player id for bets) and keeps the latest count seen, the
 player's stake total, number of bets and suspicious tally.  Both run as
 ``transformWithStateInPandas`` processors over Arrow batches; within a
 micro-batch a key's rows are sorted into arrival order and scanned with
@@ -113,8 +113,8 @@ class TableCounter(StatefulProcessor):
 
     Emits every card with its count and every bet stamped with the count of
     the table's latest card that arrived before it.  In ``key`` scope bets are
-    passed on unstamped under their player id and counts under key 1, as the
-    original job keyed them.
+    passed on unstamped under their player id and counts under key 1, as
+    single-table keying does.
     """
 
     def __init__(self, scope: str = "table"):

@@ -33,7 +33,7 @@ def test_canonical_faces_and_cleaning(spark):
 
 
 def test_stakes_follow_the_counting_rule(spark):
-    # count -> stake, from the original transcript and the rule's boundaries
+    # count -> stake pairs of the counting rule, boundaries included
     pairs = [(-2, 10), (-1, 10), (0, 10), (4, 10), (5, 10), (6, 12), (15, 30), (16, 32), (17, 34), (18, 36)]
     df = spark.createDataFrame(pairs, "running_count long, want long")
     got = df.select("want", stake("running_count", 10, 5).alias("got")).collect()
