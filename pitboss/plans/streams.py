@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions import utc_date
 from pitboss.model import Rules
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
@@ -79,19 +78,12 @@ def stream_ingest_wagers(spark: SparkSession, data_dir: str) -> DataFrame:
     sink: accepted wagers partitioned by placing date, and the quarantine.
     A wager id already written (in this or an earlier batch) is not written again.
     """
-    floor = Floor(spark, data_dir)
+    from pitboss.streaming.ingest import WAGER_TABLE_COLUMNS, start_wager_ingest
+
     out = fresh_dir(spark, "stream-wagers")
-    once = floor.stream("wagers").dropDuplicates(["wager_id"])
-    clean = once.where(F.col("amount").isNotNull()).withColumn("placed_date", utc_date("placed_at"))
-    bad = once.where(F.col("amount").isNull()).select("wager_id", F.lit("null_amount").alias("reason"))
-    q1 = run_to_table(spark, clean, f"{out}/wagers", f"{out}/checkpoint-wagers", partition_by=["placed_date"])
-    q2 = run_to_table(spark, bad, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    table = spark.read.parquet(f"{out}/wagers")
-    return table.select(
-        "wager_id", "table_id", "seat", "seq", "player_id", "amount", "placed_at", "arrived_at", "placed_date"
-    )
+    for query in start_wager_ingest(spark, Floor(spark, data_dir).stream("wagers"), out):
+        query.awaitTermination()
+    return spark.read.parquet(f"{out}/wagers").select(*WAGER_TABLE_COLUMNS)
 
 
 def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,9 +215,11 @@ class PlayerScorer(StatefulProcessor):
         pass
 
 
-def card_feed(cards: DataFrame) -> DataFrame:
-    """Streamed cards, once per seq, as stage-1 rows."""
-    once = cards.dropDuplicates(["seq"])
+def card_feed(cards: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Streamed cards, once per seq, as stage-1 rows (``horizon``: see ``once_per_id``)."""
+    from pitboss.streaming.ingest import once_per_id
+
+    once = once_per_id(cards, ["seq"], horizon)
     return once.select(
         F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
         "seq",
@@ -230,10 +232,13 @@ def card_feed(cards: DataFrame) -> DataFrame:
     )
 
 
-def bet_feed(wagers: DataFrame) -> DataFrame:
-    """Streamed usable bets, once per wager_id, as stage-1 rows."""
+def bet_feed(wagers: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Streamed usable bets, once per wager_id, as stage-1 rows (``horizon``: see
+    ``once_per_id``)."""
+    from pitboss.streaming.ingest import once_per_id
+
     usable = wagers.where(F.col("player_id").isNotNull() & F.col("amount").isNotNull())
-    once = usable.dropDuplicates(["wager_id"])
+    once = once_per_id(usable, ["wager_id"], horizon)
     return once.select(
         "table_id",
         "seq",
@@ -257,12 +262,22 @@ def stream_counts(cards: DataFrame) -> DataFrame:
     return stamped.select("table_id", "seq", "running_count")
 
 
-def stream_scores(cards: DataFrame, wagers: DataFrame, scope: str = "table", rules: Rules = Rules()) -> DataFrame:
-    """Both stages over a card stream and a bet stream: every bet scored on arrival."""
+def stream_scores(
+    cards: DataFrame,
+    wagers: DataFrame,
+    scope: str = "table",
+    rules: Rules = Rules(),
+    horizon: str | None = None,
+) -> DataFrame:
+    """Both stages over a card stream and a bet stream: every bet scored on arrival.
+
+    ``horizon`` bounds the de-duplication state (see ``ingest.once_per_id``);
+    by default every id is remembered.
+    """
     if scope not in ("table", "key"):
         raise ValueError(f"scope must be 'table' or 'key', not {scope!r}")
     ship_package(cards.sparkSession)
-    feed = card_feed(cards).unionByName(bet_feed(wagers))
+    feed = card_feed(cards, horizon).unionByName(bet_feed(wagers, horizon))
     stamped = feed.groupBy("table_id").transformWithStateInPandas(
         TableCounter(scope), STAMPED_SCHEMA, "Append", "None"
     )

@@ -131,3 +131,44 @@ def test_batched_stream_restarts_and_splits_hot_keys(spark, data_root, tmp_path)
     cols, want = duck_rows(duck(sf), Q.DETECT_STREAM)
     assert len(got) == len(set(got))
     assert got == want
+
+
+def test_wager_ingest_restart_writes_each_wager_once(spark, data_root, tmp_path):
+    from pitboss.streaming.ingest import start_wager_ingest
+
+    sf = f"{data_root}/sf0.001"
+    staged = tmp_path / "staged"
+    n = _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged))
+    live = tmp_path / "live"
+    live.mkdir()
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = stream_log(spark, "wagers", str(live) + "/*", max_files_per_trigger=2)
+        for q in start_wager_ingest(spark, stream, out):
+            q.awaitTermination()
+
+    for i in range(n // 2):
+        (staged / f"{i:03d}").rename(live / f"{i:03d}")
+    run()
+    for i in range(n // 2, n):
+        (staged / f"{i:03d}").rename(live / f"{i:03d}")
+    run()
+    con = duck(sf)
+    got = spark.read.parquet(f"{out}/wagers")
+    want = con.execute("SELECT count(DISTINCT wager_id) FROM wagers WHERE amount IS NOT NULL").fetchone()[0]
+    assert got.count() == got.select("wager_id").distinct().count() == want
+    bad = con.execute("SELECT count(DISTINCT wager_id) FROM wagers WHERE amount IS NULL").fetchone()[0]
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad
+
+
+def test_bounded_dedupe_horizon_gives_the_same_scores(spark, tmp_path):
+    cards, bets = _ordered_floor(spark, 9)
+    cards.unionByName(cards.limit(20)).write.parquet(str(tmp_path / "cards"))
+    bets.unionByName(bets.limit(20)).write.parquet(str(tmp_path / "bets"))
+    out = str(tmp_path / "out")
+    c = stream_log(spark, "dealt_cards", str(tmp_path / "cards"))
+    b = stream_log(spark, "wagers", str(tmp_path / "bets"))
+    q = D.run_to_table(spark, D.stream_scores(c, b, horizon="1 day"), f"{out}/scored", f"{out}/checkpoint")
+    q.awaitTermination()
+    assert spark_rows(spark.read.parquet(f"{out}/scored")) == spark_rows(S.scored_bets(cards, bets))
