@@ -14,13 +14,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the whole UTC hour containing a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    hour = 3_600_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(hour)) * F.lit(hour))
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
     a = F.col(later) if isinstance(later, str) else later

@@ -58,3 +58,12 @@ def test_printed_lines(spark):
     got = df.select(count_line("c"), bet_line("p", "a"), alert_line("p")).collect()
     assert list(got[0]) == ["Count: 0", "Player 1 bets 10", "!!!!!!!!!! Player 1 IS CHEATING!!!!!!"]
     assert got[1][0] == "Count: -2"
+
+
+def test_cards_without_a_table_go_to_the_default_table(spark):
+    from pitboss.sources import with_default_table
+
+    df = spark.createDataFrame([(1, None), (2, 5)], "seq long, table_id long")
+    assert [r.table_id for r in with_default_table(df).orderBy("seq").collect()] == [1, 5]
+    bare = spark.createDataFrame([(1, "K")], "seq long, face string")
+    assert with_default_table(bare).first().table_id == 1
