@@ -1,4 +1,4 @@
-"""Helpers for building small logs and comparing results."""
+"""Helpers for building small made-up logs for tests and comparing results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ LOGS = ["dealt_cards", "wagers", "floor_tables", "feed_messages", "player_update
 
 
 def cards_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Cards from (seq, face) or (seq, face, table_id) tuples; other columns filled in."""
+    """Made-up cards from (seq, face) or (seq, face, table_id) tuples; other columns filled in."""
     out = []
     for r in rows:
         seq, face = r[0], r[1]
@@ -27,7 +27,7 @@ def cards_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def wagers_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Wagers from (wager_id, seq, player_id, amount) or (..., table_id) tuples."""
+    """Made-up wagers from (wager_id, seq, player_id, amount) or (..., table_id) tuples."""
     out = []
     for r in rows:
         wid, seq, player, amount = r[:4]
