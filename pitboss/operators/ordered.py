@@ -16,10 +16,10 @@ two-pass prefix sum:
 The per-range results are checkpointed to the session's shared checkpoint
 folder before they are totalled, so the totals and the final rows read one
 written copy instead of recomputing the upstream stages, and a lost executor
-costs no recomputation past the checkpoint.  The checkpoint keeps the
-``(key, range)`` hash partitioning, so only the small offsets table moves;
-Spark broadcasts it when its measured size allows.  The result equals the
-plain window exactly.
+costs no recomputation past the checkpoint.  Offsets exist only for ranges
+after a key's first, i.e. for split keys, so the offsets table is small; it
+is counted and broadcast when under ``BROADCAST_ROWS``, and the rows are not
+shuffled again.  The result equals the plain window exactly.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 from pitboss.session import work_root
 
 RANGE_COL = "_range"
+# Per-range tables (offsets, carried values) with at most this many rows are
+# broadcast; their row count is checked first.
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,19 @@ def _written(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _attach(rows: DataFrame, per_range: DataFrame, part: list[str]) -> DataFrame:
+    """Left-join a per-range table onto the rows.
+
+    The per-range table only holds ranges after a key's first, so it is small
+    wherever few keys are split; it is written once, counted, and broadcast
+    when the count is under ``BROADCAST_ROWS``, so the rows keep their
+    partitioning and are not shuffled again.  Otherwise it is a plain join.
+    """
+    per_range = _written(per_range)
+    small = per_range.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(per_range) if small else per_range, part, "left")
+
+
 def _partition(keys: list[str], split: Split | None) -> list[str]:
     return [*keys, RANGE_COL] if split is not None else list(keys)
 
@@ -135,32 +151,39 @@ def running_sums(
     order: list[Column | str],
     sums: dict[str, Column],
     split: Split | None,
+    input_is_cheap: bool = False,
 ) -> DataFrame:
     """Add an inclusive running sum of each expression per key, in ``order``.
 
     With a split, ``df`` must carry the range column (``with_range``) and the
     range must be non-decreasing along ``order``.  Key columns must not be null.
+    ``input_is_cheap`` says ``df`` is read from a checkpoint through narrow
+    steps only (no shuffle), so the range totals are taken from ``df`` itself
+    instead of checkpointing the windowed rows first.
     """
     frame = _frame(keys, order, split)
     local = df.select("*", *[F.sum(e).over(frame).alias(n) for n, e in sums.items()])
     if split is None:
         return local
     part = _partition(keys, split)
-    local = _written(local)
-    totals = local.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    source = df if input_is_cheap else local
+    if not input_is_cheap:
+        local = _written(local)
+        source = local
+    totals = source.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
     prior = (
         Window.partitionBy(*keys)
         .orderBy(RANGE_COL)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    first = next(iter(sums))
     offsets = totals.select(
-        *part,
-        *[F.coalesce(F.sum(f"_t_{n}").over(prior), F.lit(0)).alias(f"_o_{n}") for n in sums],
-    )
-    joined = local.join(offsets, part, "inner")
+        *part, *[F.sum(f"_t_{n}").over(prior).alias(f"_o_{n}") for n in sums]
+    ).where(F.col(f"_o_{first}").isNotNull())
+    joined = _attach(local, offsets, part)
     return joined.select(
         *[c for c in local.columns if c not in sums],
-        *[(F.col(n) + F.col(f"_o_{n}")).alias(n) for n in sums],
+        *[(F.col(n) + F.coalesce(F.col(f"_o_{n}"), F.lit(0))).alias(n) for n in sums],
     )
 
 
@@ -196,8 +219,8 @@ def carry_last(
     )
     carried = lasts.select(
         *part, F.last(F.col("_last._v"), ignorenulls=True).over(prior).alias("_carry")
-    )
-    joined = local.join(carried, part, "inner")
+    ).where(F.col("_carry").isNotNull())
+    joined = _attach(local, carried, part)
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
 
 
@@ -222,6 +245,8 @@ def previous_value(
         F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
     )
     prior = Window.partitionBy(*keys).orderBy(RANGE_COL)
-    carried = lasts.select(*part, F.lag(F.col("_last._v")).over(prior).alias("_prev"))
-    joined = local.join(carried, part, "inner")
+    carried = lasts.select(*part, F.lag(F.col("_last._v")).over(prior).alias("_prev")).where(
+        F.col("_prev").isNotNull()
+    )
+    joined = _attach(local, carried, part)
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_prev"))).drop("_prev")

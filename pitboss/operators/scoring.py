@@ -254,12 +254,15 @@ def score_bets(
             F.col("running_count"), F.col("avg_bet"), F.col("amount"), rules.pivot, rules.margin
         ),
     )
+    # the totals step above ends in a checkpoint joined with a small table, so
+    # this pass can total its ranges from its input without another checkpoint
     df = running_sums(
         df,
         ["player_id"],
         PLAYER_ORDER,
         {"sus_actions": F.when(F.col("is_suspicious"), F.lit(1)).otherwise(F.lit(0)).cast("long")},
         split,
+        input_is_cheap=True,
     )
     return df.withColumn("non_sus_actions", F.col("n_bets") - F.col("sus_actions")).select(
         *SCORED_COLUMNS, *extra
