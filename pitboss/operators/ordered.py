@@ -92,12 +92,32 @@ def with_range(df: DataFrame, split: Split | None) -> DataFrame:
     return df if split is None else df.withColumn(RANGE_COL, split.range_of())
 
 
-def _written(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` (eagerly) into the session's shared checkpoint folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def exclusive_offsets(totals: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Per ``(key, range)``: the sum of each total over the key's earlier ranges.
+
+    ``totals`` has one row per ``(key, range)``; ``columns`` maps an output
+    name to a total column.  Only ranges after a key's first are returned (a
+    first range has nothing before it), so the table is as small as the
+    number of extra ranges of split keys.
+    """
+    prior = Window.partitionBy(*keys).orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
+    first = next(iter(columns))
+    return totals.select(
+        *keys, RANGE_COL, *[F.sum(t).over(prior).alias(o) for o, t in columns.items()]
+    ).where(F.col(first).isNotNull())
+
+
+def attach_per_range(rows: DataFrame, per_range: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a per-range table (see ``exclusive_offsets``) onto rows by ``(key, range)``."""
+    return _attach(rows, per_range, [*keys, RANGE_COL])
+
+
 def _attach(rows: DataFrame, per_range: DataFrame, part: list[str]) -> DataFrame:
     """Left-join a per-range table onto the rows.
 
@@ -106,7 +126,7 @@ def _attach(rows: DataFrame, per_range: DataFrame, part: list[str]) -> DataFrame
     when the count is under ``BROADCAST_ROWS``, so the rows keep their
     partitioning and are not shuffled again.  Otherwise it is a plain join.
     """
-    per_range = _written(per_range)
+    per_range = checkpointed(per_range)
     small = per_range.count() <= BROADCAST_ROWS
     return rows.join(F.broadcast(per_range) if small else per_range, part, "left")
 
@@ -168,7 +188,7 @@ def running_sums(
     part = _partition(keys, split)
     source = df if input_is_cheap else local
     if not input_is_cheap:
-        local = _written(local)
+        local = checkpointed(local)
         source = local
     totals = source.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
     prior = (
@@ -207,7 +227,7 @@ def carry_last(
     if split is None:
         return local
     part = _partition(keys, split)
-    local = _written(local)
+    local = checkpointed(local)
     tagged = F.when(
         F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
     )
@@ -240,7 +260,7 @@ def previous_value(
     if split is None:
         return local
     part = _partition(keys, split)
-    local = _written(local)
+    local = checkpointed(local)
     lasts = local.groupBy(*part).agg(
         F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
     )

@@ -12,15 +12,19 @@ player's bets are ordered by ``(seq, table_id, wager_id)`` across all tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions import hi_lo_weight, is_suspicious, truncated_div
 from pitboss.model import DEFAULT_TABLE, Rules, Tuning
 from pitboss.operators.ordered import (
+    RANGE_COL,
     Split,
+    checkpointed,
+    attach_per_range,
     carry_last,
     drop_adjacent_copies,
+    exclusive_offsets,
     plan_splits,
     running_sums,
     with_range,
@@ -247,23 +251,68 @@ def score_bets(
     of a wager are dropped here.  ``extra`` columns of ``stamped`` are kept.
     The mean includes the current bet, so a first bet is never suspicious.
     """
-    df = player_totals(with_range(stamped, split), split)
-    df = df.withColumn("avg_bet", truncated_div("total_bet", "n_bets")).withColumn(
-        "is_suspicious",
-        is_suspicious(
-            F.col("running_count"), F.col("avg_bet"), F.col("amount"), rules.pivot, rules.margin
-        ),
-    )
-    # the totals step above ends in a checkpoint joined with a small table, so
-    # this pass can total its ranges from its input without another checkpoint
+    if split is not None:
+        return _score_split(stamped, rules, split, extra)
+    df = player_totals(stamped)
+    df = _flag(df, rules)
     df = running_sums(
         df,
         ["player_id"],
         PLAYER_ORDER,
         {"sus_actions": F.when(F.col("is_suspicious"), F.lit(1)).otherwise(F.lit(0)).cast("long")},
-        split,
-        input_is_cheap=True,
+        None,
+    )
+    return df.withColumn("non_sus_actions", F.col("n_bets") - F.col("sus_actions")).select(
+        *SCORED_COLUMNS, *extra
+    )
+
+
+def _flag(df: DataFrame, rules: Rules) -> DataFrame:
+    return df.withColumn("avg_bet", truncated_div("total_bet", "n_bets")).withColumn(
+        "is_suspicious",
+        is_suspicious(
+            F.col("running_count"), F.col("avg_bet"), F.col("amount"), rules.pivot, rules.margin
+        ),
+    )
+
+
+def _score_split(stamped: DataFrame, rules: Rules, split: Split, extra: tuple[str, ...]) -> DataFrame:
+    """``score_bets`` with players' bets cut into ranges of ``seq``.
+
+    1. Stake totals per ``(player, range)`` come from a narrow pass (one row
+       per wager, four columns), and their exclusive running sums become the
+       starting total and count of every range.
+    2. Those offsets are broadcast onto the bets before the one wide exchange
+       by ``(player, range)``; a single sort then yields totals, the mean, the
+       suspicion flag and the local suspicious tally.
+    3. The rows are checkpointed once; suspicious-tally offsets from their
+       range totals are broadcast back on.
+    """
+    keys = ["player_id"]
+    df = with_range(stamped, split)
+    per_wager = df.select("player_id", RANGE_COL, "wager_id", "amount").dropDuplicates(["wager_id"])
+    totals = per_wager.groupBy("player_id", RANGE_COL).agg(
+        F.sum("amount").cast("long").alias("t_total"), F.count(F.lit(1)).alias("t_n")
+    )
+    starts = exclusive_offsets(totals, keys, {"total0": "t_total", "n0": "t_n"})
+    df = attach_per_range(df, starts, keys)
+    df = drop_adjacent_copies(df, keys, PLAYER_ORDER, ["wager_id"], split)
+    frame = (
+        Window.partitionBy("player_id", RANGE_COL)
+        .orderBy(*PLAYER_ORDER)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    df = df.select(
+        "*",
+        (F.coalesce(F.col("total0"), F.lit(0)) + F.sum(F.col("amount").cast("long")).over(frame)).alias("total_bet"),
+        (F.coalesce(F.col("n0"), F.lit(0)) + F.count(F.lit(1)).over(frame)).alias("n_bets"),
     )
+    df = _flag(df, rules)
+    sus = F.when(F.col("is_suspicious"), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    df = checkpointed(df.select("*", F.sum(sus).over(frame).alias("local_sus")))
+    sus_totals = df.groupBy("player_id", RANGE_COL).agg(F.sum(sus).alias("t_sus"))
+    df = attach_per_range(df, exclusive_offsets(sus_totals, keys, {"sus0": "t_sus"}), keys)
+    df = df.withColumn("sus_actions", F.coalesce(F.col("sus0"), F.lit(0)) + F.col("local_sus"))
     return df.withColumn("non_sus_actions", F.col("n_bets") - F.col("sus_actions")).select(
         *SCORED_COLUMNS, *extra
     )
