@@ -117,3 +117,28 @@ def tier_at_bet(
         F.when(live, F.col("valid.tier")).alias("tier"),
         F.when(live, F.col("valid.change_id")).alias("change_id"),
     )
+
+
+def merge_into(spark, changes: DataFrame, folder: str) -> DataFrame:
+    """Merge profile changes into the dimension stored under ``folder``.
+
+    The dimension is kept as numbered versions (``v000001``, ``v000002``, ...);
+    a merge reads the latest complete version, merges ``changes`` and writes
+    the next one, so readers never see a half-written table.  Merging the
+    same changes again writes a version with the same rows.  Returns the new
+    version (tombstones included; see ``current_profiles``).
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(name)
+    latest = max(done) if done else None
+    stored = spark.read.parquet(f"{folder}/{latest}") if latest else None
+    nxt = f"v{(int(latest[1:]) + 1) if latest else 1:06d}"
+    merge_profiles(stored, changes.dropDuplicates()).write.mode("overwrite").parquet(f"{folder}/{nxt}")
+    return spark.read.parquet(f"{folder}/{nxt}")

@@ -72,18 +72,26 @@ def _partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def ingest_dealt_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card log as a clean table partitioned by deal date, repeats once."""
+def ingest_dealt_cards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The card log as a clean table partitioned by deal date, repeats once.
+
+    ``out`` is the table's folder (a fresh one by default); running again into
+    the same folder replaces the partitions it writes, so a rerun adds nothing.
+    """
     cards, quarantine = clean_cards(Floor(spark, data_dir).dealt_cards)
-    out = fresh_dir(spark, "cards")
+    out = out or fresh_dir(spark, "cards")
     write_table(quarantine, f"{out}/quarantine")
     return _partitioned(cards, f"{out}/cards", "dealt_date")
 
 
-def ingest_wagers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bet log as a clean table partitioned by placing date, bad rows quarantined."""
+def ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The bet log as a clean table partitioned by placing date, bad rows quarantined.
+
+    ``out`` is the table's folder (a fresh one by default); running again into
+    the same folder replaces the partitions it writes, so a rerun adds nothing.
+    """
     clean, quarantine = clean_wagers(Floor(spark, data_dir).wagers)
-    out = fresh_dir(spark, "wagers")
+    out = out or fresh_dir(spark, "wagers")
     write_table(quarantine, f"{out}/quarantine")
     return _partitioned(clean, f"{out}/wagers", "placed_date")
 

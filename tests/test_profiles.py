@@ -45,3 +45,14 @@ def test_history_intervals_and_tier_at_bet(spark):
     bets = wagers_df(spark, [(1, 2 * 3600, 10, 5), (2, 6 * 3600, 10, 5), (3, 4 * 3600, 11, 5), (4, -60, 12, 5)])
     tiers = {r.wager_id: (r.tier, r.change_id) for r in P.tier_at_bet(bets, _updates(spark)).collect()}
     assert tiers == {1: ("gold", 1), 2: ("gold", 2), 3: (None, None), 4: (None, None)}
+
+
+def test_versioned_dimension_merges_idempotently(spark, tmp_path):
+    updates = _updates(spark)
+    folder = str(tmp_path / "dimension")
+    first = spark_rows(P.current_profiles(P.merge_into(spark, updates.where("change_id <= 3"), folder)))
+    second = spark_rows(P.current_profiles(P.merge_into(spark, updates, folder)))
+    third = spark_rows(P.current_profiles(P.merge_into(spark, updates, folder)))
+    assert [r[0] for r in first] == [10, 11]
+    assert second == third == spark_rows(P.current_profiles(P.merge_profiles(None, updates)))
+    assert sorted(p.name for p in (tmp_path / "dimension").iterdir()) == ["v000001", "v000002", "v000003"]

@@ -151,3 +151,13 @@ def test_hot_key_split_path_equals_reference_sql(spark, data_root, name):
         _check(spark, f"{data_root}/sf0.001", name)
     finally:
         spark.conf.unset("pitboss.rowsPerTask")
+
+
+def test_ingest_rerun_into_the_same_table_adds_nothing(spark, data_root, tmp_path):
+    sf = f"{data_root}/sf0.001"
+    out = str(tmp_path / "wagers")
+    once = ingest.ingest_wagers(spark, sf, out).count()
+    assert ingest.ingest_wagers(spark, sf, out).count() == once
+    cards = str(tmp_path / "cards")
+    n = ingest.ingest_dealt_cards(spark, sf, cards).count()
+    assert ingest.ingest_dealt_cards(spark, sf, cards).count() == n
