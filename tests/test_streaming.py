@@ -79,11 +79,16 @@ def test_stream_equals_batch_when_arrival_follows_seq(spark, tmp_path):
     cards, bets = _ordered_floor(spark, 4)
     cards.write.parquet(str(tmp_path / "cards"))
     bets.write.parquet(str(tmp_path / "bets"))
-    for scope in ("table", "key"):
-        out = str(tmp_path / f"out-{scope}")
-        _run(spark, str(tmp_path / "cards"), str(tmp_path / "bets"), out, scope, max_files=None)
-        streamed = spark_rows(spark.read.parquet(f"{out}/scored"))
-        assert streamed == spark_rows(S.scored_bets(cards, bets, scope=scope))
+    # small Arrow batches: every key's rows reach the stateful stages in several frames
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        for scope in ("table", "key"):
+            out = str(tmp_path / f"out-{scope}")
+            _run(spark, str(tmp_path / "cards"), str(tmp_path / "bets"), out, scope, max_files=None)
+            streamed = spark_rows(spark.read.parquet(f"{out}/scored"))
+            assert streamed == spark_rows(S.scored_bets(cards, bets, scope=scope))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_incremental_days_rerun_without_double_counting(spark, data_root):
