@@ -19,6 +19,8 @@ no row twice and changes no state twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _arrived_on(day) -> F.Column:
+    """Rows that arrived on a UTC day, as literal bounds on ``arrived_at`` that the
+    Parquet scan can use to skip row groups and files."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    return (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+
+
 def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day) -> tuple[DataFrame, DataFrame]:
-    cards = dealt_cards.where(utc_date("arrived_at") == F.lit(day)).select(
+    cards = dealt_cards.where(_arrived_on(day)).select(
         F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
         "seq",
         F.lit(0).alias("kind"),
@@ -55,9 +65,7 @@ def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day) -> tuple[DataFrame
         hi_lo_weight("face").cast("long").alias("weight"),
     )
     bets = wagers.where(
-        (utc_date("arrived_at") == F.lit(day))
-        & F.col("player_id").isNotNull()
-        & F.col("amount").isNotNull()
+        _arrived_on(day) & F.col("player_id").isNotNull() & F.col("amount").isNotNull()
     ).select(
         "table_id",
         "seq",
@@ -76,6 +84,22 @@ def day_step(day) -> str:
     return f"d{day.isoformat()}"
 
 
+def _unseen(rows: DataFrame, seen: DataFrame, kind: int, ident: str) -> DataFrame:
+    """Rows whose id was not applied in an earlier step.
+
+    Only earlier ids inside the step's own id range are read: ids grow with
+    time, so the range filter lets the scan of earlier steps skip almost all
+    of their files while staying exact for any ids.
+    """
+    bounds = rows.agg(F.min(ident).alias("lo"), F.max(ident).alias("hi")).first()
+    if bounds["lo"] is None:
+        return rows
+    earlier = seen.where(
+        (F.col("kind") == kind) & F.col("ident").between(bounds["lo"], bounds["hi"])
+    ).select(F.col("ident").alias(ident))
+    return rows.join(earlier, ident, "left_anti")
+
+
 def run_day(
     spark: SparkSession,
     dealt_cards: DataFrame,
@@ -116,14 +140,10 @@ def apply_step(
     """
     splits = splits or {"table": None, "player": None}
     if previous_step is not None:
-        seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
         if check_seen:
-            cards = cards.join(
-                seen.where(F.col("kind") == 0).select(F.col("ident").alias("seq")), "seq", "left_anti"
-            )
-            bets = bets.join(
-                seen.where(F.col("kind") == 1).select(F.col("ident").alias("wager_id")), "wager_id", "left_anti"
-            )
+            seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
+            cards = _unseen(cards, seen, 0, "seq")
+            bets = _unseen(bets, seen, 1, "wager_id")
         state = spark.read.parquet(f"{root}/state/{previous_step}")
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
