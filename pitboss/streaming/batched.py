@@ -27,8 +27,10 @@ def batch_step(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def _stage_rows(cards: DataFrame, wagers: DataFrame) -> DataFrame:
-    c = cards.dropDuplicates(["seq"]).select(
+def _stage_rows(cards: DataFrame, wagers: DataFrame, horizon: str | None = None) -> DataFrame:
+    from pitboss.streaming.ingest import once_per_id
+
+    c = once_per_id(cards, ["seq"], horizon).select(
         F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
         "seq",
         F.lit(0).alias("kind"),
@@ -39,7 +41,7 @@ def _stage_rows(cards: DataFrame, wagers: DataFrame) -> DataFrame:
         hi_lo_weight("face").cast("long").alias("weight"),
     )
     usable = wagers.where(F.col("player_id").isNotNull() & F.col("amount").isNotNull())
-    b = usable.dropDuplicates(["wager_id"]).select(
+    b = once_per_id(usable, ["wager_id"], horizon).select(
         "table_id",
         "seq",
         F.lit(1).alias("kind"),
@@ -77,15 +79,17 @@ def detect_in_batches(
     rules: Rules = Rules(),
     tuning: Tuning = Tuning(),
     trigger: dict | None = None,
+    horizon: str | None = None,
 ):
     """Start the micro-batch detector over a card stream and a bet stream.
 
     Alerts are the rows of ``<root>/applied`` with ``alert`` set; they equal the
-    stateful-stage detector's alerts.  Returns the started query.
+    stateful-stage detector's alerts.  ``horizon`` bounds the de-duplication
+    state (see ``ingest.once_per_id``).  Returns the started query.
     """
     from pitboss.plans.incremental import apply_step
 
-    rows = _stage_rows(cards, wagers)
+    rows = _stage_rows(cards, wagers, horizon)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
