@@ -141,3 +141,4 @@ def true_count_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         floor.tuning.rows_per_task,
     )
     return _true_count_bets(cards, bets, floor.floor_tables, splits["table"], splits["shoe"])
+
