@@ -132,7 +132,8 @@ def apply_step(
 
     Writes two things, both replaced as a whole if the step is run again:
     ``applied/step=<step>`` (every card and bet applied in the step, with its
-    alert flag; alerts and already-seen ids are views of it) and
+    count and alert flag; alerts, printed lines and already-seen ids are views
+    of it) and
     ``state/<step>`` (table counts and player totals after the step).
     ``splits`` are the range splits of the table and player stages
     (``plan_splits``).  With ``check_seen``, ids applied in earlier steps are
@@ -168,7 +169,7 @@ def apply_step(
     )
     card_rows = counted.where(F.col("kind") == 0).select(
         "kind", F.col("seq").alias("ident"), "table_id", "seq", "wager_id", "player_id",
-        "amount", "weight", F.lit(None).cast("boolean").alias("is_suspicious"),
+        "amount", "weight", "running_count", F.lit(None).cast("boolean").alias("is_suspicious"),
         F.lit(False).alias("alert"),
     )
     stamped = counted.where(F.col("kind") == 1).select(
@@ -199,7 +200,7 @@ def apply_step(
     )
     bet_rows = df.select(
         F.lit(1).alias("kind"), F.col("wager_id").alias("ident"), "table_id", "seq", "wager_id",
-        "player_id", "amount", F.lit(0).cast("long").alias("weight"), "is_suspicious",
+        "player_id", "amount", F.lit(0).cast("long").alias("weight"), "running_count", "is_suspicious",
         ((F.coalesce(F.col("sus0"), F.lit(0)) + F.col("s")) > F.lit(rules.threshold)).alias("alert"),
     )
     applied = card_rows.unionByName(bet_rows).withColumn("step", F.lit(step))

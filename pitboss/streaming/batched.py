@@ -80,12 +80,15 @@ def detect_in_batches(
     tuning: Tuning = Tuning(),
     trigger: dict | None = None,
     horizon: str | None = None,
+    lines: bool = False,
 ):
     """Start the micro-batch detector over a card stream and a bet stream.
 
     Alerts are the rows of ``<root>/applied`` with ``alert`` set; they equal the
     stateful-stage detector's alerts.  ``horizon`` bounds the de-duplication
-    state (see ``ingest.once_per_id``).  Returns the started query.
+    state (see ``ingest.once_per_id``).  With ``lines`` every micro-batch also
+    writes its count, bet and alert lines (``write_step_lines``), so one pass
+    delivers every output of the detector.  Returns the started query.
     """
     from pitboss.plans.incremental import apply_step
 
@@ -106,6 +109,8 @@ def detect_in_batches(
             )
             previous = _previous_step(spark, root, name)
             apply_step(spark, card_rows, bet_rows, root, name, previous, rules, splits, check_seen=False)
+            if lines:
+                write_step_lines(spark, root, name)
         finally:
             batch.unpersist()
 
@@ -113,6 +118,29 @@ def detect_in_batches(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def write_step_lines(spark: SparkSession, root: str, step: str) -> None:
+    """Write the printed lines of one step: a count line per card, a bet line per
+    bet and an alert line per alert, under ``lines/<kind>/step=<step>``.
+
+    Each folder belongs to one step and is replaced as a whole, so a retried
+    micro-batch leaves one copy of each line.
+    """
+    from pitboss.functions import alert_line, bet_line, count_line
+    from pitboss.sinks import write_lines
+
+    applied = spark.read.parquet(f"{root}/applied").where(F.col("step") == F.lit(step)).persist()
+    try:
+        outputs = {
+            "count": applied.where(F.col("kind") == 0).select(count_line("running_count").alias("line")),
+            "bet": applied.where(F.col("kind") == 1).select(bet_line("player_id", "amount").alias("line")),
+            "alert": applied.where(F.col("alert")).select(alert_line("player_id").alias("line")),
+        }
+        for kind, lines in outputs.items():
+            write_lines(lines, "line", f"{root}/lines/{kind}/step={step}")
+    finally:
+        applied.unpersist()
+
+
 def alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts raised so far by the micro-batch detector writing under ``root``."""
     applied = spark.read.parquet(f"{root}/applied")

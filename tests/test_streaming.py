@@ -177,3 +177,27 @@ def test_bounded_dedupe_horizon_gives_the_same_scores(spark, tmp_path):
     q = D.run_to_table(spark, D.stream_scores(c, b, horizon="1 day"), f"{out}/scored", f"{out}/checkpoint")
     q.awaitTermination()
     assert spark_rows(spark.read.parquet(f"{out}/scored")) == spark_rows(S.scored_bets(cards, bets))
+
+
+def test_batched_stream_writes_every_line_once(spark, data_root, tmp_path):
+    from pitboss.streaming import batched
+
+    sf = f"{data_root}/sf0.001"
+    staged = tmp_path / "staged"
+    _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
+    _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
+    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
+    cards = stream_log(spark, "dealt_cards", str(staged / "cards") + "/*", max_files_per_trigger=8)
+    bets = stream_log(spark, "wagers", str(staged / "bets") + "/*", max_files_per_trigger=8)
+    batched.detect_in_batches(spark, cards, bets, root, checkpoint, lines=True).awaitTermination()
+    con = duck(sf)
+    n_cards = con.execute("SELECT count(DISTINCT seq) FROM dealt_cards").fetchone()[0]
+    n_bets = con.execute(
+        "SELECT count(DISTINCT wager_id) FROM wagers WHERE player_id IS NOT NULL AND amount IS NOT NULL"
+    ).fetchone()[0]
+    _, alerts = duck_rows(con, Q.DETECT_STREAM)
+    assert spark.read.text(f"{root}/lines/count").count() == n_cards
+    assert spark.read.text(f"{root}/lines/bet").count() == n_bets
+    alert_lines = spark.read.text(f"{root}/lines/alert").collect()
+    assert len(alert_lines) == len(alerts)
+    assert all(r.value.startswith("!!!!!!!!!! Player ") for r in alert_lines)
