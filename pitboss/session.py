@@ -74,25 +74,47 @@ SHIPPED_CONF = "pitboss.shippedTo"
 def ship_package(spark: SparkSession) -> None:
     """Make ``pitboss`` importable by Python workers (stateful streaming stages run there).
 
-    Zips the installed package once per session into the work folder and adds
-    it with ``addPyFile``; harmless where the package is already installed on
-    the workers.
+    Zips the installed package in memory once per session, writes the archive
+    into the shared work folder and adds it with ``addPyFile``; harmless where
+    the package is already installed on the workers.
     """
     if spark.conf.get(SHIPPED_CONF, None):
         return
-    import shutil
+    import io
+    import zipfile
+
+    from pyspark import SparkFiles
 
     import pitboss
 
-    root = work_root(spark)
     package_dir = os.path.dirname(os.path.abspath(pitboss.__file__))
-    local = root.replace("file:", "") if ("://" not in root or root.startswith("file:")) else tempfile.mkdtemp()
-    base = os.path.join(local, f"pitboss-{uuid.uuid4().hex[:8]}")
-    archive = shutil.make_archive(base, "zip", os.path.dirname(package_dir), "pitboss")
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    name = f"pitboss-{uuid.uuid4().hex[:8]}.zip"
+    target = f"{work_root(spark).rstrip('/')}/{name}"
+    _write_bytes(spark, target, buffer.getvalue())
     sc = spark.sparkContext
-    sc.addPyFile(archive)
+    sc.addPyFile(target)
     # The driver-side runner of stateful streaming stages takes its import path
     # from the environment handed to Python functions, not from addPyFile.
-    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    local = SparkFiles.get(name)
+    paths = [local] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
-    spark.conf.set(SHIPPED_CONF, archive)
+    spark.conf.set(SHIPPED_CONF, target)
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to any Hadoop-supported path (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
