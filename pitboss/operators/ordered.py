@@ -49,16 +49,24 @@ class Split:
         return F.expr(f"`{self.column}` div {int(self.width)}")
 
 
+# The densest stretch of a hot key is measured on a grid of this many cells
+# over the order column's range.
+DENSITY_CELLS = 1024
+
+
 def plan_splits(
     stages: dict[str, tuple[DataFrame, list[str], str]], rows_per_task: int
 ) -> dict[str, Split | None]:
-    """Decide, in one small job, which ordered stages need range splitting.
+    """Decide which ordered stages need range splitting, and how wide the ranges are.
 
     ``stages`` maps a stage name to ``(frame, key columns, order column)``.
-    A stage is split when some key has more than ``rows_per_task`` rows; the
-    range width is chosen so that such keys get about ``rows_per_task`` rows
-    per range, assuming rows spread evenly over the key's span of the order
-    column.  Returns ``None`` for stages that fit in one task per key.
+    A stage is split when some key has more than ``rows_per_task`` rows (one
+    small aggregate job for all stages).  The range width is then set from
+    each hot key's densest stretch: the key's rows are counted on a grid of
+    ``DENSITY_CELLS`` cells over the order column, and the width gives the
+    busiest cell about ``rows_per_task`` rows per range (a second small job,
+    run only when some key is hot).  Busy hours of a table therefore do not
+    overfill a range.  Returns ``None`` for stages that fit in one task per key.
     """
     parts = []
     for name, (df, keys, order) in stages.items():
@@ -66,21 +74,31 @@ def plan_splits(
             F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
         )
         parts.append(stats.select(F.lit(name).alias("stage"), "n", "lo", "hi"))
-    hot = reduce(DataFrame.unionByName, parts).where(F.col("n") > F.lit(rows_per_task))
-    widths = (
-        hot.groupBy("stage")
-        .agg(
-            F.min(
-                F.ceil(
-                    (F.col("hi").cast("double") - F.col("lo").cast("double") + 1.0)
-                    * F.lit(float(rows_per_task))
-                    / F.col("n")
-                )
-            ).alias("width")
-        )
+    hot = (
+        reduce(DataFrame.unionByName, parts)
+        .where(F.col("n") > F.lit(rows_per_task))
+        .groupBy("stage")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         .collect()
     )
-    found = {r["stage"]: max(int(r["width"]), 1) for r in widths}
+    spans = {r["stage"]: (r["lo"], r["hi"]) for r in hot}
+    if not spans:
+        return {name: None for name in stages}
+    densest = []
+    for name, (lo, hi) in spans.items():
+        df, keys, order = stages[name]
+        cell = max((hi - lo + 1) // DENSITY_CELLS, 1)
+        per_cell = df.where(F.col(order).between(lo, hi)).groupBy(
+            *keys, F.expr(f"(`{order}` - ({lo})) div {cell}").alias("_cell")
+        ).agg(F.count(F.lit(1)).alias("n"))
+        densest.append(
+            per_cell.agg(F.max("n").alias("n")).select(
+                F.lit(name).alias("stage"), "n", F.lit(cell).cast("long").alias("cell")
+            )
+        )
+    found = {}
+    for r in reduce(DataFrame.unionByName, densest).collect():
+        found[r["stage"]] = max(int(r["cell"] * rows_per_task // max(r["n"], 1)), 1)
     return {
         name: (Split(order, found[name]) if name in found else None)
         for name, (_, _, order) in stages.items()
