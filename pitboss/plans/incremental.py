@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from pitboss.functions import hi_lo_weight, is_suspicious, truncated_div, utc_date
 from pitboss.model import DEFAULT_TABLE, Rules, Tuning
-from pitboss.operators.ordered import drop_adjacent_copies, plan_splits, running_sums, with_range
+from pitboss.operators.ordered import (
+    carry_last,
+    drop_adjacent_copies,
+    plan_splits,
+    running_sums,
+    with_range,
+)
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
 from pitboss.sinks import write_table
@@ -34,7 +40,8 @@ from pitboss.sinks import write_table
 ARRIVAL_TABLE_ORDER = ["arrived_us", "seq", "kind", "wager_id"]
 ARRIVAL_PLAYER_ORDER = ["arrived_us", "seq", "wager_id"]
 # Saved state: kind 0 rows hold a table's count in ``total``; kind 1 rows hold a
-# player's stake total, number of bets and suspicious tally.
+# player's stake total, number of bets and suspicious tally; in key scope one
+# kind 2 row holds the count of the latest arrived card of any table.
 STATE_SCHEMA = "kind int, key long, total long, n0 long, sus0 long"
 
 
@@ -126,20 +133,25 @@ def apply_step(
     rules: Rules = Rules(),
     splits: dict | None = None,
     check_seen: bool = True,
+    scope: str = "table",
 ) -> None:
     """Apply one step's cards and bets (stage rows, see ``_day_rows``) on top of the
     state saved by ``previous_step``.
 
+    ``scope="key"`` gives bets the counts of single-table keying: player 1
+    sees the count of the latest arrived card of any table (carried over
+    steps in the state), everyone else 0.
+
     Writes two things, both replaced as a whole if the step is run again:
     ``applied/step=<step>`` (every card and bet applied in the step, with its
     count and alert flag; alerts, printed lines and already-seen ids are views
     of it) and
     ``state/<step>`` (table counts and player totals after the step).
-    ``splits`` are the range splits of the table and player stages
-    (``plan_splits``).  With ``check_seen``, ids applied in earlier steps are
-    skipped (for callers that do not de-duplicate upstream).
+    ``splits`` are the range splits of the table, player and (key scope)
+    global stages (``plan_splits``).  With ``check_seen``, ids applied in
+    earlier steps are skipped (for callers that do not de-duplicate upstream).
     """
-    splits = splits or {"table": None, "player": None}
+    splits = {"table": None, "player": None, "global": None, **(splits or {})}
     if previous_step is not None:
         if check_seen:
             seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
@@ -169,12 +181,15 @@ def apply_step(
     )
     card_rows = counted.where(F.col("kind") == 0).select(
         "kind", F.col("seq").alias("ident"), "table_id", "seq", "wager_id", "player_id",
-        "amount", "weight", "running_count", F.lit(None).cast("boolean").alias("is_suspicious"),
-        F.lit(False).alias("alert"),
-    )
-    stamped = counted.where(F.col("kind") == 1).select(
-        "wager_id", "table_id", "seq", "player_id", "amount", "arrived_us", "running_count"
+        "amount", "weight", "running_count", "arrived_us",
+        F.lit(None).cast("boolean").alias("is_suspicious"), F.lit(False).alias("alert"),
     )
+    stamped_columns = ["wager_id", "table_id", "seq", "player_id", "amount", "arrived_us", "running_count"]
+    if scope == "key":
+        global0 = _global_count(state)
+        stamped = _key_scope_stamps(counted, global0, splits["global"], stamped_columns)
+    else:
+        stamped = counted.where(F.col("kind") == 1).select(*stamped_columns)
     keys = ["player_id"]
     df = drop_adjacent_copies(
         with_range(stamped, splits["player"]), keys, ARRIVAL_PLAYER_ORDER, ["wager_id"], splits["player"]
@@ -200,7 +215,8 @@ def apply_step(
     )
     bet_rows = df.select(
         F.lit(1).alias("kind"), F.col("wager_id").alias("ident"), "table_id", "seq", "wager_id",
-        "player_id", "amount", F.lit(0).cast("long").alias("weight"), "running_count", "is_suspicious",
+        "player_id", "amount", F.lit(0).cast("long").alias("weight"), "running_count", "arrived_us",
+        "is_suspicious",
         ((F.coalesce(F.col("sus0"), F.lit(0)) + F.col("s")) > F.lit(rules.threshold)).alias("alert"),
     )
     applied = card_rows.unionByName(bet_rows).withColumn("step", F.lit(step))
@@ -219,9 +235,47 @@ def apply_step(
         (F.coalesce(F.col("n0"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("long").alias("n0"),
         (F.coalesce(F.col("sus0"), F.lit(0)) + F.coalesce(F.col("d_sus"), F.lit(0))).cast("long").alias("sus0"),
     )
+    if scope == "key":
+        last = today.where(F.col("kind") == 0).agg(
+            F.max(F.struct("arrived_us", "seq", "running_count")).alias("m")
+        ).first()["m"]
+        latest = last["running_count"] if last is not None else global0
+        merged = merged.where(F.col("kind") != 2).unionByName(
+            spark.createDataFrame([(2, 0, int(latest), 0, 0)], STATE_SCHEMA)
+        )
     write_table(merged, f"{root}/state/{step}")
 
 
+def _global_count(state: DataFrame) -> int:
+    """The count of the latest card of any table saved in a state (kind 2), else 0."""
+    row = state.where(F.col("kind") == 2).select("total").first()
+    return int(row["total"]) if row is not None else 0
+
+
+def _key_scope_stamps(counted: DataFrame, global0: int, split, columns: list[str]) -> DataFrame:
+    """Bets stamped with single-table keying, in arrival order across all tables:
+    player 1 carries the count of the latest arrived card of any table (starting
+    from ``global0``), every other player 0.  The global carry is split into
+    arrival ranges like any hot key."""
+    cards = counted.where(F.col("kind") == 0).select(
+        "arrived_us", "seq", "kind", "wager_id", "table_id", "player_id", "amount",
+        F.col("running_count").alias("value"),
+    )
+    seen_by = counted.where((F.col("kind") == 1) & (F.col("player_id") == 1)).select(
+        "arrived_us", "seq", "kind", "wager_id", "table_id", "player_id", "amount",
+        F.lit(None).cast("long").alias("value"),
+    )
+    feed = with_range(cards.unionByName(seen_by), split)
+    carried = carry_last(feed, [], ARRIVAL_TABLE_ORDER, "value", "seen", split)
+    player_one = carried.where(F.col("kind") == 1).withColumn(
+        "running_count", F.coalesce(F.col("seen"), F.lit(global0).cast("long"))
+    )
+    others = counted.where((F.col("kind") == 1) & (F.col("player_id") != 1)).withColumn(
+        "running_count", F.lit(0).cast("long")
+    )
+    return player_one.select(*columns).unionByName(others.select(*columns))
+
+
 def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> DataFrame:
     """Run every arrival day not yet completed under ``root``, oldest first, resuming
     from the last saved state; returns all alerts so far."""

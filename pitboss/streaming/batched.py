@@ -81,6 +81,7 @@ def detect_in_batches(
     trigger: dict | None = None,
     horizon: str | None = None,
     lines: bool = False,
+    scope: str = "table",
 ):
     """Start the micro-batch detector over a card stream and a bet stream.
 
@@ -88,7 +89,8 @@ def detect_in_batches(
     stateful-stage detector's alerts.  ``horizon`` bounds the de-duplication
     state (see ``ingest.once_per_id``).  With ``lines`` every micro-batch also
     writes its count, bet and alert lines (``write_step_lines``), so one pass
-    delivers every output of the detector.  Returns the started query.
+    delivers every output of the detector.  ``scope="key"`` applies
+    single-table keying (only player 1 sees a count).  Returns the started query.
     """
     from pitboss.plans.incremental import apply_step
 
@@ -100,15 +102,18 @@ def detect_in_batches(
             name = batch_step(batch_id)
             card_rows = batch.where(F.col("kind") == 0)
             bet_rows = batch.where(F.col("kind") == 1)
-            splits = plan_splits(
-                {
-                    "table": (batch, ["table_id"], "arrived_us"),
-                    "player": (bet_rows, ["player_id"], "arrived_us"),
-                },
-                tuning.rows_per_task,
-            )
+            stages = {
+                "table": (batch, ["table_id"], "arrived_us"),
+                "player": (bet_rows, ["player_id"], "arrived_us"),
+            }
+            if scope == "key":
+                seen_by = bet_rows.where(F.col("player_id") == F.lit(1))
+                stages["global"] = (card_rows.unionByName(seen_by), [], "arrived_us")
+            splits = plan_splits(stages, tuning.rows_per_task)
             previous = _previous_step(spark, root, name)
-            apply_step(spark, card_rows, bet_rows, root, name, previous, rules, splits, check_seen=False)
+            apply_step(
+                spark, card_rows, bet_rows, root, name, previous, rules, splits, check_seen=False, scope=scope
+            )
             if lines:
                 write_step_lines(spark, root, name)
         finally:

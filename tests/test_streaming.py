@@ -201,3 +201,22 @@ def test_batched_stream_writes_every_line_once(spark, data_root, tmp_path):
     alert_lines = spark.read.text(f"{root}/lines/alert").collect()
     assert len(alert_lines) == len(alerts)
     assert all(r.value.startswith("!!!!!!!!!! Player ") for r in alert_lines)
+
+
+def test_batched_stream_in_key_scope_with_split_global_count(spark, data_root, tmp_path):
+    from pitboss.model import Tuning
+    from pitboss.streaming import batched
+
+    sf = f"{data_root}/sf0.001"
+    staged = tmp_path / "staged"
+    _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
+    _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
+    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
+    cards = stream_log(spark, "dealt_cards", str(staged / "cards") + "/*", max_files_per_trigger=6)
+    bets = stream_log(spark, "wagers", str(staged / "bets") + "/*", max_files_per_trigger=6)
+    query = batched.detect_in_batches(
+        spark, cards, bets, root, checkpoint, tuning=Tuning(rows_per_task=100), scope="key"
+    )
+    query.awaitTermination()
+    cols, want = duck_rows(duck(sf), Q.DETECT_STREAM_KEY_SCOPE)
+    assert spark_rows(batched.alerts(spark, root)) == want
