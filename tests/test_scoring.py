@@ -127,3 +127,16 @@ def test_flagship_plan_stays_in_the_jvm(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_ranges_stay_within_budget_for_a_bursty_key(spark):
+    from pitboss.operators.ordered import RANGE_COL, plan_splits, with_range
+
+    # made-up key 1: 9,000 rows packed into seq 0..999, 1,000 rows spread to 1,000,000
+    dense = spark.range(9000).select(F.lit(1).alias("k"), (F.col("id") % 1000).alias("seq"))
+    sparse = spark.range(1000).select(F.lit(1).alias("k"), (1000 + F.col("id") * 999).alias("seq"))
+    rows = dense.unionByName(sparse)
+    split = plan_splits({"s": (rows, ["k"], "seq")}, 500)["s"]
+    assert split is not None
+    sizes = with_range(rows, split).groupBy("k", RANGE_COL).count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 500
