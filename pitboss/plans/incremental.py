@@ -91,20 +91,35 @@ def day_step(day) -> str:
     return f"d{day.isoformat()}"
 
 
-def _unseen(rows: DataFrame, seen: DataFrame, kind: int, ident: str) -> DataFrame:
-    """Rows whose id was not applied in an earlier step.
+def _unseen(cards: DataFrame, bets: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cards and bets whose id was not applied in an earlier step.
 
-    Only earlier ids inside the step's own id range are read: ids grow with
-    time, so the range filter lets the scan of earlier steps skip almost all
-    of their files while staying exact for any ids.
+    Only earlier ids inside the step's own id ranges are read: ids grow with
+    time, so the range filters let the scan of earlier steps skip almost all
+    of their files while staying exact for any ids.  Both ranges come from
+    one small job.
     """
-    bounds = rows.agg(F.min(ident).alias("lo"), F.max(ident).alias("hi")).first()
-    if bounds["lo"] is None:
-        return rows
-    earlier = seen.where(
-        (F.col("kind") == kind) & F.col("ident").between(bounds["lo"], bounds["hi"])
-    ).select(F.col("ident").alias(ident))
-    return rows.join(earlier, ident, "left_anti")
+    b = (
+        cards.select(F.lit(0).alias("kind"), F.col("seq").alias("ident"))
+        .unionByName(bets.select(F.lit(1).alias("kind"), F.col("wager_id").alias("ident")))
+        .agg(
+            F.min(F.when(F.col("kind") == 0, F.col("ident"))).alias("c_lo"),
+            F.max(F.when(F.col("kind") == 0, F.col("ident"))).alias("c_hi"),
+            F.min(F.when(F.col("kind") == 1, F.col("ident"))).alias("b_lo"),
+            F.max(F.when(F.col("kind") == 1, F.col("ident"))).alias("b_hi"),
+        )
+        .first()
+    )
+
+    def keep(rows: DataFrame, kind: int, ident: str, lo, hi) -> DataFrame:
+        if lo is None:
+            return rows
+        earlier = seen.where((F.col("kind") == kind) & F.col("ident").between(lo, hi)).select(
+            F.col("ident").alias(ident)
+        )
+        return rows.join(earlier, ident, "left_anti")
+
+    return keep(cards, 0, "seq", b["c_lo"], b["c_hi"]), keep(bets, 1, "wager_id", b["b_lo"], b["b_hi"])
 
 
 def run_day(
@@ -155,8 +170,7 @@ def apply_step(
     if previous_step is not None:
         if check_seen:
             seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
-            cards = _unseen(cards, seen, 0, "seq")
-            bets = _unseen(bets, seen, 1, "wager_id")
+            cards, bets = _unseen(cards, bets, seen)
         state = spark.read.parquet(f"{root}/state/{previous_step}")
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
