@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.functions import utc_date
@@ -62,8 +62,18 @@ def top_players(wagers: DataFrame, k: int = 20) -> DataFrame:
     )
     totals = once.groupBy("player_id").agg(F.sum("amount").cast("long").alias("total_est"))
     top = totals.orderBy(F.col("total_est").desc(), F.col("player_id")).limit(k)
-    w = Window.orderBy(F.col("total_est").desc(), F.col("player_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "player_id", "total_est")
+    # rank the k rows by sorting them in one array (largest total first, ties by id)
+    ordered = top.agg(
+        F.sort_array(
+            F.collect_list(F.struct((-F.col("total_est")).alias("neg"), "player_id", "total_est"))
+        ).alias("top")
+    )
+    ranked = ordered.select(F.posexplode("top").alias("pos", "p"))
+    return ranked.select(
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("p.player_id").alias("player_id"),
+        F.col("p.total_est").alias("total_est"),
+    )
 
 
 def player_sessions(wagers: DataFrame, split: Split | None = None) -> DataFrame:
