@@ -161,3 +161,20 @@ def test_ingest_rerun_into_the_same_table_adds_nothing(spark, data_root, tmp_pat
     cards = str(tmp_path / "cards")
     n = ingest.ingest_dealt_cards(spark, sf, cards).count()
     assert ingest.ingest_dealt_cards(spark, sf, cards).count() == n
+
+
+def test_complete_clean_shoes_return_to_zero(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from pitboss.functions import face_is_canonical
+
+    sf = f"{data_root}/sf0.01"
+    shoes = reports.shoe_summary(spark, sf).where(F.col("complete"))
+    dirty = (
+        spark.read.parquet(f"{sf}/dealt_cards.parquet")
+        .where(~face_is_canonical("face"))
+        .select("shoe_id")
+        .distinct()
+    )
+    clean = shoes.join(dirty, "shoe_id", "left_anti").collect()
+    assert clean and all(r.shoe_count == 0 for r in clean)
