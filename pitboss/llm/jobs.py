@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm import exact, language, packing, simhash, token_files
+from pitboss.llm import contamination, exact, language, packing, simhash, token_files
 from pitboss.session import fresh_dir
 
 
@@ -58,3 +58,16 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "tokens")
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, vocabulary("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, folder)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words inside ten-word passages of benchmark items."""
+    found = contamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
