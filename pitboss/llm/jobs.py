@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm import contamination, exact, language, packing, simhash, token_files
+from pitboss.llm import contamination, exact, language, packing, personal, quality, simhash, token_files, toxicity
 from pitboss.session import fresh_dir
 
 
@@ -71,3 +71,35 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number and places of personal data in its text."""
+    found = personal.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal.written_out(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal.written_out(F.col("spans")).alias("spans"),
+    )
+
+
+def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
+    """Scores with the document's fold and the label they predict."""
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(fold(5) != 0))
+    return _predicted(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    weights = quality.learn_quality(docs, labels.where(fold(5) != 0))
+    return _predicted(quality.score_quality(docs, weights), 0.3)
