@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm import contamination, exact, language, packing, personal, quality, simhash, token_files, toxicity
+from pitboss.llm import contamination, exact, language, packing, personal, quality, simhash, substrings, token_files, toxicity
 from pitboss.session import fresh_dir
 
 
@@ -103,3 +103,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     weights = quality.learn_quality(docs, labels.where(fold(5) != 0))
     return _predicted(quality.score_quality(docs, weights), 0.3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words that an earlier one holds."""
+    kept = substrings.remove_repeats(table(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
