@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.session import ship_package
+from pitboss.session import fresh_dir, ship_package
 
 BLOCK_ROWS = 512
 MEMO_SIZE = 600_000
@@ -19,6 +21,21 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that do not agree with a row of ``dropped`` in all of its columns.
+
+    The dropped keys are written first.  Spark then knows their size, and sends them to the
+    texts if they are few instead of shuffling the texts.
+    """
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "dropped")
+    dropped.distinct().write.mode("overwrite").parquet(folder)
+    keys = spark.read.parquet(folder)
+    named = keys.toDF(*(f"_dropped_{c}" for c in keys.columns))
+    same = reduce(and_, (docs[c].eqNullSafe(named[f"_dropped_{c}"]) for c in keys.columns))
+    return docs.join(named, same, "left_anti")
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into blocks of a few hundred rows, so that Python objects of few texts exist at once."""
     for batch in batches:

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitboss.llm.batches import drop_rows
 from pitboss.session import fresh_dir
 
 GRAM = 6
@@ -114,5 +115,4 @@ def _with_hits(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a word that :func:`find_passages` hit."""
-    dropped = passages.where("n_hit > 0").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return drop_rows(docs, passages.where("n_hit > 0").select("doc_id"))

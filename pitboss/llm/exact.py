@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboss.llm.batches import drop_rows
 from pitboss.session import fresh_dir, session_conf
 
 COPIES_PER_GROUP = 500
@@ -124,7 +125,10 @@ def copy_groups(docs: DataFrame, folder: str | None = None, digest: Callable[[Co
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`copy_groups` keeps, one for each text."""
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
     keyed = docs.withColumn("_digest", sha256_of(F.coalesce("text", F.lit(""))))
-    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_digest"] == kept["_kept"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    others = groups.where("NOT kept")
+    left = drop_rows(keyed, others.where(~same_id).select("doc_id", F.col("digest").alias("_digest")))
+    if not others.where(same_id).isEmpty():  # rows that repeat both id and text
+        left = left.dropDuplicates(["doc_id", "_digest"])
+    return left.drop("_digest")

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import map_blocks, texts_of
+from pitboss.llm.batches import drop_rows, map_blocks, texts_of
 
 WORD_SLOTS = 1 << 19
 GRAM_SLOTS = 1 << 16
@@ -165,3 +165,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(shares, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return map_blocks(texts_of(docs), name, "doc_id long, lang_pred string, score double")
+
+
+def drop_unknown(docs: DataFrame, languages: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text :func:`identify` gave a language."""
+    return drop_rows(docs, languages.where(F.col("lang_pred") == UNKNOWN).select("doc_id"))

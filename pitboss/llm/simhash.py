@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import map_blocks, texts_of
+from pitboss.llm.batches import drop_rows, map_blocks, texts_of
 from pitboss.operators.graph import connected_components
 from pitboss.session import fresh_dir, ship_package
 
@@ -188,5 +188,4 @@ def near_copies(docs: DataFrame, shingle: int = 5, radius: int = 3) -> DataFrame
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that are not the first of their group of near copies."""
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return drop_rows(docs, groups.where("component_id <> doc_id").select("doc_id"))
