@@ -35,6 +35,9 @@ def _latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
     settings = {
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Many small stores: reserve no disk space ahead for each of them.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     order = F.coalesce("doc_id", F.lit(NO_ID))
