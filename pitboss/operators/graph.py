@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         current = _written(small.where("u <> v").distinct())
         state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == known:
-            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            stars = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
         known = state
 
 

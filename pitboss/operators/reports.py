@@ -9,7 +9,7 @@ them when their measured size is under its broadcast limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions import cleaned_face, face_is_canonical, hi_lo_weight, stake, utc_date
@@ -67,19 +67,22 @@ def late_arrivals(dealt_cards: DataFrame, wagers: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(logs: dict[str, tuple[DataFrame, list[str], str]]) -> DataFrame:
     """Per log and UTC day of arrival: rows, distinct identities, repeats and identities
-    whose rows differ (conflicts).  ``logs`` maps a log name to (frame, identity
+    whose rows differ, on that day or from those of another (conflicts).  ``logs`` maps a log name to (frame, identity
     columns, arrival-time column)."""
     parts = []
     for name, (df, ident, arrived) in logs.items():
         per_ident = df.groupBy(utc_date(arrived).alias("day"), *ident).agg(
             F.count(F.lit(1)).alias("n"),
-            F.count_distinct(F.struct(*df.columns)).alias("versions"),
+            F.min(F.xxhash64(*df.columns)).alias("least"),
+            F.max(F.xxhash64(*df.columns)).alias("most"),
         )
+        whole = Window.partitionBy(*ident)
+        per_ident = per_ident.withColumn("differs", F.min("least").over(whole) != F.max("most").over(whole))
         parts.append(
             per_ident.groupBy("day").agg(
                 F.sum("n").alias("n_rows"),
                 F.count(F.lit(1)).alias("n_distinct"),
-                F.count(F.when(F.col("versions") > 1, 1)).alias("n_conflicts"),
+                F.count(F.when(F.col("differs"), 1)).alias("n_conflicts"),
             ).select(F.lit(name).alias("log"), "day", "n_rows", "n_distinct", "n_conflicts")
         )
     out = parts[0]

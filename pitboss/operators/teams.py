@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.session import work_root
+from pitboss.operators.graph import connected_components
 
 
 def team_play_pairs(wagers: DataFrame, min_deals: int = 50) -> DataFrame:
@@ -35,39 +35,6 @@ def team_play_pairs(wagers: DataFrame, min_deals: int = 50) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of an undirected graph given as ``(player_a, player_b)`` edges.
-
-    Minimum-label propagation on DataFrames: every player starts with its own
-    id and repeatedly takes the smallest label among itself and its
-    neighbours, until no label changes.  Each round is checkpointed into the
-    session's shared checkpoint folder, so lineage stays one round long.
-    Returns ``(player_id, component)`` with the component's smallest id.
-    """
-    work_root(edges.sparkSession)
-    both = edges.select(F.col("player_a").alias("src"), F.col("player_b").alias("dst")).unionByName(
-        edges.select(F.col("player_b").alias("src"), F.col("player_a").alias("dst"))
-    )
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("player_id")).distinct().withColumn("component", F.col("player_id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("player_id", "src"), "src").select(
-            F.col("dst").alias("player_id"), F.col("component").alias("offer")
-        )
-        updated = labels.join(offers.groupBy("player_id").agg(F.min("offer").alias("offer")), "player_id", "left")
-        updated = updated.select(
-            "player_id", F.least("component", F.coalesce("offer", "component")).alias("component")
-        ).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "player_id").where(
-            F.col("component") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def counter_rings(pairs: DataFrame, alerted: DataFrame) -> DataFrame:
     """Rings (components of the team-play graph) that contain an alerted player.
 
@@ -75,7 +42,7 @@ def counter_rings(pairs: DataFrame, alerted: DataFrame) -> DataFrame:
     of a kept ring with the ring id (its smallest player id), its size and its
     number of alerted players.
     """
-    comps = connected_components(pairs)
+    comps = connected_components(pairs.select("player_a", "player_b")).withColumnRenamed("node", "player_id")
     flagged = comps.join(alerted.withColumn("is_alerted", F.lit(1)), "player_id", "left")
     rings = flagged.groupBy("component").agg(
         F.count(F.lit(1)).alias("ring_size"), F.count("is_alerted").alias("n_alerted")

@@ -1,8 +1,8 @@
 """Ingest jobs: raw logs and the electronic-table feed into clean tables.
 
 Each job writes its table (and its quarantine) under a fresh folder of the
-session's work folder, replacing its own output as a whole, so a rerun over
-the same input leaves the same tables; it returns the written table.
+session's work folder, or merges them into the tables of a given folder, so a
+rerun over the same input leaves the same tables; it returns the written table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pitboss.operators import alerts as A
 from pitboss.operators import scoring as S
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
-from pitboss.sinks import materialize, write_table
+from pitboss.sinks import materialize, merge_rows, write_table
 from pitboss.sources import feed as FD
 from pitboss.sources.logs import bet_scan as _bet_scan
 from pitboss.sources.logs import union_bets as _union_bets
@@ -56,44 +56,36 @@ def clean_wagers(wagers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(wagers, quarantine): one row per wager_id with its UTC placing date; wagers
     without an amount go to the quarantine (``null_amount``).  Uncarded play, a
     missing seat and zero amounts are valid."""
-    once = wagers.dropDuplicates(["wager_id"])
-    clean = once.where(F.col("amount").isNotNull()).select(
+    has_amount = F.col("amount").isNotNull()
+    clean = wagers.where(has_amount).dropDuplicates(["wager_id"]).select(
         *WAGER_TABLE_COLUMNS, utc_date("placed_at").alias("placed_date")
     )
-    quarantine = once.where(F.col("amount").isNull()).select(
-        "wager_id", F.lit("null_amount").alias("reason")
-    )
+    quarantine = wagers.where(~has_amount).select("wager_id", F.lit("null_amount").alias("reason")).distinct()
     return clean, quarantine
 
 
-def _partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
-    # Each task writes its rows date by date, one open file at a time.
-    write_table(df.sortWithinPartitions(column), path, [column])
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 def ingest_dealt_cards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The card log as a clean table partitioned by deal date, repeats once.
 
-    ``out`` is the table's folder (a fresh one by default); running again into
-    the same folder replaces the partitions it writes, so a rerun adds nothing.
+    ``out`` is the table's folder (a fresh one by default).  A later delivery is
+    merged into the table there: new rows are added, repeated ones change nothing.
     """
     cards, quarantine = clean_cards(Floor(spark, data_dir).dealt_cards)
     out = out or fresh_dir(spark, "cards")
-    write_table(quarantine, f"{out}/quarantine")
-    return _partitioned(cards, f"{out}/cards", "dealt_date")
+    merge_rows(quarantine, f"{out}/quarantine", quarantine.columns)
+    return merge_rows(cards, f"{out}/cards", ["seq"], "dealt_date")
 
 
 def ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The bet log as a clean table partitioned by placing date, bad rows quarantined.
 
-    ``out`` is the table's folder (a fresh one by default); running again into
-    the same folder replaces the partitions it writes, so a rerun adds nothing.
+    ``out`` is the table's folder (a fresh one by default).  A later delivery is
+    merged into the table there: new rows are added, repeated ones change nothing.
     """
     clean, quarantine = clean_wagers(Floor(spark, data_dir).wagers)
     out = out or fresh_dir(spark, "wagers")
-    write_table(quarantine, f"{out}/quarantine")
-    return _partitioned(clean, f"{out}/wagers", "placed_date")
+    merge_rows(quarantine, f"{out}/quarantine", ["wager_id"])
+    return merge_rows(clean, f"{out}/wagers", ["wager_id"], "placed_date")
 
 
 def _classified(spark: SparkSession, data_dir: str, out: str) -> DataFrame:

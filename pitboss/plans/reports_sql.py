@@ -41,16 +41,17 @@ FROM rows GROUP BY ALL"""
 
 DUPLICATE_DELIVERIES = """
 WITH per AS (
-  SELECT 'dealt_cards' AS log, CAST(timezone('UTC', arrived_at) AS DATE) AS day,
-         count(*) AS n, count(DISTINCT dealt_cards) AS versions
-  FROM dealt_cards GROUP BY 2, seq
+  SELECT 'dealt_cards' AS log, CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(*) AS n, any_value(versions) AS versions
+  FROM dealt_cards JOIN (SELECT seq, count(DISTINCT dealt_cards) AS versions FROM dealt_cards GROUP BY ALL) USING (seq)
+  GROUP BY day, seq
   UNION ALL
-  SELECT 'wagers', CAST(timezone('UTC', arrived_at) AS DATE), count(*), count(DISTINCT wagers)
-  FROM wagers GROUP BY 2, wager_id
+  SELECT 'wagers' AS log, CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(*) AS n, any_value(versions) AS versions
+  FROM wagers JOIN (SELECT wager_id, count(DISTINCT wagers) AS versions FROM wagers GROUP BY ALL) USING (wager_id)
+  GROUP BY day, wager_id
   UNION ALL
-  SELECT 'feed_messages', CAST(timezone('UTC', received_at) AS DATE), count(*),
-         count(DISTINCT feed_messages)
-  FROM feed_messages GROUP BY 2, shard, pos
+  SELECT 'feed_messages' AS log, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS n, any_value(versions) AS versions
+  FROM feed_messages JOIN (SELECT shard, pos, count(DISTINCT feed_messages) AS versions FROM feed_messages GROUP BY ALL) USING (shard, pos)
+  GROUP BY day, shard, pos
 )
 SELECT log, day, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct,
        CAST(sum(n) - count(*) AS BIGINT) AS n_repeats,

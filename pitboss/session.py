@@ -41,11 +41,22 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work root for one run of one job."""
     root = work_root(spark)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    hpath, store = _hadoop_path(spark, path)
+    store.mkdirs(hpath)
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    hpath, store = _hadoop_path(spark, path)
+    return store.exists(hpath)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def tuning(spark: SparkSession) -> Tuning:
     """Tuning read from the session (``pitboss.rowsPerTask``), else the defaults."""
     rows = spark.conf.get(ROWS_PER_TASK_CONF, None)
@@ -110,10 +121,8 @@ def ship_package(spark: SparkSession) -> None:
 
 def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file to any Hadoop-supported path (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    hpath, store = _hadoop_path(spark, path)
+    out = store.create(hpath, True)
     try:
         out.write(bytearray(data))
     finally:

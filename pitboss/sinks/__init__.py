@@ -1,6 +1,6 @@
 """Writers for tables and text lines.  Every write replaces its own output folder
 as a whole, so a retried job or task leaves exactly one copy of each row."""
 
-from pitboss.sinks.writers import materialize, write_lines, write_table
+from pitboss.sinks.writers import materialize, merge_rows, write_lines, write_table
 
-__all__ = ["materialize", "write_lines", "write_table"]
+__all__ = ["materialize", "merge_rows", "write_lines", "write_table"]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitboss.session import fresh_dir, path_exists
 
 
 def write_table(
@@ -35,3 +38,26 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def merge_rows(rows: DataFrame, path: str, identity: list[str], partition: str | None = None) -> DataFrame:
+    """Add ``rows`` to the table at ``path``, one row per ``identity``; returns the table.
+
+    A stored row and a repeated delivery of it share the ``partition`` (a date), so only
+    the partitions that ``rows`` touches are read and replaced.  They are written in full
+    elsewhere first: a merge that is interrupted can simply be run again.
+    """
+    spark = rows.sparkSession
+    staged = fresh_dir(spark, "merge")
+    merged = rows
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        stored = spark.read.parquet(path).select(*rows.columns)
+        if partition:
+            dates = [r[0] for r in rows.select(partition).distinct().collect()]  # one for each day
+            stored = stored.where(F.col(partition).isin(dates) | F.col(partition).isNull())
+        merged = stored.unionByName(rows).dropDuplicates(identity)
+    if partition:
+        merged = merged.sortWithinPartitions(partition)  # one open file at a time
+    merged.write.mode("overwrite").parquet(staged)
+    write_table(spark.read.schema(rows.schema).parquet(staged), path, [partition] if partition else None)
+    return spark.read.parquet(path).select(*rows.columns)

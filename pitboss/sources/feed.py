@@ -43,6 +43,9 @@ MALFORMED, MISSING_FIELD, BAD_TYPE, UNKNOWN_TOPIC = (
 )
 
 _VARIANT = "_v"
+DATE_AND_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{2}"
+# Stands behind the payload while it is parsed; text after the object would part the two.
+_END = "end of payload"
 
 
 def _field(name: str) -> Column:
@@ -60,10 +63,11 @@ def _json_type(name: str) -> Column:
 
 
 def _time_text(name: str) -> Column:
-    """The field's text as a UTC instant; a text without a zone is read as UTC."""
+    """The field's text as a UTC instant: a date and a time, in UTC unless an offset follows."""
     text = F.expr(f"variant_get({_VARIANT}, '$.{name}', 'string')")
-    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(zoned)
+    whole_hours = F.regexp_replace(text, "([+-][0-9]{2})$", "$1:00")
+    zoned = F.when(text.rlike("Z$|[+-][0-9]{2}:?[0-9]{2}$"), text).when(text.rlike("[+-][0-9]{2}$"), whole_hours).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(DATE_AND_TIME), F.try_to_timestamp(zoned))
 
 
 def _type_ok(name: str, kind: str) -> Column:
@@ -105,7 +109,13 @@ def classify(feed: DataFrame) -> DataFrame:
     pick one message per identity.
     """
     parsed = feed.where(F.col("topic") != F.lit(FEED_HEARTBEAT_TOPIC)).withColumn(
-        _VARIANT, F.expr("try_parse_json(payload)")
+        _VARIANT, F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f', "{_END}"]')))
+    ).withColumn(
+        _VARIANT,
+        F.expr(
+            f"CASE WHEN try_variant_get({_VARIANT}, '$[1]', 'string') = '{_END}' "
+            f"AND variant_get({_VARIANT}, '$[2]') IS NULL THEN variant_get({_VARIANT}, '$[0]') END"
+        ),
     )
     is_card = F.col("topic") == F.lit(FEED_CARD_TOPIC)
     is_bet = F.col("topic") == F.lit(FEED_BET_TOPIC)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 from pitboss.operators import teams
+from pitboss.operators.graph import connected_components
 from pitboss.plans import people
 from tests.helpers import duck, wagers_df
 
@@ -30,7 +31,7 @@ def test_team_pairs_equal_brute_force_count(spark, data_root):
 def test_components_of_a_small_graph(spark):
     # made-up graph: a chain 1-2-3, a pair 10-11 and a lone edge 20-21
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (21, 20)], "player_a long, player_b long")
-    got = {r.player_id: r.component for r in teams.connected_components(edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 20: 20, 21: 20}
     alerted = spark.createDataFrame([(3,), (21,)], "player_id long")
     rings = {r.player_id: tuple(r)[1:] for r in teams.counter_rings(edges, alerted).collect()}
