@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pitboss.session import fresh_dir, ship_package
 
 BLOCK_ROWS = 512
-MEMO_SIZE = 600_000
+MEMO_SIZE = 400_000
+# Keys of a few numbers each, so a few tens of MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
@@ -24,8 +26,8 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` that do not agree with a row of ``dropped`` in all of its columns.
 
-    The dropped keys are written first.  Spark then knows their size, and sends them to the
-    texts if they are few instead of shuffling the texts.
+    The dropped keys are written and counted first.  Up to ``BROADCAST_ROWS`` of them are sent
+    to the texts; beyond that both sides are shuffled.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "dropped")
@@ -33,7 +35,7 @@ def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     keys = spark.read.parquet(folder)
     named = keys.toDF(*(f"_dropped_{c}" for c in keys.columns))
     same = reduce(and_, (docs[c].eqNullSafe(named[f"_dropped_{c}"]) for c in keys.columns))
-    return docs.join(named, same, "left_anti")
+    return docs.join(F.broadcast(named) if keys.count() <= BROADCAST_ROWS else named, same, "left_anti")
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

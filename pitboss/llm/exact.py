@@ -128,10 +128,11 @@ def copy_groups(docs: DataFrame, folder: str | None = None, digest: Callable[[Co
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`copy_groups` keeps, one for each text."""
-    keyed = docs.withColumn("_digest", sha256_of(F.coalesce("text", F.lit(""))))
+    # With the id, a short hash of the text is enough to name a row.
+    keyed = docs.withColumn("_digest", F.xxhash64(sha256_of(F.coalesce("text", F.lit("")))))
     same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     others = groups.where("NOT kept")
-    left = drop_rows(keyed, others.where(~same_id).select("doc_id", F.col("digest").alias("_digest")))
+    left = drop_rows(keyed, others.where(~same_id).select("doc_id", F.xxhash64("digest").alias("_digest")))
     if not others.where(same_id).isEmpty():  # rows that repeat both id and text
         left = left.dropDuplicates(["doc_id", "_digest"])
     return left.drop("_digest")

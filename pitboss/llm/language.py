@@ -25,7 +25,7 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = WORD_SLOTS + LONGEST * GRAM_SLOTS
-MEMO_SIZE = 400_000
+MEMO_SIZE = 250_000
 
 
 def word_slots(words: list[str]) -> np.ndarray:
