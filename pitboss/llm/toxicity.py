@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import Memo, map_blocks, texts_of
+from pitboss.llm.batches import BROADCAST_ROWS, Memo, map_blocks, texts_of
 
 WORD = re.compile(r"\w+")
 STEM = 7
@@ -136,7 +136,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     ``sample_rows`` of them the margin is found that best parts toxic from ordinary texts.
     """
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
-    texts = texts_of(docs).join(known, F.col("doc_id") == F.col("labelled"))
+    # Labels are two numbers each: up to a bound they are sent to the texts, not the reverse.
+    n_labels = known.count()
+    sent = F.broadcast(known) if n_labels <= BROADCAST_ROWS else known
+    texts = texts_of(docs).join(sent, F.col("doc_id") == F.col("labelled"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     counted = texts.where(draw >= 250_000).select("text", "toxic")
 
@@ -160,7 +163,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         return keys, hashes[:-1][both][firsts]
 
     model.add_pairs(_kept(_count(counted, pairs), totals))
-    share = min(0.25, sample_rows / max(1, known.count()))
+    share = min(0.25, sample_rows / max(1, n_labels))
     sample = texts.where(draw < int(share * 1_000_000)).select("doc_id", "text", "toxic")
     rated = margins(sample, model, "toxic").select("margin", "toxic").toArrow()  # about ``sample_rows`` numbers
     model.middle, model.slope = part_classes(rated.column("margin").to_numpy(), rated.column("toxic").to_numpy())
