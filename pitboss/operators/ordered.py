@@ -6,8 +6,8 @@ key, so a key holding a third of all rows would run on one executor.  When a
 key is larger than ``Tuning.rows_per_task`` the functions here switch to a
 two-pass prefix sum:
 
-1. cut the order column into ranges (``Split``) and run the window inside
-   each ``(key, range)``;
+1. cut the order column of the hot keys into ranges (``Split``), leave every
+   other key in range 0, and run the window inside each ``(key, range)``;
 2. total each ``(key, range)`` with a partially aggregated ``groupBy``, take an
    exclusive running sum of those totals per key (a table of at most
    ``rows / rows_per_task`` rows per key) and add it back with an equi-join on
@@ -17,14 +17,14 @@ The per-range results are checkpointed to the session's shared checkpoint
 folder before they are totalled, so the totals and the final rows read one
 written copy instead of recomputing the upstream stages, and a lost executor
 costs no recomputation past the checkpoint.  Offsets exist only for ranges
-after a key's first, i.e. for split keys, so the offsets table is small; it
-is counted and broadcast when under ``BROADCAST_ROWS``, and the rows are not
-shuffled again.  The result equals the plain window exactly.
+after a key's first, and only hot keys have such ranges, so the offsets table
+grows with the hot keys and not with the number of keys; it is counted and
+broadcast when under ``BROADCAST_ROWS``, and the rows are not shuffled again.  The result equals the plain window exactly.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,13 +40,16 @@ BROADCAST_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Split:
-    """Cuts an order column into ranges of ``width`` values: ``range = value div width``."""
+    """Cuts the order column of hot keys into ranges of ``width`` values.
+
+    ``hot`` lists the hot values of the ``keys`` columns; a row of any other key
+    is in range 0.  Without ``hot`` every row is cut (a stage without keys).
+    """
 
     column: str
     width: int
-
-    def range_of(self) -> Column:
-        return F.expr(f"`{self.column}` div {int(self.width)}")
+    keys: tuple[str, ...] = ()
+    hot: DataFrame | None = None
 
 
 # The densest stretch of a hot key is measured on a grid of this many cells
@@ -57,12 +60,13 @@ DENSITY_CELLS = 1024
 def plan_splits(
     stages: dict[str, tuple[DataFrame, list[str], str]], rows_per_task: int
 ) -> dict[str, Split | None]:
-    """Decide which ordered stages need range splitting, and how wide the ranges are.
+    """Decide which ordered stages need range splitting, for which keys, and how wide the ranges are.
 
     ``stages`` maps a stage name to ``(frame, key columns, order column)``.
     A stage is split when some key has more than ``rows_per_task`` rows (one
-    small aggregate job for all stages).  The range width is then set from
-    each hot key's densest stretch: the key's rows are counted on a grid of
+    small aggregate job for all stages), and only those hot keys are cut; there
+    are at most ``rows / rows_per_task`` of them.  The range width is then set
+    from the hot keys' densest stretch: their rows are counted on a grid of
     ``DENSITY_CELLS`` cells over the order column, and the width gives the
     busiest cell about ``rows_per_task`` rows per range (a second small job,
     run only when some key is hot).  Busy hours of a table therefore do not
@@ -73,41 +77,40 @@ def plan_splits(
         stats = df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
         )
-        parts.append(stats.select(F.lit(name).alias("stage"), "n", "lo", "hi"))
-    hot = (
-        reduce(DataFrame.unionByName, parts)
-        .where(F.col("n") > F.lit(rows_per_task))
-        .groupBy("stage")
-        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        .collect()
-    )
-    spans = {r["stage"]: (r["lo"], r["hi"]) for r in hot}
-    if not spans:
-        return {name: None for name in stages}
+        parts.append(stats.where(F.col("n") > F.lit(rows_per_task)).withColumn("stage", F.lit(name)))
+    hot = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).persist()
+    try:
+        spans = hot.groupBy("stage").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()
+        if not spans:
+            return {name: None for name in stages}
+        hot_keys = checkpointed(hot.drop("n", "lo", "hi"))
+    finally:
+        hot.unpersist()
+    splits: dict[str, Split | None] = {name: None for name in stages}
     densest = []
-    for name, (lo, hi) in spans.items():
+    for name, lo, hi in spans:
         df, keys, order = stages[name]
         cell = max((hi - lo + 1) // DENSITY_CELLS, 1)
-        per_cell = df.where(F.col(order).between(lo, hi)).groupBy(
-            *keys, F.expr(f"(`{order}` - ({lo})) div {cell}").alias("_cell")
-        ).agg(F.count(F.lit(1)).alias("n"))
-        densest.append(
-            per_cell.agg(F.max("n").alias("n")).select(
-                F.lit(name).alias("stage"), "n", F.lit(cell).cast("long").alias("cell")
-            )
-        )
-    found = {}
-    for r in reduce(DataFrame.unionByName, densest).collect():
-        found[r["stage"]] = max(int(r["cell"] * rows_per_task // max(r["n"], 1)), 1)
-    return {
-        name: (Split(order, found[name]) if name in found else None)
-        for name, (_, _, order) in stages.items()
-    }
+        own = hot_keys.where(F.col("stage") == name).select(*keys) if keys else None
+        splits[name] = Split(order, cell, tuple(keys), own)
+        rows = df if own is None else df.join(F.broadcast(own), keys, "left_semi")
+        per_cell = rows.groupBy(*keys, F.expr(f"(`{order}` - ({lo})) div {cell}").alias("_cell")).count()
+        densest.append(per_cell.agg(F.max("count").alias("n")).select(F.lit(name).alias("stage"), "n"))
+    for name, n in reduce(DataFrame.unionByName, densest).collect():
+        width = max(splits[name].width * rows_per_task // max(n or 0, 1), 1)
+        splits[name] = replace(splits[name], width=width)
+    return splits
 
 
 def with_range(df: DataFrame, split: Split | None) -> DataFrame:
     """Add the range column of a split (nothing when there is no split)."""
-    return df if split is None else df.withColumn(RANGE_COL, split.range_of())
+    if split is None:
+        return df
+    ranges = F.expr(f"`{split.column}` div {int(split.width)}")
+    if split.hot is None:
+        return df.withColumn(RANGE_COL, ranges)
+    marked = df.join(F.broadcast(split.hot.withColumn("_hot", F.lit(True))), list(split.keys), "left")
+    return marked.select(*df.columns, F.when(F.col("_hot"), ranges).otherwise(0).alias(RANGE_COL))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -136,6 +139,20 @@ def attach_per_range(rows: DataFrame, per_range: DataFrame, keys: list[str]) ->
     return _attach(rows, per_range, [*keys, RANGE_COL])
 
 
+def attach_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], split: Split | None) -> DataFrame:
+    """Left-join a table with one row per key onto rows.
+
+    With a split, the table is first spread over the ranges that the rows have
+    and then joined by ``(key, range)``.  A join by key alone would bring all
+    ranges of a hot key back into one task when the table is too large to
+    broadcast.
+    """
+    if split is None:
+        return rows.join(per_key, keys, "left")
+    part = [*keys, RANGE_COL]
+    return rows.join(rows.select(*part).distinct().join(per_key, keys), part, "left")
+
+
 def _attach(rows: DataFrame, per_range: DataFrame, part: list[str]) -> DataFrame:
     """Left-join a per-range table onto the rows.
 

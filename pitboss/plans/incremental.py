@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pitboss.functions import hi_lo_weight, is_suspicious, truncated_div, utc_date
 from pitboss.model import DEFAULT_TABLE, Rules, Tuning
 from pitboss.operators.ordered import (
+    attach_per_key,
     carry_last,
     drop_adjacent_copies,
     plan_splits,
@@ -189,8 +190,8 @@ def apply_step(
     )
     counted = running_sums(
         staged, ["table_id"], ARRIVAL_TABLE_ORDER, {"local_count": F.col("weight")}, splits["table"]
-    ).drop("_range")
-    counted = counted.join(tables0, "table_id", "left").withColumn(
+    )
+    counted = attach_per_key(counted, tables0, ["table_id"], splits["table"]).drop("_range").withColumn(
         "running_count", F.coalesce(F.col("count0"), F.lit(0)) + F.col("local_count")
     )
     card_rows = counted.where(F.col("kind") == 0).select(
@@ -211,7 +212,7 @@ def apply_step(
     df = running_sums(
         df, keys, ARRIVAL_PLAYER_ORDER, {"t": F.col("amount"), "n": F.lit(1).cast("long")}, splits["player"]
     )
-    df = df.join(players0, "player_id", "left").select(
+    df = attach_per_key(df, players0, keys, splits["player"]).select(
         "*",
         (F.coalesce(F.col("total0"), F.lit(0)) + F.col("t")).alias("total_now"),
         (F.coalesce(F.col("n0"), F.lit(0)) + F.col("n")).alias("n_now"),
@@ -322,8 +323,11 @@ def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFra
     return applied.where(F.col("alert")).select("wager_id", "table_id", "seq", "player_id")
 
 
-def detect_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily runs over the logs by arrival day, each resuming from the saved state."""
+def detect_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Daily runs over the logs by arrival day, each resuming from the saved state.
+
+    With the ``out`` folder of an earlier call, only days that it has not applied are run.
+    """
     floor = Floor(spark, data_dir)
-    root = fresh_dir(spark, "incremental")
+    root = out or fresh_dir(spark, "incremental")
     return run_incremental(spark, floor.dealt_cards, floor.wagers, root, Rules(), floor.tuning)
