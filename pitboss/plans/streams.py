@@ -2,10 +2,12 @@
 
 Each job reads the logs as streams of files, runs until everything
 available is processed (``availableNow``), and appends its output to a
-Parquet table with a checkpoint in a fresh folder under the session's work
-folder; it returns the table read back.  For a continuous deployment, the
-same building blocks (``pitboss.streaming``) take any trigger, and a
-restarted query resumes from its checkpoint without lost or repeated rows.
+Parquet table with a checkpoint in the ``out`` folder, by default a fresh one
+under the session's work folder; it returns the table read back.  A later call
+with the same ``out`` resumes from the checkpoint: it reads only files that
+arrived since and adds their rows, without lost or repeated ones.  For a
+continuous deployment, the same building blocks (``pitboss.streaming``) take
+any trigger.
 """
 
 from __future__ import annotations
@@ -23,26 +25,26 @@ from pitboss.streaming.detector import run_to_table
 RULES = Rules()
 
 
-def _run(spark: SparkSession, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    out = fresh_dir(spark, name)
-    query = run_to_table(spark, stream, f"{out}/table", f"{out}/checkpoint", partition_by=partition_by)
+def _run(spark: SparkSession, stream: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_dir(spark, name)
+    query = run_to_table(spark, stream, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/table")
 
 
-def card_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def card_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, out: str | None = None) -> DataFrame:
     """The card log as a paced stream: at most ``max_files_per_trigger`` new files per
     micro-batch, each card once, also across restarts (de-duplication state is
     checkpointed)."""
     cards = Floor(spark, data_dir).stream("dealt_cards", max_files_per_trigger)
     once = cards.dropDuplicates(["seq"]).select("table_id", "seq", "face")
-    return _run(spark, once, "card-stream")
+    return _run(spark, once, "card-stream", out)
 
 
-def stream_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each table's running count over the streamed card log, one integer of state per table."""
     counts = D.stream_counts(Floor(spark, data_dir).stream("dealt_cards"))
-    return _run(spark, counts, "stream-running-count")
+    return _run(spark, counts, "stream-running-count", out)
 
 
 def _scores(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
@@ -50,9 +52,9 @@ def _scores(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
     return D.stream_scores(floor.stream("dealt_cards"), floor.stream("wagers"), scope, RULES)
 
 
-def stream_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detector(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every bet scored on arrival from the streamed card and bet logs (table scope)."""
-    return _run(spark, _scores(spark, data_dir, "table"), "stream-detector")
+    return _run(spark, _scores(spark, data_dir, "table"), "stream-detector", out)
 
 
 def _alerts(scored: DataFrame) -> DataFrame:
@@ -61,17 +63,17 @@ def _alerts(scored: DataFrame) -> DataFrame:
     )
 
 
-def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Continuous detection: alerts appended as bets arrive (table scope)."""
-    return _run(spark, _alerts(_scores(spark, data_dir, "table")), "detect-stream")
+    return _run(spark, _alerts(_scores(spark, data_dir, "table")), "detect-stream", out)
 
 
-def detect_stream_key_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_stream_key_scope(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Continuous detection with single-table keying (only player 1 sees the count)."""
-    return _run(spark, _alerts(_scores(spark, data_dir, "key")), "detect-stream-key")
+    return _run(spark, _alerts(_scores(spark, data_dir, "key")), "detect-stream-key", out)
 
 
-def stream_ingest_wagers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Arriving bet-log files into the clean wager table and its quarantine, exactly once.
 
     Two queries over the same files, each with its own checkpoint and file
@@ -80,17 +82,17 @@ def stream_ingest_wagers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pitboss.streaming.ingest import WAGER_TABLE_COLUMNS, start_wager_ingest
 
-    out = fresh_dir(spark, "stream-wagers")
+    out = out or fresh_dir(spark, "stream-wagers")
     for query in start_wager_ingest(spark, Floor(spark, data_dir).stream("wagers"), out):
         query.awaitTermination()
     return spark.read.parquet(f"{out}/wagers").select(*WAGER_TABLE_COLUMNS)
 
 
-def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_parse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The electronic-table feed parsed continuously: accepted cards and bets, and a
     quarantine table of unusable messages."""
     floor = Floor(spark, data_dir)
-    out = fresh_dir(spark, "stream-feed")
+    out = out or fresh_dir(spark, "stream-feed")
     q1 = run_to_table(spark, SF.accepted_stream(floor.stream("feed_messages")), f"{out}/accepted", f"{out}/checkpoint-accepted")
     q2 = run_to_table(spark, SF.quarantine_stream(floor.stream("feed_messages")), f"{out}/quarantine", f"{out}/checkpoint-quarantine")
     q1.awaitTermination()
@@ -98,7 +100,7 @@ def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/accepted")
 
 
-def table_activity_from(spark: SparkSession, log_folder: str) -> DataFrame:
+def table_activity_from(spark: SparkSession, log_folder: str, out: str | None = None) -> DataFrame:
     """Hourly activity per table from the bet-log files arriving in ``log_folder``.
 
     Windows are emitted once final; those still open when the available input
@@ -108,23 +110,23 @@ def table_activity_from(spark: SparkSession, log_folder: str) -> DataFrame:
     from pitboss.sources.logs import stream_log
     from pitboss.streaming.activity import hourly_activity
 
-    return _run(spark, hourly_activity(stream_log(spark, "wagers", log_folder)), "table-activity")
+    return _run(spark, hourly_activity(stream_log(spark, "wagers", log_folder)), "table-activity", out)
 
 
-def stream_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Hourly activity per table from the streamed bet log of a floor folder."""
     from pitboss.streaming.activity import hourly_activity
 
-    return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity")
+    return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity", out)
 
 
-def detect_stream_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_stream_batched(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Continuous detection as a stream of batch steps (hot keys split inside every
     micro-batch); the same alerts as ``detect_stream``."""
     from pitboss.streaming import batched
 
     floor = Floor(spark, data_dir)
-    out = fresh_dir(spark, "detect-batched")
+    out = out or fresh_dir(spark, "detect-batched")
     query = batched.detect_in_batches(
         spark,
         floor.stream("dealt_cards"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitboss.operators import learning
 from pitboss.operators.graph import connected_components
 from pitboss.operators.reports import duplicate_deliveries
-from pitboss.plans import ingest
+from pitboss.plans import ingest, streams
 from pitboss.plans.floor import Floor
 from pitboss.sources import feed
 
@@ -48,6 +49,32 @@ def test_a_log_streams_from_a_file_or_a_folder(spark, data_root, tmp_path):
     assert counts[0] == counts[1] == rows_of(log)
 
 
+RESUMED = [
+    streams.card_stream,
+    streams.stream_running_count,
+    streams.detect_stream,
+    streams.detect_stream_batched,
+    streams.stream_ingest_wagers,
+    streams.stream_feed_parse,
+]
+
+
+@pytest.mark.parametrize("job", RESUMED)
+def test_streaming_jobs_resume_with_the_files_that_arrived_since(spark, data_root, tmp_path, job):
+    floor, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    logs = {"dealt_cards": "arrived_at", "wagers": "arrived_at", "feed_messages": "received_at"}
+    middle = spark.read.parquet(f"{floor}/wagers.parquet").agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    sizes = []
+    for later in (False, True):
+        for name, arrival in logs.items():
+            part = spark.read.parquet(f"{floor}/{name}.parquet").where((F.col(arrival) > F.lit(middle)) == F.lit(later))
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/floor/{name}.parquet")
+        table = job(spark, f"{tmp_path}/floor", out=out)
+        sizes.append(table.count())
+    assert sizes[0] < sizes[1]
+    assert rows_of(table) == rows_of(job(spark, floor))
+
+
 def test_feed_payloads_are_whole_objects_with_dated_times(spark):
     # Made-up messages.
     card = '{{"table": 1, "seq": 1, "face": "K", "shoe": 1, "dealt_at": "{}"}}'
