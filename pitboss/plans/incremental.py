@@ -37,6 +37,7 @@ from pitboss.operators.ordered import (
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
 from pitboss.sinks import write_table
+from pitboss.streaming.batched import last_step
 
 ARRIVAL_TABLE_ORDER = ["arrived_us", "seq", "kind", "wager_id"]
 ARRIVAL_PLAYER_ORDER = ["arrived_us", "seq", "wager_id"]
@@ -46,19 +47,14 @@ ARRIVAL_PLAYER_ORDER = ["arrived_us", "seq", "wager_id"]
 STATE_SCHEMA = "kind int, key long, total long, n0 long, sus0 long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _midnight(day: dt.date) -> F.Column:
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
 def _arrived_on(day) -> F.Column:
     """Rows that arrived on a UTC day, as literal bounds on ``arrived_at`` that the
     Parquet scan can use to skip row groups and files."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+    return (F.col("arrived_at") >= _midnight(day)) & (F.col("arrived_at") < _midnight(day + dt.timedelta(days=1)))
 
 
 def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day) -> tuple[DataFrame, DataFrame]:
@@ -131,10 +127,16 @@ def run_day(
     root: str,
     previous_day=None,
     rules: Rules = Rules(),
-    splits: dict | None = None,
+    tuning: Tuning = Tuning(),
 ) -> None:
-    """Apply the rows that arrived on ``day`` on top of the state of ``previous_day``."""
+    """Apply the rows that arrived on ``day`` on top of the state of ``previous_day``.
+
+    Only that day's rows of the logs are read, for the range splits too.
+    """
     cards, bets = _day_rows(dealt_cards, wagers, day)
+    at_tables = cards.select("table_id", "arrived_us").unionByName(bets.select("table_id", "arrived_us"))
+    stages = {"table": (at_tables, ["table_id"], "arrived_us"), "player": (bets, ["player_id"], "arrived_us")}
+    splits = plan_splits(stages, tuning.rows_per_task)
     previous = day_step(previous_day) if previous_day is not None else None
     apply_step(spark, cards, bets, root, day_step(day), previous, rules, splits)
 
@@ -292,32 +294,19 @@ def _key_scope_stamps(counted: DataFrame, global0: int, split, columns: list[str
 
 
 def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> DataFrame:
-    """Run every arrival day not yet completed under ``root``, oldest first, resuming
-    from the last saved state; returns all alerts so far."""
-    arrivals = dealt_cards.select(utc_date("arrived_at").alias("day")).unionByName(
-        wagers.select(utc_date("arrived_at").alias("day"))
-    )
-    # the list of arrival days is a few dozen dates, not data
-    days = sorted(r["day"] for r in arrivals.distinct().collect())
-    cards_all = dealt_cards.select(
-        F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-    )
-    bets_all = wagers.where(F.col("player_id").isNotNull()).select(
-        "table_id", "player_id", F.unix_micros("arrived_at").alias("arrived_us")
-    )
-    splits = plan_splits(
-        {
-            "table": (cards_all.unionByName(bets_all.drop("player_id")), ["table_id"], "arrived_us"),
-            "player": (bets_all, ["player_id"], "arrived_us"),
-        },
-        tuning.rows_per_task,
-    )
-    previous = None
-    for day in days:
-        done = _exists(spark, f"{root}/state/{day_step(day)}/_SUCCESS")
-        if not done:
-            run_day(spark, dealt_cards, wagers, day, root, previous, rules, splits)
+    """Run every arrival day after the last one applied under ``root``, oldest first,
+    resuming from the saved state; returns all alerts so far.
+
+    The logs need not hold the days applied before.  A day is applied once, so its
+    run belongs after its end (UTC).
+    """
+    last = last_step(spark, root)
+    previous = dt.date.fromisoformat(last[1:]) if last else None
+    new = F.lit(True) if previous is None else F.col("arrived_at") >= _midnight(previous + dt.timedelta(days=1))
+    arrivals = [log.where(new).select(utc_date("arrived_at").alias("day")) for log in (dealt_cards, wagers)]
+    # the list of new arrival days is a few dates, not data
+    for day in sorted(r["day"] for r in arrivals[0].unionByName(arrivals[1]).distinct().collect()):
+        run_day(spark, dealt_cards, wagers, day, root, previous, rules, tuning)
         previous = day
     applied = spark.read.parquet(f"{root}/applied")
     return applied.where(F.col("alert")).select("wager_id", "table_id", "seq", "player_id")

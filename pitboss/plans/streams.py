@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitboss.model import Rules
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
+from pitboss.streaming import batched
 from pitboss.streaming import detector as D
 from pitboss.streaming import feed as SF
 from pitboss.streaming.detector import run_to_table
@@ -120,21 +121,33 @@ def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None =
     return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity", out)
 
 
-def detect_stream_batched(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Continuous detection as a stream of batch steps (hot keys split inside every
-    micro-batch); the same alerts as ``detect_stream``."""
-    from pitboss.streaming import batched
-
+def _in_batches(spark: SparkSession, data_dir: str, out: str, lines: bool = False) -> str:
+    """Run the micro-batch detector over what has arrived; returns the folder of its steps."""
     floor = Floor(spark, data_dir)
-    out = out or fresh_dir(spark, "detect-batched")
+    cards, wagers = floor.stream("dealt_cards"), floor.stream("wagers")
+    steps = f"{out}/steps"
     query = batched.detect_in_batches(
-        spark,
-        floor.stream("dealt_cards"),
-        floor.stream("wagers"),
-        f"{out}/steps",
-        f"{out}/checkpoint",
-        RULES,
-        floor.tuning,
+        spark, cards, wagers, steps, f"{out}/checkpoint", RULES, floor.tuning, lines=lines
     )
     query.awaitTermination()
-    return batched.alerts(spark, f"{out}/steps")
+    return steps
+
+
+def detect_stream_batched(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Continuous detection as a stream of batch steps (hot keys split inside every
+    micro-batch); the same alerts as ``detect_stream``."""
+    return batched.alerts(spark, _in_batches(spark, data_dir, out or fresh_dir(spark, "detect-batched")))
+
+
+def stream_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every printed line of continuous detection: one per card count, bet and alert.
+
+    All three outputs come from one pass over the logs, and each micro-batch
+    replaces its own folders, so a retried one leaves every line once.
+    """
+    steps = _in_batches(spark, data_dir, out or fresh_dir(spark, "stream-lines"), lines=True)
+    kinds = [
+        spark.read.text(f"{steps}/lines/{kind}").select(F.lit(kind).alias("kind"), F.col("value").alias("line"))
+        for kind in ("count", "bet", "alert")
+    ]
+    return kinds[0].unionByName(kinds[1]).unionByName(kinds[2])

@@ -54,8 +54,8 @@ def _stage_rows(cards: DataFrame, wagers: DataFrame, horizon: str | None = None)
     return c.unionByName(b)
 
 
-def _previous_step(spark: SparkSession, root: str, step: str) -> str | None:
-    """The latest completed step before ``step`` under ``root``, if any."""
+def last_step(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The latest completed step under ``root``, if any, or the latest one ``before`` a step."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/state")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,8 +66,7 @@ def _previous_step(spark: SparkSession, root: str, step: str) -> str | None:
         for st in fs.listStatus(path)
         if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     ]
-    earlier = sorted(n for n in done if n < step)
-    return earlier[-1] if earlier else None
+    return max((name for name in done if before is None or name < before), default=None)
 
 
 def detect_in_batches(
@@ -110,7 +109,7 @@ def detect_in_batches(
                 seen_by = bet_rows.where(F.col("player_id") == F.lit(1))
                 stages["global"] = (card_rows.unionByName(seen_by), [], "arrived_us")
             splits = plan_splits(stages, tuning.rows_per_task)
-            previous = _previous_step(spark, root, name)
+            previous = last_step(spark, root, name)
             apply_step(
                 spark, card_rows, bet_rows, root, name, previous, rules, splits, check_seen=False, scope=scope
             )

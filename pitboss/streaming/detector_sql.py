@@ -76,6 +76,18 @@ DETECT_STREAM_KEY_SCOPE = (
 
 DETECT_INCREMENTAL = DETECT_STREAM
 
+STREAM_LINES = (
+    _ARRIVAL_FEED
+    + _STAMP_TABLE
+    + _SCORE
+    + """
+SELECT 'count' AS kind, 'Count: ' || table_count AS line FROM counted WHERE counted.kind = 0
+UNION ALL
+SELECT 'bet', 'Player ' || player_id || ' bets ' || amount FROM scored
+UNION ALL
+SELECT 'alert', '!!!!!!!!!! Player ' || player_id || ' IS CHEATING!!!!!!' FROM scored WHERE sus_actions > 50"""
+)
+
 STREAM_RUNNING_COUNT = (
     _ARRIVAL_FEED + "\nSELECT table_id, seq, table_count AS running_count FROM counted WHERE kind = 0"
 )

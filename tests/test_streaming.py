@@ -7,8 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from pitboss.model import DEALT_CARDS, WAGERS
+from pitboss.model import DEALT_CARDS, WAGERS, Rules, Tuning
 from pitboss.operators import scoring as S
+from pitboss.plans import streams
 from pitboss.plans.incremental import run_day, run_incremental
 from pitboss.session import fresh_dir
 from pitboss.sources.logs import stream_log
@@ -104,6 +105,27 @@ def test_incremental_days_rerun_without_double_counting(spark, data_root):
     assert first == again == want
 
 
+def test_daily_runs_need_no_earlier_days_of_the_logs(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    cards = spark.read.schema(DEALT_CARDS).parquet(f"{sf}/dealt_cards.parquet")
+    bets = spark.read.schema(WAGERS).parquet(f"{sf}/wagers.parquet")
+    # Few days, so few alerts: a low threshold gives the runs something to differ in.
+    rules = Rules(threshold=2)
+    days = sorted(r[0] for r in cards.select(F.to_date("arrived_at")).distinct().collect())[:4]
+    until = [F.to_date("arrived_at") <= F.lit(day) for day in days]
+    parts = [until[3], until[1], until[3] & ~until[1]]
+    whole, daily = fresh_dir(spark, "incremental-test"), fresh_dir(spark, "incremental-test")
+    want = run_incremental(spark, cards.where(parts[0]), bets.where(parts[0]), whole, rules)
+    run_incremental(spark, cards.where(parts[1]), bets.where(parts[1]), daily, rules)
+    found = run_incremental(spark, cards.where(parts[2]), bets.where(parts[2]), daily, rules, Tuning(rows_per_task=50))
+    assert spark_rows(found) == spark_rows(want) != []
+
+
+def test_stream_lines_equal_reference_sql(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    assert spark_rows(streams.stream_lines(spark, sf)) == duck_rows(duck(sf), Q.STREAM_LINES)[1]
+
+
 def test_batched_stream_restarts_and_splits_hot_keys(spark, data_root, tmp_path):
     from pitboss.model import Tuning
     from pitboss.streaming import batched
