@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from pitboss.session import fresh_dir, ship_package
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BLOCK_ROWS = 512
 MEMO_SIZE = 400_000
 # Keys of a few numbers each, so a few tens of MB.
 BROADCAST_ROWS = 1_000_000
 
+# What this worker keeps between tasks, and the operator it keeps it for.
+kept: dict[str, object] = {}
+
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``text`` (null read as empty) and the named columns, nothing else."""
@@ -45,11 +49,26 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BLOCK_ROWS)
 
 
+def begin(owner: str) -> None:
+    """Let go of what this worker keeps for another operator than ``owner``."""
+    if kept.get("owner") != owner:
+        kept.clear()
+        kept["owner"] = owner
+
+
 def map_blocks(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to every block of rows; its columns go by the order of ``schema``."""
-    ship_package(frame.sparkSession)
+    """Apply ``function`` to every block of rows; its columns go by the order of ``schema``.
+
+    Unless the session sets the size of Arrow batches, it is set to that of a block: texts
+    can be long, and whole batches are held outside the heap.
+    """
+    spark, owner = frame.sparkSession, function.__module__
+    ship_package(spark)
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BLOCK_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin(owner)
         return map(function, blocks(batches))
 
     return frame.mapInArrow(run, schema)

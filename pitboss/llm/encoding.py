@@ -11,7 +11,7 @@ from string import ascii_letters
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from pitboss.llm.batches import Memo
+from pitboss.llm.batches import Memo, kept
 
 WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 CLOSING = ".,;:!?%$#&*|"
@@ -22,8 +22,6 @@ MEMO_SIZE = 700_000
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_ALPHABET = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
-_encoders: dict[str, Encoder] = {}
-
 
 class Encoder(dict):
     """Ids of texts by a vocabulary of the ``tokenizers`` library, without special tokens.
@@ -95,8 +93,8 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encoder(shared: Broadcast) -> Encoder:
-    """This worker's encoder of a shared vocabulary; it lives as long as the worker."""
+    """This worker's encoder of a shared vocabulary, kept until the worker turns to another operator."""
     key, text = shared.value
-    if key not in _encoders:
-        _encoders[key] = Encoder(text)
-    return _encoders[key]
+    if key not in kept:
+        kept[key] = Encoder(text)
+    return kept[key]

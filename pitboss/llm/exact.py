@@ -38,6 +38,8 @@ def _latest_state(spark: SparkSession, folder: str) -> DataFrame:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Many small stores: reserve no disk space ahead for each of them.
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+        # Each store is needed once in a call, so its memory is freed when its task ends.
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     order = F.coalesce("doc_id", F.lit(NO_ID))
