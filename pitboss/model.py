@@ -33,6 +33,8 @@ WAGERS = T.StructType(
     ]
 )
 
+WAGER_SHOES = T.StructType([T.StructField("wager_id", T.LongType()), T.StructField("shoe_id", T.LongType())])
+
 FLOOR_TABLES = T.StructType(
     [
         T.StructField("table_id", T.LongType()),
@@ -88,6 +90,7 @@ CASE_REVIEWS = T.StructType(
 LOG_SCHEMAS = {
     "dealt_cards": DEALT_CARDS,
     "wagers": WAGERS,
+    "wager_shoes": WAGER_SHOES,
     "floor_tables": FLOOR_TABLES,
     "feed_messages": FEED_MESSAGES,
     "player_updates": PLAYER_UPDATES,

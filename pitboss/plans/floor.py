@@ -36,6 +36,10 @@ class Floor:
     def wagers(self) -> DataFrame:
         return self.read("wagers")
 
+    @property
+    def wager_shoes(self) -> DataFrame:
+        return self.read("wager_shoes")
+
     @property
     def floor_tables(self) -> DataFrame:
         return self.read("floor_tables")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitboss.model import DEALT_CARDS, WAGERS
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
-LOGS = ["dealt_cards", "wagers", "floor_tables", "feed_messages", "player_updates", "case_reviews"]
+LOGS = ["dealt_cards", "wagers", "wager_shoes", "floor_tables", "feed_messages", "player_updates", "case_reviews"]
 
 
 def cards_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -13,6 +13,8 @@ from pitboss.plans import (
     people_sql,
     reports,
     reports_sql,
+    shoes,
+    shoes_sql,
 )
 from tests.helpers import duck, duck_rows, spark_rows
 
@@ -93,7 +95,17 @@ JOBS.update(
     }
 )
 
+JOBS.update(
+    {
+        name: (getattr(shoes, name), getattr(shoes_sql, name.upper()))
+        for name in ["detect_shoe_count", "shoe_penetration_report", "back_counting_report"]
+    }
+)
+
 CORE = [
+    "detect_shoe_count",
+    "shoe_penetration_report",
+    "back_counting_report",
     "scored_bets",
     "scored_bets_key_scope",
     "detect_batch",
