@@ -86,3 +86,17 @@ def player_alert_summary(scored: DataFrame, threshold: int = Rules.threshold) ->
         F.col("first_alert.seq").alias("first_alert_seq"),
         F.col("n_alerts").cast("long").alias("n_alerts"),
     )
+
+
+def correct_alerts(raised: DataFrame, complete: DataFrame) -> DataFrame:
+    """Alerts raised as rows arrived against those of the complete logs, one row per bet.
+
+    ``status`` is ``confirmed`` for alerts in both, ``missed`` for those only the complete
+    logs give, and ``withdrawn`` for those only raised on arrival.
+    """
+    columns = ["wager_id", "table_id", "seq", "player_id"]
+    marked = [
+        alerts.select(*columns, F.lit(there).alias("complete")) for alerts, there in ((raised, False), (complete, True))
+    ]
+    status = F.when(F.min("complete") != F.max("complete"), "confirmed").when(F.max("complete"), "missed").otherwise("withdrawn")
+    return marked[0].unionByName(marked[1]).groupBy(*columns).agg(status.alias("status"))

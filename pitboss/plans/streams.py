@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboss.functions import alert_line, bet_line, count_line
 from pitboss.model import Rules
+from pitboss.operators.alerts import correct_alerts as corrections
+from pitboss.plans.detection import detect_batch
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
 from pitboss.streaming import batched
@@ -151,3 +154,37 @@ def stream_lines(spark: SparkSession, data_dir: str, out: str | None = None) ->
         for kind in ("count", "bet", "alert")
     ]
     return kinds[0].unionByName(kinds[1]).unionByName(kinds[2])
+
+
+def stream_all_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Continuous detection with every output: count, bet and alert lines, and alert rows.
+
+    All are written by one query, each micro-batch into folders of its own, so that a later
+    call with the same ``out`` adds only what new files bring.  Returns every line with the
+    card or bet it is about.
+    """
+    steps = _in_batches(spark, data_dir, out or fresh_dir(spark, "stream-outputs"), lines=True)
+    applied = spark.read.parquet(f"{steps}/applied")
+    outputs = {
+        "count": (F.col("kind") == 0, count_line("running_count")),
+        "bet": (F.col("kind") == 1, bet_line("player_id", "amount")),
+        "alert": (F.col("alert"), alert_line("player_id")),
+    }
+    # One pass over the rows: each gives the lines whose condition it meets.
+    lines = F.array(*[F.when(met, F.struct(F.lit(kind).alias("kind"), line.alias("text"))) for kind, (met, line) in outputs.items()])
+    return applied.select("table_id", "seq", "wager_id", F.explode(F.array_compact(lines)).alias("line")).select(
+        "line.kind", "table_id", "seq", "wager_id", "line.text"
+    )
+
+
+def correct_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late rows changed about the alerts of continuous detection.
+
+    The corrected alert table, written to a new folder, holds the confirmed and missed alerts.
+    """
+    out = fresh_dir(spark, "corrected")
+    compared = corrections(detect_stream_batched(spark, data_dir), detect_batch(spark, data_dir))
+    compared.write.mode("overwrite").parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    compared.where("status <> 'withdrawn'").drop("status").write.mode("overwrite").parquet(f"{out}/alerts")
+    return compared

@@ -124,7 +124,8 @@ def detect_in_batches(
 
 def write_step_lines(spark: SparkSession, root: str, step: str) -> None:
     """Write the printed lines of one step: a count line per card, a bet line per
-    bet and an alert line per alert, under ``lines/<kind>/step=<step>``.
+    bet and an alert line per alert, under ``lines/<kind>/step=<step>``, and the alert
+    rows as a table under ``alerts``.
 
     Each folder belongs to one step and is replaced as a whole, so a retried
     micro-batch leaves one copy of each line.
@@ -141,6 +142,8 @@ def write_step_lines(spark: SparkSession, root: str, step: str) -> None:
         }
         for kind, lines in outputs.items():
             write_lines(lines, "line", f"{root}/lines/{kind}/step={step}")
+        alerted = applied.where(F.col("alert")).select("wager_id", "table_id", "seq", "player_id")
+        alerted.write.mode("overwrite").parquet(f"{root}/alerts/step={step}")
     finally:
         applied.unpersist()
 

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the streaming detector: the same rules with
 rows taking effect in arrival order (arrived_at, seq, cards before bets, wager_id)."""
 
+from pitboss.plans.detection_sql import DETECT_BATCH
+
 _ARRIVAL_FEED = """
 WITH cards AS (
   SELECT DISTINCT ON (seq) coalesce(table_id, 1) AS table_id, seq, face, arrived_at FROM dealt_cards
@@ -88,6 +90,25 @@ UNION ALL
 SELECT 'alert', '!!!!!!!!!! Player ' || player_id || ' IS CHEATING!!!!!!' FROM scored WHERE sus_actions > 50"""
 )
 
+STREAM_ALL_OUTPUTS = (
+    _ARRIVAL_FEED
+    + _STAMP_TABLE
+    + _SCORE
+    + """
+SELECT 'count' AS kind, table_id, seq, wager_id, 'Count: ' || table_count AS text FROM counted WHERE counted.kind = 0
+UNION ALL
+SELECT 'bet', table_id, seq, wager_id, 'Player ' || player_id || ' bets ' || amount FROM scored
+UNION ALL
+SELECT 'alert', table_id, seq, wager_id, '!!!!!!!!!! Player ' || player_id || ' IS CHEATING!!!!!!'
+FROM scored WHERE sus_actions > 50"""
+)
+
+CORRECT_ALERTS = f"""
+SELECT wager_id, coalesce(b.table_id, s.table_id) AS table_id, coalesce(b.seq, s.seq) AS seq,
+       coalesce(b.player_id, s.player_id) AS player_id,
+       CASE WHEN s.seq IS NULL THEN 'missed' WHEN b.seq IS NULL THEN 'withdrawn' ELSE 'confirmed' END AS status
+FROM ({DETECT_STREAM}) s FULL JOIN ({DETECT_BATCH}) b USING (wager_id)"""
+
 STREAM_RUNNING_COUNT = (
     _ARRIVAL_FEED + "\nSELECT table_id, seq, table_count AS running_count FROM counted WHERE kind = 0"
 )

@@ -165,6 +165,15 @@ def test_hot_key_split_path_equals_reference_sql(spark, data_root, name):
         spark.conf.unset("pitboss.rowsPerTask")
 
 
+def test_recent_bets_of_hot_players_reach_across_blocks(spark, data_root, monkeypatch):
+    monkeypatch.setattr("pitboss.operators.shoes.BETS_PER_BLOCK", 250)
+    spark.conf.set("pitboss.rowsPerTask", "300")
+    try:
+        _check(spark, f"{data_root}/sf0.01", "detect_shoe_count")
+    finally:
+        spark.conf.unset("pitboss.rowsPerTask")
+
+
 def test_ingest_rerun_into_the_same_table_adds_nothing(spark, data_root, tmp_path):
     sf = f"{data_root}/sf0.001"
     out = str(tmp_path / "wagers")

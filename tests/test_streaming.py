@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitboss.model import DEALT_CARDS, WAGERS, Rules, Tuning
@@ -126,6 +127,15 @@ def test_stream_lines_equal_reference_sql(spark, data_root):
     assert spark_rows(streams.stream_lines(spark, sf)) == duck_rows(duck(sf), Q.STREAM_LINES)[1]
 
 
+@pytest.mark.parametrize("name", ["stream_all_outputs", "correct_alerts"])
+def test_outputs_and_corrections_equal_reference_sql(spark, data_root, name):
+    sf = f"{data_root}/sf0.01"
+    got = getattr(streams, name)(spark, sf)
+    columns, want = duck_rows(duck(sf), getattr(Q, name.upper()))
+    assert got.columns == columns
+    assert spark_rows(got) == want
+
+
 def test_batched_stream_restarts_and_splits_hot_keys(spark, data_root, tmp_path):
     from pitboss.model import Tuning
     from pitboss.streaming import batched
