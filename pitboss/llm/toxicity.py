@@ -7,28 +7,32 @@ models and speaks for neither.  The models are compared over every expression of
 words, by the difference of their log-likelihoods for each word, and a text is as toxic as
 its most toxic expression.
 
-Spark counts the words of all labelled documents, each once per document.  Counts up to the
-discount drop out of the models, and the discount is at least ``LEAST_SHARE`` of all counts,
-so a model never has more than ``1 / LEAST_SHARE`` words and as many pairs.
+Spark counts the words of all labelled documents, each once per document.  Words and pairs up
+to the discount in both classes speak for neither and all score alike; every other one is kept
+in a Spark table, which grows with the corpus.  The few that make up much of every text are
+sent to the workers, the others are joined with the words and pairs of the texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.llm.batches import BROADCAST_ROWS, Memo, map_blocks, texts_of
+from pitboss.session import fresh_dir
 
 WORD = re.compile(r"\w+")
 STEM = 7
 DISCOUNT = 5
-LEAST_SHARE = 2e-6
+# What makes up more than this share of all counts is sent to the workers.
+COMMON_SHARE = 4e-6
 CLASSES = ["ordinary", "toxic"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,61 +51,16 @@ def pairs_of(hashes: np.ndarray) -> np.ndarray:
     return pairs ^ (pairs >> np.uint64(31))
 
 
-def places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Row of each key in a sorted table whose last row, for unknown keys, is the largest integer."""
-    rows = np.searchsorted(table, keys)
-    return np.where(table[rows] == keys, rows, len(table) - 1)
-
-
+@dataclass
 class ToxicityModel:
     """How much likelier words and pairs are in toxic than in ordinary texts, as logarithms,
     and the margin that parts the classes."""
 
-    def __init__(self, totals: list[int], words: pa.Table):
-        self.totals, self.discounts = np.maximum(totals, 1), discounts(totals)
-        self.words, self.counts = sorted_counts(words)
-        above = np.maximum(self.counts - self.discounts, 0) / self.totals
-        shared = (self.counts.sum(1) + 1) / (self.totals.sum() + 1)
-        chance = above + (1 - above.sum(0)) * shared[:, None]
-        self.word_ratio = np.log(chance[:, 1] / chance[:, 0])
-        self.pairs, self.pair_ratio = np.array([2**64 - 1], np.uint64), np.zeros(1)
-        self.middle, self.slope = 2.0, 2.0
-
-    def add_pairs(self, pairs: pa.Table) -> None:
-        self.pairs, counts = sorted_counts(pairs)
-        order = np.argsort(pairs.column("key").to_numpy().view(np.uint64))
-        before = pairs.column("before").to_numpy().view(np.uint64)[order]
-        row = places(self.words, np.append(before, np.uint64(2**64 - 1)))
-        # A word can come before several others in one text, and so have fewer texts than pairs.
-        sums = np.stack([np.bincount(row, n, len(self.words)) for n in counts.T], 1)
-        after = np.maximum(np.maximum(self.counts, sums), 1)[row]
-        above = np.maximum(counts - self.discounts, 0) / after
-        left = 1 - np.stack([np.bincount(row, n, len(self.words)) for n in above.T], 1)[row]
-        shared = (counts.sum(1) + 1) / (after.sum(1) + 1)
-        chance = above + left * shared[:, None]
-        self.pair_ratio = np.log(chance[:, 1] / chance[:, 0])
-        self.pair_ratio[-1] = 0
-
-    def margin(self, text: str) -> float:
-        """Log-likelihood ratio for each word of the most toxic expression; 0 without words."""
-        hashes = hashes_of(text)
-        if not len(hashes):
-            return 0.0
-        single = self.word_ratio[places(self.words, hashes)]
-        double = (single[:-1] + self.pair_ratio[places(self.pairs, pairs_of(hashes))]) / 2
-        return float(max(single.max(), double.max(initial=-np.inf)))
-
-
-def discounts(totals: list[int]) -> np.ndarray:
-    return np.maximum(DISCOUNT, LEAST_SHARE * np.array(totals))
-
-
-def sorted_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order with their counts in both classes, and a last row without counts for all others."""
-    key = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    counts = np.stack([table.column(c).to_numpy() for c in CLASSES], 1)[order]
-    return np.append(key[order], np.uint64(2**64 - 1)), np.concatenate([counts, np.zeros((1, 2), counts.dtype)])
+    values: DataFrame  # ``key`` and ``value`` of all but the common words and pairs
+    common: tuple[np.ndarray, np.ndarray]  # keys, in order, and values of the common ones
+    other: float  # the value of every other word
+    middle: float = 2.0
+    slope: float = 2.0
 
 
 def _count(labelled: DataFrame, keys_of: Callable) -> DataFrame:
@@ -123,10 +82,38 @@ def _count(labelled: DataFrame, keys_of: Callable) -> DataFrame:
     return found.groupBy("key").agg(F.min("before").alias("before"), *(F.sum(c).alias(c) for c in CLASSES))
 
 
-def _kept(counts: DataFrame, totals: list[int]) -> pa.Table:
-    """The counts above the discount of either class, at most ``2 / LEAST_SHARE`` rows."""
-    ordinary, toxic = discounts(totals).tolist()
-    return counts.where((F.col("ordinary") > ordinary) | (F.col("toxic") > toxic)).toArrow()
+def _above(c: str) -> Column:
+    """What a count has above the discount."""
+    return F.greatest(F.col(c) - F.lit(DISCOUNT), F.lit(0))
+
+
+def _written(counts: DataFrame, folder: str) -> DataFrame:
+    counts.write.mode("overwrite").parquet(folder)
+    return counts.sparkSession.read.parquet(folder)
+
+
+def _word_values(counts: DataFrame) -> tuple[DataFrame, float, int]:
+    """The counted words above the discount with their ``value``, that of all others, and the sum of all counts."""
+    sums = counts.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(_above(c)).alias(f"above_{c}") for c in CLASSES)).first()
+    totals = {c: max(1, sums[c] or 0) for c in CLASSES}
+    left = {c: 1 - (sums[f"above_{c}"] or 0) / totals[c] for c in CLASSES}
+    both = sum(totals.values())
+    shared = (F.col("ordinary") + F.col("toxic") + 1) / F.lit(both + 1)
+    ordinary, toxic = (_above(c) / F.lit(totals[c]) + F.lit(left[c]) * shared for c in CLASSES)
+    words = counts.where(F.greatest(*CLASSES) > DISCOUNT).select("key", *CLASSES, F.log(toxic / ordinary).alias("value"))
+    return words, float(np.log(left["toxic"] / left["ordinary"])), both
+
+
+def _pair_values(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs above the discount with the ``value`` of both words together."""
+    pairs = pairs.where(F.greatest(*CLASSES) > DISCOUNT)
+    first = pairs.groupBy("before").agg(*(F.sum(c).alias(f"sum_{c}") for c in CLASSES), *(F.sum(_above(c)).alias(f"above_{c}") for c in CLASSES))
+    # A word can come before several others in one text, and so have fewer texts than pairs.
+    after = [F.greatest(c, f"sum_{c}", F.lit(1)).alias(f"after_{c}") for c in CLASSES]
+    first = first.join(words.withColumnRenamed("key", "before"), "before").select("before", F.col("value").alias("single"), *after, *(f"above_{c}" for c in CLASSES))
+    shared = (F.col("ordinary") + F.col("toxic") + 1) / (F.col("after_ordinary") + F.col("after_toxic") + 1)
+    ordinary, toxic = (_above(c) / F.col(f"after_{c}") + (1 - F.col(f"above_{c}") / F.col(f"after_{c}")) * shared for c in CLASSES)
+    return pairs.join(first, "before").select("key", *CLASSES, ((F.col("single") + F.log(toxic / ordinary)) / 2).alias("value"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
@@ -135,6 +122,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     A quarter of the labelled documents, picked by hash, is left out of the counts: on about
     ``sample_rows`` of them the margin is found that best parts toxic from ordinary texts.
     """
+    folder = fresh_dir(docs.sparkSession, "toxicity")
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     # Labels are two numbers each: up to a bound they are sent to the texts, not the reverse.
     n_labels = known.count()
@@ -147,22 +135,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         found = np.unique(hashes_of(text))
         return found, found
 
-    counts = _count(counted, words).persist()
-    totals = [n or 0 for n in counts.agg(*(F.sum(c) for c in CLASSES)).first()]
-    model = ToxicityModel(totals, _kept(counts, totals))
-    counts.unpersist()
-
-    # A pair can only be above the discount if both of its words are.
-    shared = docs.sparkSession.sparkContext.broadcast(model.words)
-
     def pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes_of(text)
-        often = places(shared.value, hashes) < len(shared.value) - 1
-        both = often[:-1] & often[1:]
-        keys, firsts = np.unique(pairs_of(hashes)[both], return_index=True)
-        return keys, hashes[:-1][both][firsts]
-
-    model.add_pairs(_kept(_count(counted, pairs), totals))
+        keys, firsts = np.unique(pairs_of(hashes), return_index=True)
+        return keys, hashes[:-1][firsts]
+
+    singles, other, total = _word_values(_written(_count(counted, words), f"{folder}/words"))
+    doubles = _pair_values(_written(_count(counted, pairs), f"{folder}/pairs"), singles)
+    values = _written(singles.unionByName(doubles), f"{folder}/values")
+    often = F.col("ordinary") + F.col("toxic") > F.lit(COMMON_SHARE * total)
+    common = values.where(often).select("key", "value").toArrow()
+    keys = common.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model = ToxicityModel(values.where(~often).select("key", "value"), (keys[order], common.column("value").to_numpy()[order]), other)
     share = min(0.25, sample_rows / max(1, n_labels))
     sample = texts.where(draw < int(share * 1_000_000)).select("doc_id", "text", "toxic")
     rated = margins(sample, model, "toxic").select("margin", "toxic").toArrow()  # about ``sample_rows`` numbers
@@ -184,14 +169,35 @@ def part_classes(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def margins(docs: DataFrame, model: ToxicityModel, *others: str) -> DataFrame:
-    """``doc_id``, ``margin`` and the named integer columns of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """``doc_id``, ``margin`` and the named integer columns of every text.
 
-    def rate(block: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shared.value.margin(t) for t in block.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.float64()), *map(block.column, others)], ["doc_id", "margin", *others])
-
-    return map_blocks(texts_of(docs, *others), rate, ", ".join(["doc_id long", "margin double", *(f"{o} int" for o in others)]))
+    The margin is the log-likelihood ratio for each word of the most toxic expression; 0 without words.
+    """
+    shared, other = docs.sparkSession.sparkContext.broadcast(model.common), model.other
+
+    def look_up(block: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each text with its highest common value, and one for each word or pair to be joined."""
+        hashes = [hashes_of(t) for t in block.column("text").to_pylist()]
+        parts = [part for h in hashes for part in (h, pairs_of(h))]
+        sizes = [len(p) for p in parts]
+        found, part = np.concatenate([np.zeros(0, np.uint64), *parts]), np.repeat(np.arange(len(parts)), sizes)
+        keys, values = shared.value
+        place = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
+        often = keys[place] == found if len(keys) else np.zeros(len(found), bool)
+        highest = np.array([-np.inf if len(h) else 0.0 for h in hashes])
+        np.maximum.at(highest, part[often] // 2, values[place[often]])
+        rows, part = block.column("row").to_numpy(), part[~often]
+        # The texts' own rows get keys that spread them evenly.
+        key = np.concatenate([rows.view(np.uint64) * MIX, found[~often]]).view(np.int64)
+        # What stands for a missing value: unknown words have one, unknown pairs have none.
+        least = pa.array(np.concatenate([highest, np.full(len(part), other)]), mask=np.concatenate([np.zeros(len(rows), bool), part % 2 == 1]))
+        own = [pa.concat_arrays([block.column(c), pa.nulls(len(part), block.column(c).type)]) for c in ("doc_id", *others)]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([rows, rows[part // 2]])), pa.array(key), least, *own], ["row", "key", "least", "doc_id", *others])
+
+    texts = texts_of(docs, *others).withColumn("row", F.monotonically_increasing_id())
+    found = map_blocks(texts, look_up, ", ".join(["row long, key long, least double, doc_id long", *(f"{o} int" for o in others)]))
+    rated = found.join(model.values, "key", "left").withColumn("value", F.coalesce("value", "least")).where("value IS NOT NULL")
+    return rated.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("value").alias("margin"), *(F.max(o).alias(o) for o in others)).drop("row")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -199,6 +199,16 @@ def test_classifiers_on_held_out_texts(spark):
     assert all(r.score == 0.5 for r in quality.score_quality(docs, quality.learn_quality(docs, nothing)).collect())
 
 
+def test_toxic_words_of_few_texts_count_in_a_large_corpus(spark):
+    # Made-up marks, each in ten of many long toxic texts.
+    long = "array_join(transform(sequence(0, 9999), x -> 'w' || x), ' ')"
+    docs = spark.range(0, 1600, numPartitions=8).selectExpr("id AS doc_id", f"{long} || IF(id < 800, ' vile' || id DIV 10, '') AS text")
+    labels = spark.range(1600).selectExpr("id AS doc_id", "int(id < 800) AS toxic")
+    model = toxicity.learn_toxicity(docs, labels)
+    got = by_id(toxicity.margins(frame(spark, [f"w1 vile{n} w2" for n in range(80)] + ["w1 w2"]), model))
+    assert np.mean([got[n].margin > got[80].margin + 1 for n in range(80)]) > 0.7
+
+
 def test_pipeline(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
