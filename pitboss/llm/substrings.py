@@ -11,6 +11,10 @@ kept once, with their smallest document.  Anchors with one segment need no searc
 segments go, by anchor, to shards.  Each shard builds a compressed FM-index of its segments
 and streams them through it: a backward search finds how often each window occurs, up to the
 threshold, and the smallest document that holds it.
+
+A passage in very many documents gives its anchors a segment for each of its surroundings.
+The segments of such anchors are dealt out again, window by window, by all the words of the
+window: equal windows still meet, and the work grows with the number of windows only.
 """
 
 from __future__ import annotations
@@ -93,27 +97,25 @@ def find_segments(docs: DataFrame, window: int) -> DataFrame:
     return map_blocks(texts_of(docs.where("doc_id IS NOT NULL")), find, "anchor long, content long, doc_id long, start int, windows int")
 
 
-def repeated_windows(segments: list[bytes], doc_ids: np.ndarray, indexed: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each segment, which of its windows also occur in an indexed segment with a smaller ``doc_id``."""
+def repeated_windows(segments: list[bytes], doc_ids: np.ndarray, window: int) -> list[np.ndarray]:
+    """For each segment, which of its windows also occur in a segment with a smaller ``doc_id``."""
     numbers: dict[bytes, int] = {}
     words = [[numbers.setdefault(w, len(numbers) + 1) for w in s.split()] for s in segments]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     text = np.concatenate([np.array([*w, 0], np.int64) for w in words])
     begins = np.cumsum(lengths + 1) - lengths - 1
-    inside = np.repeat(indexed, lengths + 1)
-    index = FMIndex(text[inside])
-    owner = np.repeat(doc_ids, lengths + 1)[inside][index.order]
+    index = FMIndex(text)
+    owner = np.repeat(doc_ids, lengths + 1)[index.order]
 
     # One search for each window, from its last word back.
     counts = lengths - window + 1
     segment = np.repeat(np.arange(len(words)), counts)
     end = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum()) + window
-    itself = indexed[segment].astype(np.int64)
     search = np.arange(len(segment))
     low, high = np.zeros(len(search), np.int64), np.full(len(search), len(owner))
     for step in range(1, window + 1):
         low, high = index.extend(low, high, text[end[search] - step])
-        going = high - low > itself[search]
+        going = high - low > 1  # besides itself
         search, low, high = search[going], low[going], high[going]
     result = np.zeros(len(segment), bool)
     if len(search):
@@ -133,19 +135,55 @@ def _search(texts: DataFrame, window: int) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def search(shard: pa.Table) -> pa.Table:
-        found = repeated_windows(
-            shard.column("words").to_pylist(), shard.column("doc_id").to_numpy(), shard.column("indexed").to_numpy(zero_copy_only=False), window
-        )
+        found = repeated_windows(shard.column("words").to_pylist(), shard.column("doc_id").to_numpy(), window)
         ranges = []
         for lost in found:
             edges = np.flatnonzero(np.diff(lost, prepend=False, append=False)).tolist()
             ranges.append([{"start": a, "end": b + window - 1} for a, b in zip(edges[::2], edges[1::2])])
         return pa.table({"anchor": shard.column("anchor"), "content": shard.column("content"), "ranges": pa.array(ranges, kind)})
 
-    found = texts.groupBy("shard", "part").applyInArrow(search, "anchor long, content long, ranges array<struct<start:int,end:int>>")
+    found = texts.groupBy("shard").applyInArrow(search, "anchor long, content long, ranges array<struct<start:int,end:int>>")
     return found.where(F.size("ranges") > 0)
 
 
+def _match_windows(texts: DataFrame, folder: str, window: int) -> DataFrame:
+    """As :func:`_search`, by the hash of every single window."""
+
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        rows, starts, hashes = [], [], []
+        for row, segment in enumerate(block.column("words").to_pylist()):
+            words = segment.split()
+            for start in range(len(words) - window + 1):
+                rows.append(row)
+                starts.append(start)
+                hashes.append(xxhash.xxh64_intdigest(b" ".join(words[start : start + window])))
+        own = [block.column(c).take(pa.array(rows, pa.int64())) for c in ("anchor", "content", "doc_id")]
+        return pa.RecordBatch.from_arrays([*own, pa.array(starts, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))], ["anchor", "content", "doc_id", "start", "hash"])
+
+    map_blocks(texts, cut, "anchor long, content long, doc_id long, start int, hash long").write.mode("overwrite").parquet(folder)
+    windows = texts.sparkSession.read.parquet(folder)
+    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    later = windows.join(earliest, "hash").where("doc_id > a")
+    return later.groupBy("anchor", "content").agg(F.collect_list(F.struct("start", (F.col("start") + window).alias("end"))).alias("ranges"))
+
+
+def _read_words(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame:
+    """The words of segments, read in their first document: ``anchor``, ``content``, ``doc_id`` and ``words``."""
+    wanted = segments.groupBy("first_id").agg(F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("wanted"))
+
+    def read(block: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for doc, text, some in zip(*(block.column(c).to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
+            words = text.encode().split()
+            rows += [(s["anchor"], s["content"], doc, b" ".join(words[s["start"] : s["start"] + s["windows"] + window - 1])) for s in some]
+        columns = list(zip(*rows)) or [[]] * 4
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "content", "doc_id", "words"])
+
+    texts = texts_of(docs).join(wanted, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "wanted")
+    return map_blocks(texts, read, "anchor long, content long, doc_id long, words binary")
+
+
 def repeated_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     """The words that each document loses: ``doc_id`` and ``ranges``, arrays of ``start`` and ``end``."""
     spark = docs.sparkSession
@@ -159,31 +197,16 @@ def repeated_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     distinct.join(anchors.select("anchor", "n"), "anchor").write.mode("overwrite").parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    # Segments whose anchor has others: read their words in their first document.
-    several = shared.where("n > 1")
-    wanted = several.groupBy("first_id").agg(F.collect_list(F.struct("anchor", "content", "start", "windows", "n")).alias("wanted"))
-
-    def read(block: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for doc, text, some in zip(*(block.column(c).to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
-            words = text.encode().split()
-            rows += [(s["anchor"], s["content"], s["n"], doc, b" ".join(words[s["start"] : s["start"] + s["windows"] + window - 1])) for s in some]
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "content", "n", "doc_id", "words"])
-
-    texts = texts_of(docs).join(wanted, F.col("doc_id") == F.col("first_id")).select("doc_id", "text", "wanted")
-    words = map_blocks(texts, read, "anchor long, content long, n long, doc_id long, words binary")
-    # An anchor with very many segments is split over several indexes; all its segments are
-    # searched in each of them.
-    shards = several.count() // SEGMENTS_PER_INDEX + 1
-    parts = F.ceil(F.col("n") / SEGMENTS_PER_INDEX)
-    dealt = words.select(
-        "anchor", "content", "doc_id", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"),
-        F.pmod(F.xxhash64("content"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)).alias("part"),
-    ).withColumn("indexed", F.col("own") == F.col("part")).drop("own")
-    _search(dealt, window).write.mode("overwrite").parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found").groupBy("anchor", "content").agg(F.flatten(F.collect_list("ranges")).alias("found"))
+    # Segments whose anchor has others: anchors with few go whole to one index.
+    few = shared.where(F.col("n").between(2, SEGMENTS_PER_INDEX))
+    many = shared.where(F.col("n") > SEGMENTS_PER_INDEX)
+    shards = few.count() // SEGMENTS_PER_INDEX + 1
+    dealt = _read_words(docs, few, window).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    found = _search(dealt, window)
+    if not many.isEmpty():
+        found = found.unionByName(_match_windows(_read_words(docs, many, window), f"{folder}/windows", window))
+    found.write.mode("overwrite").parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found").withColumnRenamed("ranges", "found")
 
     # Copies of a segment in later documents go as a whole, those in the first as found.
     lost = shared.join(found, ["anchor", "content"], "left").where("first_id < last_id OR found IS NOT NULL").select("anchor", "content", "first_id", "found")

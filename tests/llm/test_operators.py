@@ -92,9 +92,12 @@ def test_tiles_join_what_all_pairs_join():
     assert (group[x] == group[y + 100]).all() and len(a) <= len(values)
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("segments_per_index", [substrings.SEGMENTS_PER_INDEX, 3])
+def test_repeated_passages(spark, monkeypatch, segments_per_index):
+    monkeypatch.setattr(substrings, "SEGMENTS_PER_INDEX", segments_per_index)
     passage = prose(7, 55)
     texts = [*ODD, f"{prose(8, 30)} {passage} {prose(9, 20)}", f"{passage} {prose(10, 70)}", f"{prose(11, 9)} {passage}", passage[:200]]
+    texts += [f"{prose(n, 15)} new{n} {passage} {prose(n + 50, 15)}" for n in range(100, 112)]
     got = by_id(substrings.remove_repeats(frame(spark, texts), window=50))
     words = [(t or "").encode().split() for t in texts]
     for n, own in enumerate(words):
