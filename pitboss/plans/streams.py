@@ -51,14 +51,14 @@ def stream_running_count(spark: SparkSession, data_dir: str, out: str | None = N
     return _run(spark, counts, "stream-running-count", out)
 
 
-def _scores(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     floor = Floor(spark, data_dir)
-    return D.stream_scores(floor.stream("dealt_cards"), floor.stream("wagers"), scope, RULES)
+    return D.stream_scores(floor.stream("dealt_cards"), floor.stream("wagers"), "table", RULES)
 
 
 def stream_detector(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every bet scored on arrival from the streamed card and bet logs (table scope)."""
-    return _run(spark, _scores(spark, data_dir, "table"), "stream-detector", out)
+    return _run(spark, _scores(spark, data_dir), "stream-detector", out)
 
 
 def _alerts(scored: DataFrame) -> DataFrame:
@@ -69,12 +69,16 @@ def _alerts(scored: DataFrame) -> DataFrame:
 
 def detect_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Continuous detection: alerts appended as bets arrive (table scope)."""
-    return _run(spark, _alerts(_scores(spark, data_dir, "table")), "detect-stream", out)
+    return _run(spark, _alerts(_scores(spark, data_dir)), "detect-stream", out)
 
 
 def detect_stream_key_scope(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Continuous detection with single-table keying (only player 1 sees the count)."""
-    return _run(spark, _alerts(_scores(spark, data_dir, "key")), "detect-stream-key", out)
+    """Continuous detection with single-table keying (only player 1 sees the count).
+
+    All cards share one count, so each micro-batch is applied as a batch step, which splits
+    the count into arrival ranges.
+    """
+    return batched.alerts(spark, _in_batches(spark, data_dir, out or fresh_dir(spark, "detect-stream-key"), scope="key"))
 
 
 def stream_ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -124,13 +128,13 @@ def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None =
     return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity", out)
 
 
-def _in_batches(spark: SparkSession, data_dir: str, out: str, lines: bool = False) -> str:
+def _in_batches(spark: SparkSession, data_dir: str, out: str, lines: bool = False, scope: str = "table") -> str:
     """Run the micro-batch detector over what has arrived; returns the folder of its steps."""
     floor = Floor(spark, data_dir)
     cards, wagers = floor.stream("dealt_cards"), floor.stream("wagers")
     steps = f"{out}/steps"
     query = batched.detect_in_batches(
-        spark, cards, wagers, steps, f"{out}/checkpoint", RULES, floor.tuning, lines=lines
+        spark, cards, wagers, steps, f"{out}/checkpoint", RULES, floor.tuning, lines=lines, scope=scope
     )
     query.awaitTermination()
     return steps

@@ -252,3 +252,19 @@ def test_batched_stream_in_key_scope_with_split_global_count(spark, data_root, t
     query.awaitTermination()
     cols, want = duck_rows(duck(sf), Q.DETECT_STREAM_KEY_SCOPE)
     assert spark_rows(batched.alerts(spark, root)) == want
+
+
+def test_key_scope_job_splits_the_count_all_cards_share(spark, data_root, monkeypatch):
+    from pitboss.streaming import batched
+
+    sf, split, plan = f"{data_root}/sf0.001", [], batched.plan_splits
+
+    def planned(stages, rows_per_task):
+        splits = plan(stages, 100)
+        split.extend(name for name in stages if splits.get(name))
+        return splits
+
+    monkeypatch.setattr(batched, "plan_splits", planned)
+    got = spark_rows(streams.detect_stream_key_scope(spark, sf))
+    assert "global" in split
+    assert got == duck_rows(duck(sf), Q.DETECT_STREAM_KEY_SCOPE)[1]
