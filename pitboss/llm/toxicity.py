@@ -119,8 +119,8 @@ def _pair_values(pairs: DataFrame, words: DataFrame) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
     """Count the words of all documents with a ``toxic`` label of 0 or 1, then set the score.
 
-    A quarter of the labelled documents, picked by hash, is left out of the counts: on about
-    ``sample_rows`` of them the margin is found that best parts toxic from ordinary texts.
+    About ``sample_rows`` of the labelled documents, a quarter at most, are picked by hash and left
+    out of the counts: on them the margin is found that best parts toxic from ordinary texts.
     """
     folder = fresh_dir(docs.sparkSession, "toxicity")
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
@@ -129,7 +129,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     sent = F.broadcast(known) if n_labels <= BROADCAST_ROWS else known
     texts = texts_of(docs).join(sent, F.col("doc_id") == F.col("labelled"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    counted = texts.where(draw >= 250_000).select("text", "toxic")
+    drawn = draw < int(min(0.25, sample_rows / max(1, n_labels)) * 1_000_000)
+    counted = texts.where(~drawn).select("text", "toxic")
 
     def words(text: str) -> tuple[np.ndarray, np.ndarray]:
         found = np.unique(hashes_of(text))
@@ -148,8 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     keys = common.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     model = ToxicityModel(values.where(~often).select("key", "value"), (keys[order], common.column("value").to_numpy()[order]), other)
-    share = min(0.25, sample_rows / max(1, n_labels))
-    sample = texts.where(draw < int(share * 1_000_000)).select("doc_id", "text", "toxic")
+    sample = texts.where(drawn).select("doc_id", "text", "toxic")
     rated = margins(sample, model, "toxic").select("margin", "toxic").toArrow()  # about ``sample_rows`` numbers
     model.middle, model.slope = part_classes(rated.column("margin").to_numpy(), rated.column("toxic").to_numpy())
     return model
