@@ -13,6 +13,9 @@ columns) and runs on Spark at corpus scale:
 * ``packing``        training sequences of fixed length, filled by minimum bin slack
 * ``language``       language identification by words, then character n-grams
 * ``token_files``    token ids in flat binary files
+* ``minhash``        near copies, found by SuperMinHash signatures and compared in full
+* ``prefixes``       openings that conversations share, as a trie
+* ``manifest``       a Merkle tree over all rows, with proofs
 
 ``jobs`` applies each of them to the tables of one data folder.
 """

@@ -86,3 +86,23 @@ class Memo(dict):
             self.clear()
         value = self[key] = self.compute(key)
         return value
+
+
+def map_sorted(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``function`` to all rows of each partition, as one stream of small batches in the order of ``frame``."""
+    spark = frame.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BLOCK_ROWS))
+    return frame.mapInArrow(function, schema)
+
+
+def written(frame: DataFrame, folder: str) -> DataFrame:
+    """The table written to ``folder`` and read again, so that lost executors cost no more than this step."""
+    frame.write.mode("overwrite").parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A written table, marked to be broadcast if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

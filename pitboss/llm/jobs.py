@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm import contamination, exact, language, packing, personal, quality, simhash, substrings, token_files, toxicity
+from pitboss.llm import contamination, exact, language, minhash, packing, personal, quality, simhash, substrings, token_files, toxicity
 from pitboss.session import fresh_dir
 
 
@@ -40,6 +40,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_copies(table(spark, data_dir, "documents"), shingle=4, radius=4)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that share four fifths of their word pairs."""
+    return minhash.similar_documents(table(spark, data_dir, "documents"), shingle=2, percent=80)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in training sequences of 2,048 ids."""
     return packing.pack(table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=0, capacity=2048)
