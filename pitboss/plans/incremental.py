@@ -1,321 +1,86 @@
 """Daily detection that resumes from saved state instead of rescanning history.
 
-The logs are processed in runs, one per UTC day of arrival, oldest first.
-A run reads only the rows that arrived that day plus the state saved by the
-previous run:
-
-* ``tables``: the running count of every table,
-* ``players``: every player's stake total, number of bets and suspicious tally,
-* ``seen``: the card seqs and wager ids already applied, stored by arrival
-  day (``applied/step=d<day>``) so that no run copies the history.
-
-Within a run rows take effect in arrival order (``arrived_at``, ``seq``, cards
-before bets, ``wager_id``), as in the streaming detector, so the union of all
-runs' alerts equals the continuous job's.  A run writes its alerts and the
-new state into folders named by its day, replacing whatever an earlier
-attempt of the same day wrote; a repeated or reprocessed day therefore adds
-no row twice and changes no state twice.
+The logs are processed in runs, one per UTC day of arrival, oldest first.  A run reads only the
+rows that arrived that day plus the state saved by earlier runs, and applies them as one step
+(``pitboss.operators.steps``), so the union of all runs' alerts equals the continuous job's.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions import hi_lo_weight, is_suspicious, truncated_div, utc_date
-from pitboss.model import DEFAULT_TABLE, Rules, Tuning
-from pitboss.operators.ordered import (
-    attach_per_key,
-    carry_last,
-    drop_adjacent_copies,
-    plan_splits,
-    running_sums,
-    with_range,
-)
+from pitboss.functions import utc_date
+from pitboss.model import Rules, Tuning
+from pitboss.operators import steps as S
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
-from pitboss.sinks import write_table
-from pitboss.streaming.batched import last_step
-
-ARRIVAL_TABLE_ORDER = ["arrived_us", "seq", "kind", "wager_id"]
-ARRIVAL_PLAYER_ORDER = ["arrived_us", "seq", "wager_id"]
-# Saved state: kind 0 rows hold a table's count in ``total``; kind 1 rows hold a
-# player's stake total, number of bets and suspicious tally; in key scope one
-# kind 2 row holds the count of the latest arrived card of any table.
-STATE_SCHEMA = "kind int, key long, total long, n0 long, sus0 long"
+from pitboss.sinks import materialize
 
 
-def _midnight(day: dt.date) -> F.Column:
+def _midnight(day: dt.date) -> Column:
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
-def _arrived_on(day) -> F.Column:
+def _arrived_on(day: dt.date) -> Column:
     """Rows that arrived on a UTC day, as literal bounds on ``arrived_at`` that the
     Parquet scan can use to skip row groups and files."""
     return (F.col("arrived_at") >= _midnight(day)) & (F.col("arrived_at") < _midnight(day + dt.timedelta(days=1)))
 
 
-def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day) -> tuple[DataFrame, DataFrame]:
-    cards = dealt_cards.where(_arrived_on(day)).select(
-        F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
-        "seq",
-        F.lit(0).alias("kind"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.lit(None).cast("long").alias("wager_id"),
-        F.lit(None).cast("long").alias("player_id"),
-        F.lit(None).cast("long").alias("amount"),
-        hi_lo_weight("face").cast("long").alias("weight"),
-    )
-    bets = wagers.where(
-        _arrived_on(day) & F.col("player_id").isNotNull() & F.col("amount").isNotNull()
-    ).select(
-        "table_id",
-        "seq",
-        F.lit(1).alias("kind"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        "wager_id",
-        "player_id",
-        "amount",
-        F.lit(0).cast("long").alias("weight"),
-    )
-    return cards, bets
+def _day_rows(dealt_cards: DataFrame, wagers: DataFrame, day: dt.date) -> DataFrame:
+    arrived = _arrived_on(day)
+    return S.card_arrivals(dealt_cards.where(arrived)).unionByName(S.bet_arrivals(wagers.where(arrived)))
 
 
-def day_step(day) -> str:
+def day_step(day: dt.date) -> str:
     """Name of the step of an arrival day (steps sort in processing order)."""
     return f"d{day.isoformat()}"
 
 
-def _unseen(cards: DataFrame, bets: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cards and bets whose id was not applied in an earlier step.
-
-    Only earlier ids inside the step's own id ranges are read: ids grow with
-    time, so the range filters let the scan of earlier steps skip almost all
-    of their files while staying exact for any ids.  Both ranges come from
-    one small job.
-    """
-    b = (
-        cards.select(F.lit(0).alias("kind"), F.col("seq").alias("ident"))
-        .unionByName(bets.select(F.lit(1).alias("kind"), F.col("wager_id").alias("ident")))
-        .agg(
-            F.min(F.when(F.col("kind") == 0, F.col("ident"))).alias("c_lo"),
-            F.max(F.when(F.col("kind") == 0, F.col("ident"))).alias("c_hi"),
-            F.min(F.when(F.col("kind") == 1, F.col("ident"))).alias("b_lo"),
-            F.max(F.when(F.col("kind") == 1, F.col("ident"))).alias("b_hi"),
-        )
-        .first()
-    )
-
-    def keep(rows: DataFrame, kind: int, ident: str, lo, hi) -> DataFrame:
-        if lo is None:
-            return rows
-        earlier = seen.where((F.col("kind") == kind) & F.col("ident").between(lo, hi)).select(
-            F.col("ident").alias(ident)
-        )
-        return rows.join(earlier, ident, "left_anti")
-
-    return keep(cards, 0, "seq", b["c_lo"], b["c_hi"]), keep(bets, 1, "wager_id", b["b_lo"], b["b_hi"])
-
-
-def run_day(
-    spark: SparkSession,
-    dealt_cards: DataFrame,
-    wagers: DataFrame,
-    day,
-    root: str,
-    previous_day=None,
-    rules: Rules = Rules(),
-    tuning: Tuning = Tuning(),
-) -> None:
-    """Apply the rows that arrived on ``day`` on top of the state of ``previous_day``.
-
-    Only that day's rows of the logs are read, for the range splits too.
-    """
-    cards, bets = _day_rows(dealt_cards, wagers, day)
-    at_tables = cards.select("table_id", "arrived_us").unionByName(bets.select("table_id", "arrived_us"))
-    stages = {"table": (at_tables, ["table_id"], "arrived_us"), "player": (bets, ["player_id"], "arrived_us")}
-    splits = plan_splits(stages, tuning.rows_per_task)
-    previous = day_step(previous_day) if previous_day is not None else None
-    apply_step(spark, cards, bets, root, day_step(day), previous, rules, splits)
-
-
-def apply_step(
-    spark: SparkSession,
-    cards: DataFrame,
-    bets: DataFrame,
-    root: str,
-    step: str,
-    previous_step: str | None = None,
-    rules: Rules = Rules(),
-    splits: dict | None = None,
-    check_seen: bool = True,
-    scope: str = "table",
-) -> None:
-    """Apply one step's cards and bets (stage rows, see ``_day_rows``) on top of the
-    state saved by ``previous_step``.
+def run_day(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, day: dt.date, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> None:
+    """Apply the rows that arrived on ``day`` on top of the state of all earlier days.
 
-    ``scope="key"`` gives bets the counts of single-table keying: player 1
-    sees the count of the latest arrived card of any table (carried over
-    steps in the state), everyone else 0.
-
-    Writes two things, both replaced as a whole if the step is run again:
-    ``applied/step=<step>`` (every card and bet applied in the step, with its
-    count and alert flag; alerts, printed lines and already-seen ids are views
-    of it) and
-    ``state/<step>`` (table counts and player totals after the step).
-    ``splits`` are the range splits of the table, player and (key scope)
-    global stages (``plan_splits``).  With ``check_seen``, ids applied in
-    earlier steps are skipped (for callers that do not de-duplicate upstream).
+    A day that was applied before is applied again with its earlier and its new rows, if it has any
+    new ones; until that is done, its earlier run stands.
     """
-    splits = {"table": None, "player": None, "global": None, **(splits or {})}
-    if previous_step is not None:
-        if check_seen:
-            seen = spark.read.parquet(f"{root}/applied").where(F.col("step") < F.lit(step))
-            cards, bets = _unseen(cards, bets, seen)
-        state = spark.read.parquet(f"{root}/state/{previous_step}")
-    else:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    tables0 = state.where(F.col("kind") == 0).select(F.col("key").alias("table_id"), F.col("total").alias("count0"))
-    players0 = state.where(F.col("kind") == 1).select(
-        F.col("key").alias("player_id"), F.col("total").alias("total0"), "n0", "sus0"
-    )
-
-    feed = cards.unionByName(bets)
-    staged = drop_adjacent_copies(
-        with_range(feed, splits["table"]),
-        ["table_id"],
-        ARRIVAL_TABLE_ORDER,
-        ["seq", "kind", "wager_id"],
-        splits["table"],
-    )
-    counted = running_sums(
-        staged, ["table_id"], ARRIVAL_TABLE_ORDER, {"local_count": F.col("weight")}, splits["table"]
-    )
-    counted = attach_per_key(counted, tables0, ["table_id"], splits["table"]).drop("_range").withColumn(
-        "running_count", F.coalesce(F.col("count0"), F.lit(0)) + F.col("local_count")
-    )
-    card_rows = counted.where(F.col("kind") == 0).select(
-        "kind", F.col("seq").alias("ident"), "table_id", "seq", "wager_id", "player_id",
-        "amount", "weight", "running_count", "arrived_us",
-        F.lit(None).cast("boolean").alias("is_suspicious"), F.lit(False).alias("alert"),
-    )
-    stamped_columns = ["wager_id", "table_id", "seq", "player_id", "amount", "arrived_us", "running_count"]
-    if scope == "key":
-        global0 = _global_count(state)
-        stamped = _key_scope_stamps(counted, global0, splits["global"], stamped_columns)
-    else:
-        stamped = counted.where(F.col("kind") == 1).select(*stamped_columns)
-    keys = ["player_id"]
-    df = drop_adjacent_copies(
-        with_range(stamped, splits["player"]), keys, ARRIVAL_PLAYER_ORDER, ["wager_id"], splits["player"]
-    )
-    df = running_sums(
-        df, keys, ARRIVAL_PLAYER_ORDER, {"t": F.col("amount"), "n": F.lit(1).cast("long")}, splits["player"]
-    )
-    df = attach_per_key(df, players0, keys, splits["player"]).select(
-        "*",
-        (F.coalesce(F.col("total0"), F.lit(0)) + F.col("t")).alias("total_now"),
-        (F.coalesce(F.col("n0"), F.lit(0)) + F.col("n")).alias("n_now"),
-    )
-    df = df.withColumn("avg_bet", truncated_div("total_now", "n_now")).withColumn(
-        "is_suspicious",
-        is_suspicious(F.col("running_count"), F.col("avg_bet"), F.col("amount"), rules.pivot, rules.margin),
-    )
-    df = running_sums(
-        df,
-        keys,
-        ARRIVAL_PLAYER_ORDER,
-        {"s": F.when(F.col("is_suspicious"), 1).otherwise(0).cast("long")},
-        splits["player"],
-    )
-    bet_rows = df.select(
-        F.lit(1).alias("kind"), F.col("wager_id").alias("ident"), "table_id", "seq", "wager_id",
-        "player_id", "amount", F.lit(0).cast("long").alias("weight"), "running_count", "arrived_us",
-        "is_suspicious",
-        ((F.coalesce(F.col("sus0"), F.lit(0)) + F.col("s")) > F.lit(rules.threshold)).alias("alert"),
-    )
-    applied = card_rows.unionByName(bet_rows).withColumn("step", F.lit(step))
-    write_table(applied, f"{root}/applied", ["step"])
-
-    today = spark.read.parquet(f"{root}/applied").where(F.col("step") == F.lit(step))
-    deltas = today.groupBy("kind", F.when(F.col("kind") == 0, F.col("table_id")).otherwise(F.col("player_id")).alias("key")).agg(
-        F.sum(F.when(F.col("kind") == 0, F.col("weight")).otherwise(F.col("amount"))).alias("d_total"),
-        F.count(F.lit(1)).alias("d_n"),
-        F.count(F.when(F.col("is_suspicious"), 1)).alias("d_sus"),
-    )
-    merged = state.join(deltas, ["kind", "key"], "full_outer").select(
-        "kind",
-        "key",
-        (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("d_total"), F.lit(0))).cast("long").alias("total"),
-        (F.coalesce(F.col("n0"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("long").alias("n0"),
-        (F.coalesce(F.col("sus0"), F.lit(0)) + F.coalesce(F.col("d_sus"), F.lit(0))).cast("long").alias("sus0"),
-    )
-    if scope == "key":
-        last = today.where(F.col("kind") == 0).agg(
-            F.max(F.struct("arrived_us", "seq", "running_count")).alias("m")
-        ).first()["m"]
-        latest = last["running_count"] if last is not None else global0
-        merged = merged.where(F.col("kind") != 2).unionByName(
-            spark.createDataFrame([(2, 0, int(latest), 0, 0)], STATE_SCHEMA)
-        )
-    write_table(merged, f"{root}/state/{step}")
-
-
-def _global_count(state: DataFrame) -> int:
-    """The count of the latest card of any table saved in a state (kind 2), else 0."""
-    row = state.where(F.col("kind") == 2).select("total").first()
-    return int(row["total"]) if row is not None else 0
-
-
-def _key_scope_stamps(counted: DataFrame, global0: int, split, columns: list[str]) -> DataFrame:
-    """Bets stamped with single-table keying, in arrival order across all tables:
-    player 1 carries the count of the latest arrived card of any table (starting
-    from ``global0``), every other player 0.  The global carry is split into
-    arrival ranges like any hot key."""
-    cards = counted.where(F.col("kind") == 0).select(
-        "arrived_us", "seq", "kind", "wager_id", "table_id", "player_id", "amount",
-        F.col("running_count").alias("value"),
-    )
-    seen_by = counted.where((F.col("kind") == 1) & (F.col("player_id") == 1)).select(
-        "arrived_us", "seq", "kind", "wager_id", "table_id", "player_id", "amount",
-        F.lit(None).cast("long").alias("value"),
-    )
-    feed = with_range(cards.unionByName(seen_by), split)
-    carried = carry_last(feed, [], ARRIVAL_TABLE_ORDER, "value", "seen", split)
-    player_one = carried.where(F.col("kind") == 1).withColumn(
-        "running_count", F.coalesce(F.col("seen"), F.lit(global0).cast("long"))
-    )
-    others = counted.where((F.col("kind") == 1) & (F.col("player_id") != 1)).withColumn(
-        "running_count", F.lit(0).cast("long")
-    )
-    return player_one.select(*columns).unionByName(others.select(*columns))
+    step = day_step(day)
+    before = S.done_steps(spark, root, step)
+    rows = _day_rows(dealt_cards, wagers, day)
+    if before:
+        rows = S.unseen(rows, S.applied_rows(spark, root, before))
+    runs = [name for name in S.done_steps(spark, root) if name.partition(".")[0] == step]
+    if runs:
+        earlier = S.applied_rows(spark, root, runs)
+        new = S.unseen(rows, earlier)
+        if new.isEmpty():
+            return
+        rows = materialize(earlier.select(*S.ARRIVAL).unionByName(new), fresh_dir(spark, "day"))
+        step = f"{step}.{int(runs[-1].partition('.')[2] or 0) + 1:04d}"
+    S.apply_step(spark, rows, root, step, S.saved_state(spark, root, before), rules, tuning.rows_per_task)
+    S.merge_state(spark, root, [*before, step])
 
 
 def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> DataFrame:
-    """Run every arrival day after the last one applied under ``root``, oldest first,
-    resuming from the saved state; returns all alerts so far.
+    """Run every arrival day from the last one applied under ``root``, oldest first; returns all alerts so far.
 
-    The logs need not hold the days applied before.  A day is applied once, so its
-    run belongs after its end (UTC).
+    The logs need not hold the days applied before, and of the last one only what has arrived since.
     """
-    last = last_step(spark, root)
-    previous = dt.date.fromisoformat(last[1:]) if last else None
-    new = F.lit(True) if previous is None else F.col("arrived_at") >= _midnight(previous + dt.timedelta(days=1))
+    last = max(S.done_steps(spark, root), default=None)
+    new = F.lit(True) if last is None else F.col("arrived_at") >= _midnight(dt.date.fromisoformat(last[1:11]))
     arrivals = [log.where(new).select(utc_date("arrived_at").alias("day")) for log in (dealt_cards, wagers)]
     # the list of new arrival days is a few dates, not data
     for day in sorted(r["day"] for r in arrivals[0].unionByName(arrivals[1]).distinct().collect()):
-        run_day(spark, dealt_cards, wagers, day, root, previous, rules, tuning)
-        previous = day
-    applied = spark.read.parquet(f"{root}/applied")
-    return applied.where(F.col("alert")).select("wager_id", "table_id", "seq", "player_id")
+        run_day(spark, dealt_cards, wagers, day, root, rules, tuning)
+    return S.alerts(S.applied_rows(spark, root))
 
 
 def detect_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily runs over the logs by arrival day, each resuming from the saved state.
 
-    With the ``out`` folder of an earlier call, only days that it has not applied are run.
+    With the ``out`` folder of an earlier call, only days with new rows are run.
     """
     floor = Floor(spark, data_dir)
     root = out or fresh_dir(spark, "incremental")

@@ -5,7 +5,8 @@ available is processed (``availableNow``), and appends its output to a
 Parquet table with a checkpoint in the ``out`` folder, by default a fresh one
 under the session's work folder; it returns the table read back.  A later call
 with the same ``out`` resumes from the checkpoint: it reads only files that
-arrived since and adds their rows, without lost or repeated ones.  For a
+arrived since and adds their rows, without lost or repeated ones.  In such a folder, rows of the log
+that is ahead are final once the other log has caught up with them.  For a
 continuous deployment, the same building blocks (``pitboss.streaming``) take
 any trigger.
 """
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from pitboss.functions import alert_line, bet_line, count_line
 from pitboss.model import Rules
+from pitboss.operators import steps
 from pitboss.operators.alerts import correct_alerts as corrections
 from pitboss.plans.detection import detect_batch
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
-from pitboss.streaming import batched
-from pitboss.streaming import detector as D
 from pitboss.streaming import feed as SF
-from pitboss.streaming.detector import run_to_table
+from pitboss.streaming.detector import StreamDetector
+from pitboss.streaming.run import run_to_table
 
 RULES = Rules()
 
@@ -45,40 +46,35 @@ def card_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int =
     return _run(spark, once, "card-stream", out)
 
 
-def stream_running_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each table's running count over the streamed card log, one integer of state per table."""
-    counts = D.stream_counts(Floor(spark, data_dir).stream("dealt_cards"))
-    return _run(spark, counts, "stream-running-count", out)
+def _detector(spark: SparkSession, data_dir: str, name: str, out: str | None, **options) -> StreamDetector:
+    """A detector in ``out``; in a fresh folder both logs are taken as complete, so neither waits."""
+    return StreamDetector(spark, out or fresh_dir(spark, name), RULES, Floor(spark, data_dir).tuning, waits=out is not None, **options)
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _applied(spark: SparkSession, data_dir: str, detector: StreamDetector) -> DataFrame:
     floor = Floor(spark, data_dir)
-    return D.stream_scores(floor.stream("dealt_cards"), floor.stream("wagers"), "table", RULES)
+    return detector.run(floor.stream("dealt_cards"), floor.stream("wagers"))
 
 
-def stream_detector(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every bet scored on arrival from the streamed card and bet logs (table scope)."""
-    return _run(spark, _scores(spark, data_dir), "stream-detector", out)
+def stream_running_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each table's running count over the streamed card log, one integer of state per table."""
+    detector = StreamDetector(spark, out or fresh_dir(spark, "stream-counts"), tuning=Floor(spark, data_dir).tuning, waits=False)
+    return steps.counts(detector.run(Floor(spark, data_dir).stream("dealt_cards"), None))
 
 
-def _alerts(scored: DataFrame) -> DataFrame:
-    return scored.where(F.col("sus_actions") > F.lit(RULES.threshold)).select(
-        "wager_id", "table_id", "seq", "player_id"
-    )
+def stream_detector(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every bet scored on arrival from the streamed card and bet logs (table scope)."""
+    return steps.scores(_applied(spark, data_dir, _detector(spark, data_dir, "stream-scores", out)))
 
 
 def detect_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Continuous detection: alerts appended as bets arrive (table scope)."""
-    return _run(spark, _alerts(_scores(spark, data_dir)), "detect-stream", out)
+    return steps.alerts(_applied(spark, data_dir, _detector(spark, data_dir, "stream-alerts", out)))
 
 
 def detect_stream_key_scope(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Continuous detection with single-table keying (only player 1 sees the count).
-
-    All cards share one count, so each micro-batch is applied as a batch step, which splits
-    the count into arrival ranges.
-    """
-    return batched.alerts(spark, _in_batches(spark, data_dir, out or fresh_dir(spark, "detect-stream-key"), scope="key"))
+    """Continuous detection with single-table keying (only player 1 sees the count)."""
+    return steps.alerts(_applied(spark, data_dir, _detector(spark, data_dir, "stream-alerts-key", out, scope="key")))
 
 
 def stream_ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -128,35 +124,15 @@ def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None =
     return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity", out)
 
 
-def _in_batches(spark: SparkSession, data_dir: str, out: str, lines: bool = False, scope: str = "table") -> str:
-    """Run the micro-batch detector over what has arrived; returns the folder of its steps."""
-    floor = Floor(spark, data_dir)
-    cards, wagers = floor.stream("dealt_cards"), floor.stream("wagers")
-    steps = f"{out}/steps"
-    query = batched.detect_in_batches(
-        spark, cards, wagers, steps, f"{out}/checkpoint", RULES, floor.tuning, lines=lines, scope=scope
-    )
-    query.awaitTermination()
-    return steps
-
-
-def detect_stream_batched(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Continuous detection as a stream of batch steps (hot keys split inside every
-    micro-batch); the same alerts as ``detect_stream``."""
-    return batched.alerts(spark, _in_batches(spark, data_dir, out or fresh_dir(spark, "detect-batched")))
-
-
 def stream_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every printed line of continuous detection: one per card count, bet and alert.
 
     All three outputs come from one pass over the logs, and each micro-batch
     replaces its own folders, so a retried one leaves every line once.
     """
-    steps = _in_batches(spark, data_dir, out or fresh_dir(spark, "stream-lines"), lines=True)
-    kinds = [
-        spark.read.text(f"{steps}/lines/{kind}").select(F.lit(kind).alias("kind"), F.col("value").alias("line"))
-        for kind in ("count", "bet", "alert")
-    ]
+    detector = _detector(spark, data_dir, "stream-lines", out, lines=True)
+    _applied(spark, data_dir, detector)
+    kinds = [detector.written_lines(kind).select(F.lit(kind).alias("kind"), F.col("value").alias("line")) for kind in ("count", "bet", "alert")]
     return kinds[0].unionByName(kinds[1]).unionByName(kinds[2])
 
 
@@ -167,11 +143,10 @@ def stream_all_outputs(spark: SparkSession, data_dir: str, out: str | None = Non
     call with the same ``out`` adds only what new files bring.  Returns every line with the
     card or bet it is about.
     """
-    steps = _in_batches(spark, data_dir, out or fresh_dir(spark, "stream-outputs"), lines=True)
-    applied = spark.read.parquet(f"{steps}/applied")
+    applied = _applied(spark, data_dir, _detector(spark, data_dir, "stream-outputs", out, lines=True))
     outputs = {
-        "count": (F.col("kind") == 0, count_line("running_count")),
-        "bet": (F.col("kind") == 1, bet_line("player_id", "amount")),
+        "count": (F.col("kind") == steps.CARD, count_line("running_count")),
+        "bet": (F.col("kind") == steps.BET, bet_line("player_id", "amount")),
         "alert": (F.col("alert"), alert_line("player_id")),
     }
     # One pass over the rows: each gives the lines whose condition it meets.
@@ -187,7 +162,7 @@ def correct_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The corrected alert table, written to a new folder, holds the confirmed and missed alerts.
     """
     out = fresh_dir(spark, "corrected")
-    compared = corrections(detect_stream_batched(spark, data_dir), detect_batch(spark, data_dir))
+    compared = corrections(detect_stream(spark, data_dir), detect_batch(spark, data_dir))
     compared.write.mode("overwrite").parquet(f"{out}/compared")
     compared = spark.read.parquet(f"{out}/compared")
     compared.where("status <> 'withdrawn'").drop("status").write.mode("overwrite").parquet(f"{out}/alerts")

@@ -52,6 +52,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(hpath)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables under ``path`` whose write was completed."""
+    hpath, store = _hadoop_path(spark, path)
+    if not store.exists(hpath):
+        return []
+    folders = [status.getPath() for status in store.listStatus(hpath)]
+    return [folder.getName() for folder in folders if store.exists(_hadoop_path(spark, f"{folder}/_SUCCESS")[0])]
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -1,315 +1,108 @@
-"""The detector as a continuous query: two chained stateful stages.
+"""The detector as a continuous query over arriving log files.
 
-Stage 1 is keyed by table and keeps one integer, the table's running count.
-Stage 2 is keyed by player (or, in key scope, by single-table keys: 1 for
-counts, the player id for bets) and keeps the latest count seen, the
-player's stake total, number of bets and suspicious tally.  Both run as
-``transformWithStateInPandas`` processors over Arrow batches; within a
-micro-batch a key's rows are sorted into arrival order and scanned with
-vectorised cumulative sums, so the Python work is per batch, not per row.
+Each micro-batch is applied as one step (``pitboss.operators.steps``) in arrival order, on top of the
+state of earlier ones, so hot tables and players are split across tasks inside every batch.
+Repeated deliveries are told by the ids that earlier steps have applied, so no other state is kept.
 
-Rows take effect in arrival order: ``arrived_at``, then ``seq``, cards before
-bets, then ``wager_id``.  A row is applied when it arrives and earlier output
-is never revised, so a late card only affects bets that arrive after it.
-Repeated deliveries are dropped by Spark's streaming de-duplication before
-the stateful stages.  Progress and state live in the checkpoint, so a
-stopped query resumes without losing or repeating output.
+Cards and bets come in files of their own, and one log may be ahead of the other.  Rows that arrived
+after the newest row of the other log wait, in ``waiting/<step>``, until that one has caught up.  So
+the scores do not depend on where the logs were cut.  A run that stops also scores the rows that still
+wait, as if no more were to come, and keeps these results apart in ``open``; the next run replaces them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from pitboss.functions import hi_lo_weight
-from pitboss.model import DEFAULT_TABLE, Rules
-from pitboss.session import session_conf, ship_package
-
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# RocksDB state with changelog checkpointing: each micro-batch commits only the
-# changes, snapshots are taken in the background.
-STREAM_SETTINGS = {
-    STATE_STORE_CONF: ROCKSDB_PROVIDER,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-CARD, BET = 0, 1
-ARRIVAL_ORDER = ["arrived_us", "seq", "kind", "wager_id"]
-
-# Rows entering stage 1.  Bet-only columns are -1 on cards (never null, so
-# 64-bit ids never pass through floating point in pandas).
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("table_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("arrived_us", T.LongType()),
-        T.StructField("wager_id", T.LongType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("weight", T.IntegerType()),
-    ]
-)
-
-# Rows leaving stage 1 / entering stage 2.  ``has_count`` tells whether
-# ``running_count`` is set (a stamped bet or a count) or must come from state.
-STAMPED_SCHEMA = T.StructType(
-    [
-        T.StructField("conn_key", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("table_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("arrived_us", T.LongType()),
-        T.StructField("wager_id", T.LongType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("running_count", T.LongType()),
-        T.StructField("has_count", T.BooleanType()),
-    ]
-)
-
-SCORED_SCHEMA = T.StructType(
-    [
-        T.StructField("wager_id", T.LongType()),
-        T.StructField("table_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("running_count", T.LongType()),
-        T.StructField("total_bet", T.LongType()),
-        T.StructField("n_bets", T.LongType()),
-        T.StructField("avg_bet", T.LongType()),
-        T.StructField("is_suspicious", T.BooleanType()),
-        T.StructField("sus_actions", T.LongType()),
-        T.StructField("non_sus_actions", T.LongType()),
-    ]
-)
-
-_STAMPED_COLUMNS = [f.name for f in STAMPED_SCHEMA.fields]
-_SCORED_COLUMNS = [f.name for f in SCORED_SCHEMA.fields]
-
-
-def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    """All rows of one key in this micro-batch, in arrival order."""
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values(order, kind="mergesort", ignore_index=True)
-
-
-def _truncated_div(num: np.ndarray, den: np.ndarray) -> np.ndarray:
-    """Integer division truncated toward zero (numpy's // floors)."""
-    q = np.abs(num) // den
-    return np.where(num < 0, -q, q)
-
-
-class TableCounter(StatefulProcessor):
-    """Stage 1, keyed by table: keeps the table's running count.
-
-    Emits every card with its count and every bet stamped with the count of
-    the table's latest card that arrived before it.  In ``key`` scope bets are
-    passed on unstamped under their player id and counts under key 1, as
-    single-table keying does.
-    """
-
-    def __init__(self, scope: str = "table"):
-        self.scope = scope
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "value long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ARRIVAL_ORDER)
-        start = int(self.count.get()[0]) if self.count.exists() else 0
-        running = start + np.cumsum(pdf["weight"].to_numpy(dtype=np.int64))
-        self.count.update((int(running[-1]),))
-        is_bet = pdf["kind"].to_numpy() == BET
-        out = pd.DataFrame(
-            {
-                "kind": pdf["kind"].astype("int32"),
-                "table_id": pdf["table_id"].astype("int64"),
-                "seq": pdf["seq"].astype("int64"),
-                "arrived_us": pdf["arrived_us"].astype("int64"),
-                "wager_id": pdf["wager_id"].astype("int64"),
-                "player_id": pdf["player_id"].astype("int64"),
-                "amount": pdf["amount"].astype("int64"),
-                "running_count": running.astype("int64"),
-            }
-        )
-        if self.scope == "table":
-            out["conn_key"] = np.where(is_bet, out["player_id"], out["table_id"]).astype("int64")
-            out["has_count"] = True
-        else:
-            out["conn_key"] = np.where(is_bet, out["player_id"], 1).astype("int64")
-            out["has_count"] = ~is_bet
-        yield out[_STAMPED_COLUMNS]
 
-    def close(self) -> None:
-        pass
+from pitboss.functions import alert_line, bet_line, count_line
+from pitboss.model import Rules, Tuning
+from pitboss.operators import steps as S
+from pitboss.sinks import write_lines, write_table
 
 
-class PlayerScorer(StatefulProcessor):
-    """Stage 2: scores bets with the player's running state.
+class StreamDetector:
+    """Detection over streamed logs with all its tables and state under ``root``.
 
-    State: the latest count seen under this key (for counts routed here in key
-    scope), the stake total, the number of bets and the suspicious tally.
-    Emits one scored row per bet, never revised.
+    ``scope="key"`` applies single-table keying (only player 1 sees a count).  With ``lines`` every step
+    also writes its count, bet and alert lines.  With ``waits=False`` nothing waits for the other
+    log, which is right where one micro-batch brings both logs whole.
     """
 
-    def __init__(self, rules: Rules = Rules()):
-        self.rules = rules
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "player", "count long, total_bet long, n_bets long, sus_actions long"
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ARRIVAL_ORDER)
-        if self.state.exists():
-            count0, total0, n0, sus0 = (int(v) for v in self.state.get())
-        else:
-            count0, total0, n0, sus0 = 0, 0, 0, 0
-        is_bet = pdf["kind"].to_numpy() == BET
-        has = pdf["has_count"].to_numpy(dtype=bool)
-        # latest count from counts routed to this key, carried from earlier batches
-        routed = pd.Series(np.where(~is_bet & has, pdf["running_count"], np.nan))
-        carried = routed.ffill().fillna(count0)
-        last_count = int(carried.iloc[-1])
-        bets = pdf[is_bet]
-        if bets.empty:
-            self.state.update((last_count, total0, n0, sus0))
-            return
-        seen = np.where(has[is_bet], bets["running_count"], carried[is_bet]).astype(np.int64)
-        amount = bets["amount"].to_numpy(dtype=np.int64)
-        total = total0 + np.cumsum(amount)
-        n = n0 + np.arange(1, len(bets) + 1, dtype=np.int64)
-        avg = _truncated_div(total, n)
-        pivot, margin = self.rules.pivot, self.rules.margin
-        sus = ((seen < pivot) & (avg - amount >= margin)) | ((seen > pivot) & (amount - avg >= margin))
-        tally = sus0 + np.cumsum(sus.astype(np.int64))
-        self.state.update((last_count, int(total[-1]), int(n[-1]), int(tally[-1])))
-        yield pd.DataFrame(
-            {
-                "wager_id": bets["wager_id"].to_numpy(dtype=np.int64),
-                "table_id": bets["table_id"].to_numpy(dtype=np.int64),
-                "seq": bets["seq"].to_numpy(dtype=np.int64),
-                "player_id": bets["player_id"].to_numpy(dtype=np.int64),
-                "amount": amount,
-                "running_count": seen,
-                "total_bet": total,
-                "n_bets": n,
-                "avg_bet": avg,
-                "is_suspicious": sus,
-                "sus_actions": tally,
-                "non_sus_actions": n - tally,
-            }
-        )
-
-    def close(self) -> None:
-        pass
-
-
-def card_feed(cards: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Streamed cards, once per seq, as stage-1 rows (``horizon``: see ``once_per_id``)."""
-    from pitboss.streaming.ingest import once_per_id
-
-    once = once_per_id(cards, ["seq"], horizon)
-    return once.select(
-        F.coalesce(F.col("table_id"), F.lit(DEFAULT_TABLE).cast("long")).alias("table_id"),
-        "seq",
-        F.lit(CARD).alias("kind"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.lit(-1).cast("long").alias("wager_id"),
-        F.lit(-1).cast("long").alias("player_id"),
-        F.lit(0).cast("long").alias("amount"),
-        hi_lo_weight("face").alias("weight"),
-    )
-
-
-def bet_feed(wagers: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Streamed usable bets, once per wager_id, as stage-1 rows (``horizon``: see
-    ``once_per_id``)."""
-    from pitboss.streaming.ingest import once_per_id
-
-    usable = wagers.where(F.col("player_id").isNotNull() & F.col("amount").isNotNull())
-    once = once_per_id(usable, ["wager_id"], horizon)
-    return once.select(
-        "table_id",
-        "seq",
-        F.lit(BET).alias("kind"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        "wager_id",
-        "player_id",
-        "amount",
-        F.lit(0).cast("int").alias("weight"),
-    )
-
-
-def stream_counts(cards: DataFrame) -> DataFrame:
-    """Stage 1 alone over a card stream: each card with its table's running count."""
-    ship_package(cards.sparkSession)
-    stamped = (
-        card_feed(cards)
-        .groupBy("table_id")
-        .transformWithStateInPandas(TableCounter("table"), STAMPED_SCHEMA, "Append", "None")
-    )
-    return stamped.select("table_id", "seq", "running_count")
-
-
-def stream_scores(
-    cards: DataFrame,
-    wagers: DataFrame,
-    scope: str = "table",
-    rules: Rules = Rules(),
-    horizon: str | None = None,
-) -> DataFrame:
-    """Both stages over a card stream and a bet stream: every bet scored on arrival.
-
-    ``horizon`` bounds the de-duplication state (see ``ingest.once_per_id``);
-    by default every id is remembered.
-    """
-    if scope not in ("table", "key"):
-        raise ValueError(f"scope must be 'table' or 'key', not {scope!r}")
-    ship_package(cards.sparkSession)
-    feed = card_feed(cards, horizon).unionByName(bet_feed(wagers, horizon))
-    stamped = feed.groupBy("table_id").transformWithStateInPandas(
-        TableCounter(scope), STAMPED_SCHEMA, "Append", "None"
-    )
-    if scope == "table":
-        stamped = stamped.where(F.col("kind") == F.lit(BET))
-    return stamped.groupBy("conn_key").transformWithStateInPandas(
-        PlayerScorer(rules), SCORED_SCHEMA, "Append", "None"
-    )
-
-
-def run_to_table(
-    spark: SparkSession,
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    partition_by: list[str] | None = None,
-):
-    """Append a stream to a Parquet table with a checkpoint; returns the started query.
-
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
-    ``{"processingTime": "10 seconds"}``); the default processes everything
-    available and stops.  The stateful stages need the RocksDB state store,
-    which is set for the start of the query and restored afterwards.
-    """
-    with session_conf(spark, STREAM_SETTINGS):
-        writer = (
-            stream.writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or {"availableNow": True}))
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return writer.start(table_path)
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning(), scope: str = "table", lines: bool = False, waits: bool = True):
+        if scope not in ("table", "key"):
+            raise ValueError(f"scope must be 'table' or 'key', not {scope!r}")
+        self.spark, self.root, self.rules, self.tuning = spark, root, rules, tuning
+        self.scope, self.lines, self.waits = scope, lines, waits
+
+    def start(self, cards: DataFrame, wagers: DataFrame | None, trigger: dict | None = None):
+        """Start the query over a card stream and a bet stream; by default it stops when all files are read."""
+        rows = S.card_arrivals(cards)
+        if wagers is not None:
+            rows = rows.unionByName(S.bet_arrivals(wagers))
+        writer = rows.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def run(self, cards: DataFrame, wagers: DataFrame | None) -> DataFrame:
+        """Take in all files that have arrived since the last run; returns all rows applied so far."""
+        self.start(cards, wagers).awaitTermination()
+        steps = S.done_steps(self.spark, self.root)
+        waiting = self._waiting(steps)
+        if waiting is not None and not waiting.isEmpty():
+            self._apply(waiting, f"{self.root}/open", steps[-1], steps)
+        return self.applied()
+
+    def applied(self) -> DataFrame:
+        """All cards and bets applied so far, those that still wait for the other log included."""
+        steps = S.done_steps(self.spark, self.root)
+        final = S.applied_rows(self.spark, self.root, steps)
+        still_open = [step for step in S.done_steps(self.spark, f"{self.root}/open") if step == steps[-1]]
+        return final.unionByName(S.applied_rows(self.spark, f"{self.root}/open", still_open)) if still_open else final
+
+    def written_lines(self, kind: str) -> DataFrame:
+        """The lines of one kind, ``count``, ``bet`` or ``alert``, as written by all steps."""
+        steps = S.done_steps(self.spark, self.root)
+        folders = [f"{self.root}/lines/{kind}/step={step}" for step in steps]
+        folders += [f"{self.root}/open/lines/{kind}/step={step}" for step in S.done_steps(self.spark, f"{self.root}/open") if step == steps[-1]]
+        return self.spark.read.text(folders)
+
+    def _waiting(self, steps: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.root}/waiting/{steps[-1]}") if self.waits and steps else None
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        """Apply what both logs have reached; what is written is replaced if the batch is retried."""
+        step = f"b{number:012d}"
+        steps = S.done_steps(self.spark, self.root, step)
+        rows = batch.persist()
+        try:
+            if steps:
+                rows = S.unseen(rows, S.applied_rows(self.spark, self.root, steps))
+            ready = rows
+            if self.waits:
+                waiting = self._waiting(steps)
+                rows = rows if waiting is None else rows.unionByName(waiting)
+                # Each log's newest row waits itself, so these are the newest of all batches.
+                newest = [r["newest"] for r in rows.groupBy("kind").agg(F.max("arrived_us").alias("newest")).collect()]
+                reached = F.col("arrived_us") < (min(newest) if len(newest) == 2 else F.lit(None))
+                write_table(rows.where(~F.coalesce(reached, F.lit(False))), f"{self.root}/waiting/{step}")
+                ready = rows.where(reached)
+            self._apply(ready, self.root, step, steps)
+            S.merge_state(self.spark, self.root, [*steps, step])
+        finally:
+            batch.unpersist()
+
+    def _apply(self, rows: DataFrame, root: str, step: str, steps: list[str]) -> None:
+        state = S.saved_state(self.spark, self.root, steps)
+        write = self._write_lines if self.lines else None
+        S.apply_step(self.spark, rows, root, step, state, self.rules, self.tuning.rows_per_task, self.scope, write)
+
+    def _write_lines(self, applied: DataFrame, root: str, step: str) -> None:
+        """The printed lines of one step, a folder for each kind, and its alerts as a table."""
+        outputs = {
+            "count": applied.where(F.col("kind") == S.CARD).select(count_line("running_count").alias("line")),
+            "bet": applied.where(F.col("kind") == S.BET).select(bet_line("player_id", "amount").alias("line")),
+            "alert": applied.where("alert").select(alert_line("player_id").alias("line")),
+        }
+        for kind, lines in outputs.items():
+            write_lines(lines, "line", f"{root}/lines/{kind}/step={step}")
+        write_table(S.alerts(applied), f"{root}/alerts/step={step}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.functions import utc_date
-from pitboss.streaming.detector import run_to_table
+from pitboss.streaming.run import run_to_table
 
 WAGER_TABLE_COLUMNS = [
     "wager_id",

@@ -53,7 +53,8 @@ RESUMED = [
     streams.card_stream,
     streams.stream_running_count,
     streams.detect_stream,
-    streams.detect_stream_batched,
+    streams.detect_stream_key_scope,
+    streams.stream_lines,
     streams.stream_ingest_wagers,
     streams.stream_feed_parse,
 ]

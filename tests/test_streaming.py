@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from pitboss.model import DEALT_CARDS, WAGERS, Rules, Tuning
 from pitboss.operators import scoring as S
+from pitboss.operators import steps
 from pitboss.plans import streams
 from pitboss.plans.incremental import run_day, run_incremental
 from pitboss.session import fresh_dir
 from pitboss.sources.logs import stream_log
-from pitboss.streaming import detector as D
 from pitboss.streaming import detector_sql as Q
-from tests.helpers import T0, duck, duck_rows, spark_rows
+from pitboss.streaming.detector import StreamDetector
+from tests.helpers import T0, duck, duck_rows, spark_rows, wagers_df
 
 
 def _split_by_arrival(spark, sf_dir, name, schema, folder):
@@ -28,38 +29,62 @@ def _split_by_arrival(spark, sf_dir, name, schema, folder):
     return len(days)
 
 
-def _run(spark, cards_dir, bets_dir, out, scope="table", max_files=3):
-    cards = stream_log(spark, "dealt_cards", cards_dir, max_files_per_trigger=max_files)
-    bets = stream_log(spark, "wagers", bets_dir, max_files_per_trigger=max_files)
-    q = D.run_to_table(spark, D.stream_scores(cards, bets, scope), f"{out}/scored", f"{out}/checkpoint")
-    q.awaitTermination()
+class LiveLogs:
+    """The two logs of a floor as files, one per UTC arrival day, of which more arrive with each call."""
 
+    def __init__(self, spark, sf_dir, folder):
+        self.spark, self.folder, self.there = spark, folder, {"dealt_cards": 0, "wagers": 0}
+        schemas = {"dealt_cards": DEALT_CARDS, "wagers": WAGERS}
+        self.days = {name: _split_by_arrival(spark, sf_dir, name, schemas[name], str(folder / "staged" / name)) for name in schemas}
+        for name in schemas:
+            (folder / "live" / name).mkdir(parents=True)
 
-def test_stream_restart_loses_and_repeats_nothing(spark, data_root, tmp_path):
-    sf = f"{data_root}/sf0.01"
-    staged = tmp_path / "staged"
-    n_cards = _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
-    n_bets = _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
-    live = tmp_path / "live"
-    (live / "cards").mkdir(parents=True)
-    (live / "bets").mkdir(parents=True)
-    out = str(tmp_path / "out")
-    half = min(n_cards, n_bets) // 2
-    for i in range(half):
-        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
-        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
-    _run(spark, str(live / "cards") + "/*", str(live / "bets") + "/*", out)
-    first = spark.read.parquet(f"{out}/scored").count()
-    for i in range(half, n_cards):
-        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
-    for i in range(half, n_bets):
-        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
-    _run(spark, str(live / "cards") + "/*", str(live / "bets") + "/*", out)
-    got = spark_rows(spark.read.parquet(f"{out}/scored"))
-    cols, want = duck_rows(duck(sf), Q.STREAM_DETECTOR)
-    assert 0 < first < len(got)
-    assert len(got) == len(set(got))
-    assert got == want
+    def arrive(self, cards=None, bets=None):
+        """Deliver the files of the first days of each log, by default of all."""
+        for name, until in (("dealt_cards", cards), ("wagers", bets)):
+            until = self.days[name] if until is None else until
+            for i in range(self.there[name], until):
+                (self.folder / "staged" / name / f"{i:03d}").rename(self.folder / "live" / name / f"{i:03d}")
+            self.there[name] = max(until, self.there[name])
+
+    def run(self, detector, max_files=None):
+        streams = [stream_log(self.spark, name, f"{self.folder}/live/{name}/*", max_files_per_trigger=max_files) for name in self.there]
+        return detector.run(*streams)
+
+
+@pytest.mark.parametrize("cuts", [[(5, 5)], [(3, 12), (9, 13)], [(0, 7)], [(6, 0), (6, 12)]])
+def test_scores_do_not_depend_on_where_the_logs_are_cut(spark, data_root, tmp_path, cuts):
+    sf = f"{data_root}/sf0.001"
+    logs = LiveLogs(spark, sf, tmp_path)
+    detector = StreamDetector(spark, str(tmp_path / "out"), tuning=Tuning(rows_per_task=400))
+    want = duck_rows(duck(sf), Q.STREAM_DETECTOR)[1]
+    for cards, bets in cuts:
+        logs.arrive(cards, bets)
+        assert steps.scores(logs.run(detector)).count() < len(want)
+    logs.arrive()
+    assert spark_rows(steps.scores(logs.run(detector))) == want
+    assert spark_rows(steps.scores(detector.applied())) == want
+
+
+def test_final_scores_are_never_revised(spark, data_root, tmp_path):
+    logs = LiveLogs(spark, f"{data_root}/sf0.001", tmp_path)
+    detector = StreamDetector(spark, str(tmp_path / "out"))
+    logs.arrive(4, 12)
+    logs.run(detector)
+    final = set(spark_rows(steps.scores(steps.applied_rows(spark, detector.root))))
+    logs.arrive()
+    assert 0 < len(final) and final < set(spark_rows(steps.scores(logs.run(detector))))
+
+
+def test_a_step_saves_only_the_keys_it_changed(spark, tmp_path):
+    root = str(tmp_path)
+    rows = [(n, n, 1, 10 + n) for n in range(1, 40)]
+    steps.apply_step(spark, steps.bet_arrivals(wagers_df(spark, rows)), root, "b0", steps.saved_state(spark, root, []))
+    one = steps.bet_arrivals(wagers_df(spark, [(100, 100, 7, 50)]))
+    steps.apply_step(spark, one, root, "b1", steps.saved_state(spark, root, ["b0"]))
+    assert [(r.key, r.total) for r in spark.read.parquet(f"{root}/state/b1").collect()] == [(7, 50)]
+    both = {r.key: (r.total, r.n_bets) for r in steps.saved_state(spark, root, ["b0", "b1"]).collect()}
+    assert both == {1: (sum(r[3] for r in rows), 39), 7: (50, 1)}
 
 
 def _ordered_floor(spark, seed):
@@ -77,20 +102,26 @@ def _ordered_floor(spark, seed):
     return spark.createDataFrame(cards, DEALT_CARDS), spark.createDataFrame(bets, WAGERS)
 
 
-def test_stream_equals_batch_when_arrival_follows_seq(spark, tmp_path):
+@pytest.mark.parametrize("scope", ["table", "key"])
+def test_stream_equals_batch_when_arrival_follows_seq(spark, tmp_path, scope):
     cards, bets = _ordered_floor(spark, 4)
-    cards.write.parquet(str(tmp_path / "cards"))
-    bets.write.parquet(str(tmp_path / "bets"))
-    # small Arrow batches: every key's rows reach the stateful stages in several frames
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        for scope in ("table", "key"):
-            out = str(tmp_path / f"out-{scope}")
-            _run(spark, str(tmp_path / "cards"), str(tmp_path / "bets"), out, scope, max_files=None)
-            streamed = spark_rows(spark.read.parquet(f"{out}/scored"))
-            assert streamed == spark_rows(S.scored_bets(cards, bets, scope=scope))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    cards.unionByName(cards.limit(20)).write.parquet(str(tmp_path / "cards"))
+    bets.unionByName(bets.limit(20)).write.parquet(str(tmp_path / "bets"))
+    detector = StreamDetector(spark, str(tmp_path / "out"), scope=scope)
+    applied = detector.run(stream_log(spark, "dealt_cards", str(tmp_path / "cards")), stream_log(spark, "wagers", str(tmp_path / "bets")))
+    assert spark_rows(steps.scores(applied)) == spark_rows(S.scored_bets(cards, bets, scope=scope))
+
+
+def test_running_counts_of_a_stream_equal_a_plain_sum(spark, data_root):
+    weights = dict.fromkeys("23456", 1) | dict.fromkeys(["10", "J", "Q", "K", "A"], -1)
+    sf, count, want = f"{data_root}/sf0.001", {}, set()
+    cards = {r.seq: r for r in spark.read.parquet(f"{sf}/dealt_cards.parquet").collect()}
+    for card in sorted(cards.values(), key=lambda r: (r.arrived_at, r.seq)):
+        table = card.table_id or 1
+        count[table] = count.get(table, 0) + weights.get(card.face, 0)
+        want.add((table, card.seq, count[table]))
+    got = streams.stream_running_count(spark, sf).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
 def test_incremental_days_rerun_without_double_counting(spark, data_root):
@@ -100,7 +131,7 @@ def test_incremental_days_rerun_without_double_counting(spark, data_root):
     root = fresh_dir(spark, "incremental-test")
     first = spark_rows(run_incremental(spark, cards, bets, root))
     days = sorted(r[0] for r in cards.select(F.to_date("arrived_at")).distinct().collect())
-    run_day(spark, cards, bets, days[1], root, days[0])
+    run_day(spark, cards, bets, days[1], root)
     again = spark_rows(run_incremental(spark, cards, bets, root))
     cols, want = duck_rows(duck(sf), Q.DETECT_STREAM)
     assert first == again == want
@@ -122,6 +153,22 @@ def test_daily_runs_need_no_earlier_days_of_the_logs(spark, data_root):
     assert spark_rows(found) == spark_rows(want) != []
 
 
+@pytest.mark.parametrize("rest_only", [True, False])
+def test_a_day_that_has_begun_is_finished_by_the_next_run(spark, data_root, rest_only):
+    sf = f"{data_root}/sf0.001"
+    logs = [spark.read.schema(schema).parquet(f"{sf}/{name}.parquet") for name, schema in (("dealt_cards", DEALT_CARDS), ("wagers", WAGERS))]
+    # The busiest day, cut at its middle arrival.
+    busy, middle = logs[1].groupBy(F.to_date("arrived_at").alias("day")).agg(F.percentile_approx("arrived_at", 0.5), F.count("*").alias("n")).orderBy(F.desc("n")).first()[:2]
+    begun, ended = F.col("arrived_at") < F.lit(middle), F.to_date("arrived_at") <= F.lit(busy)
+    rules, whole, daily = Rules(threshold=2), fresh_dir(spark, "incremental-test"), fresh_dir(spark, "incremental-test")
+    want = run_incremental(spark, *(log.where(ended) for log in logs), whole, rules)
+    first = run_incremental(spark, *(log.where(begun) for log in logs), daily, rules).count()
+    later = [log.where(ended & ~begun if rest_only else ended) for log in logs]
+    for _ in range(2):
+        found = spark_rows(run_incremental(spark, *later, daily, rules))
+        assert found == spark_rows(want) and 0 < first < len(found)
+
+
 def test_stream_lines_equal_reference_sql(spark, data_root):
     sf = f"{data_root}/sf0.001"
     assert spark_rows(streams.stream_lines(spark, sf)) == duck_rows(duck(sf), Q.STREAM_LINES)[1]
@@ -136,40 +183,6 @@ def test_outputs_and_corrections_equal_reference_sql(spark, data_root, name):
     assert spark_rows(got) == want
 
 
-def test_batched_stream_restarts_and_splits_hot_keys(spark, data_root, tmp_path):
-    from pitboss.model import Tuning
-    from pitboss.streaming import batched
-
-    sf = f"{data_root}/sf0.001"
-    staged = tmp_path / "staged"
-    n_cards = _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
-    n_bets = _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
-    live = tmp_path / "live"
-    (live / "cards").mkdir(parents=True)
-    (live / "bets").mkdir(parents=True)
-    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
-
-    def run():
-        cards = stream_log(spark, "dealt_cards", str(live / "cards") + "/*", max_files_per_trigger=4)
-        bets = stream_log(spark, "wagers", str(live / "bets") + "/*", max_files_per_trigger=4)
-        batched.detect_in_batches(spark, cards, bets, root, checkpoint, tuning=Tuning(rows_per_task=100)).awaitTermination()
-
-    half = min(n_cards, n_bets) // 2
-    for i in range(half):
-        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
-        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
-    run()
-    for i in range(half, n_cards):
-        (staged / "cards" / f"{i:03d}").rename(live / "cards" / f"{i:03d}")
-    for i in range(half, n_bets):
-        (staged / "bets" / f"{i:03d}").rename(live / "bets" / f"{i:03d}")
-    run()
-    got = spark_rows(batched.alerts(spark, root))
-    cols, want = duck_rows(duck(sf), Q.DETECT_STREAM)
-    assert len(got) == len(set(got))
-    assert got == want
-
-
 def test_wager_ingest_restart_writes_each_wager_once(spark, data_root, tmp_path):
     from pitboss.streaming.ingest import start_wager_ingest
 
@@ -199,72 +212,40 @@ def test_wager_ingest_restart_writes_each_wager_once(spark, data_root, tmp_path)
     assert spark.read.parquet(f"{out}/quarantine").count() == bad
 
 
-def test_bounded_dedupe_horizon_gives_the_same_scores(spark, tmp_path):
-    cards, bets = _ordered_floor(spark, 9)
-    cards.unionByName(cards.limit(20)).write.parquet(str(tmp_path / "cards"))
-    bets.unionByName(bets.limit(20)).write.parquet(str(tmp_path / "bets"))
-    out = str(tmp_path / "out")
-    c = stream_log(spark, "dealt_cards", str(tmp_path / "cards"))
-    b = stream_log(spark, "wagers", str(tmp_path / "bets"))
-    q = D.run_to_table(spark, D.stream_scores(c, b, horizon="1 day"), f"{out}/scored", f"{out}/checkpoint")
-    q.awaitTermination()
-    assert spark_rows(spark.read.parquet(f"{out}/scored")) == spark_rows(S.scored_bets(cards, bets))
-
+def test_wagers_are_told_apart_within_a_horizon(spark, tmp_path):
+    from pitboss.streaming.ingest import start_wager_ingest
 
-def test_batched_stream_writes_every_line_once(spark, data_root, tmp_path):
-    from pitboss.streaming import batched
+    _, bets = _ordered_floor(spark, 9)
+    bets.unionByName(bets.limit(20)).write.parquet(str(tmp_path / "bets"))
+    for query in start_wager_ingest(spark, stream_log(spark, "wagers", str(tmp_path / "bets")), str(tmp_path / "out"), "1 day"):
+        query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out" / "wagers")).count() == bets.count()
 
-    sf = f"{data_root}/sf0.001"
-    staged = tmp_path / "staged"
-    _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
-    _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
-    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
-    cards = stream_log(spark, "dealt_cards", str(staged / "cards") + "/*", max_files_per_trigger=8)
-    bets = stream_log(spark, "wagers", str(staged / "bets") + "/*", max_files_per_trigger=8)
-    batched.detect_in_batches(spark, cards, bets, root, checkpoint, lines=True).awaitTermination()
-    con = duck(sf)
-    n_cards = con.execute("SELECT count(DISTINCT seq) FROM dealt_cards").fetchone()[0]
-    n_bets = con.execute(
-        "SELECT count(DISTINCT wager_id) FROM wagers WHERE player_id IS NOT NULL AND amount IS NOT NULL"
-    ).fetchone()[0]
-    _, alerts = duck_rows(con, Q.DETECT_STREAM)
-    assert spark.read.text(f"{root}/lines/count").count() == n_cards
-    assert spark.read.text(f"{root}/lines/bet").count() == n_bets
-    alert_lines = spark.read.text(f"{root}/lines/alert").collect()
-    assert len(alert_lines) == len(alerts)
-    assert all(r.value.startswith("!!!!!!!!!! Player ") for r in alert_lines)
-
-
-def test_batched_stream_in_key_scope_with_split_global_count(spark, data_root, tmp_path):
-    from pitboss.model import Tuning
-    from pitboss.streaming import batched
 
+def test_every_line_is_written_once(spark, data_root, tmp_path):
     sf = f"{data_root}/sf0.001"
-    staged = tmp_path / "staged"
-    _split_by_arrival(spark, sf, "dealt_cards", DEALT_CARDS, str(staged / "cards"))
-    _split_by_arrival(spark, sf, "wagers", WAGERS, str(staged / "bets"))
-    root, checkpoint = str(tmp_path / "steps"), str(tmp_path / "checkpoint")
-    cards = stream_log(spark, "dealt_cards", str(staged / "cards") + "/*", max_files_per_trigger=6)
-    bets = stream_log(spark, "wagers", str(staged / "bets") + "/*", max_files_per_trigger=6)
-    query = batched.detect_in_batches(
-        spark, cards, bets, root, checkpoint, tuning=Tuning(rows_per_task=100), scope="key"
-    )
-    query.awaitTermination()
-    cols, want = duck_rows(duck(sf), Q.DETECT_STREAM_KEY_SCOPE)
-    assert spark_rows(batched.alerts(spark, root)) == want
-
+    logs = LiveLogs(spark, sf, tmp_path)
+    detector = StreamDetector(spark, str(tmp_path / "out"), lines=True)
+    for days in ((4, 12), (None, None)):
+        logs.arrive(*days)
+        logs.run(detector, max_files=5)
+    found = [("count", r.value) for r in detector.written_lines("count").collect()]
+    found += [(kind, r.value) for kind in ("bet", "alert") for r in detector.written_lines(kind).collect()]
+    assert sorted(found) == duck_rows(duck(sf), Q.STREAM_LINES)[1]
 
-def test_key_scope_job_splits_the_count_all_cards_share(spark, data_root, monkeypatch):
-    from pitboss.streaming import batched
 
-    sf, split, plan = f"{data_root}/sf0.001", [], batched.plan_splits
+@pytest.mark.parametrize("scope, query", [("table", Q.DETECT_STREAM), ("key", Q.DETECT_STREAM_KEY_SCOPE)])
+def test_hot_keys_are_split_inside_micro_batches(spark, data_root, tmp_path, monkeypatch, scope, query):
+    sf, split, plan = f"{data_root}/sf0.001", set(), steps.plan_splits
 
     def planned(stages, rows_per_task):
-        splits = plan(stages, 100)
-        split.extend(name for name in stages if splits.get(name))
+        splits = plan(stages, rows_per_task)
+        split.update(name for name in stages if splits.get(name))
         return splits
 
-    monkeypatch.setattr(batched, "plan_splits", planned)
-    got = spark_rows(streams.detect_stream_key_scope(spark, sf))
-    assert "global" in split
-    assert got == duck_rows(duck(sf), Q.DETECT_STREAM_KEY_SCOPE)[1]
+    monkeypatch.setattr(steps, "plan_splits", planned)
+    logs = LiveLogs(spark, sf, tmp_path)
+    logs.arrive()
+    detector = StreamDetector(spark, str(tmp_path / "out"), tuning=Tuning(rows_per_task=100), scope=scope)
+    assert spark_rows(steps.alerts(logs.run(detector, max_files=4))) == duck_rows(duck(sf), query)[1]
+    assert split == ({"table", "player", "global"} if scope == "key" else {"table", "player"})
