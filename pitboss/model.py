@@ -110,8 +110,8 @@ DEFAULT_TABLE = 1
 
 # Text lines printed for counts, bets and alerts.
 COUNT_LINE_PREFIX = "Count: "
-ALERT_LINE_OPEN = "!" * 10 + " Player "
-ALERT_LINE_CLOSE = " IS CHEATING" + "!" * 6
+ALERT_LINE_OPEN = "!!!!!!!!!! Player "
+ALERT_LINE_CLOSE = " IS CHEATING!!!!!!"
 
 FEED_CARD_TOPIC = "etable.cards"
 FEED_BET_TOPIC = "etable.bets"
@@ -120,6 +120,7 @@ FEED_HEARTBEAT_TOPIC = "etable.heartbeat"
 # Verdicts of surveillance reviews.
 VERDICT_COUNTER = "advantage_play"
 VERDICT_CLEARED = "cleared"
+VERDICT_OPEN = "inconclusive"
 
 
 @dataclass(frozen=True)

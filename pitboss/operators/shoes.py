@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboss.functions import hi_lo_weight
-from pitboss.model import Rules
+from pitboss.model import VERDICT_COUNTER, VERDICT_OPEN, Rules
 from pitboss.operators.ordered import Split, running_sums, with_range
 from pitboss.operators.reports import shoe_summary
 
 RECENT_BETS = 100
 BETS_PER_BLOCK = 1_000_000
+PLAY_ORDER = ["seq", "table_id", "wager_id"]
 
 
 def on_shoes(dealt_cards: DataFrame, bets: DataFrame, wager_shoes: DataFrame) -> DataFrame:
@@ -52,6 +53,31 @@ def _in_blocks(bets: DataFrame, order: list[str], split: Split | None) -> DataFr
     )
 
 
+def _recent_bets() -> WindowSpec:
+    return Window.partitionBy("player_id", "block").orderBy(*PLAY_ORDER).rowsBetween(1 - RECENT_BETS, 0)
+
+
+def recent_stakes(dealt_cards: DataFrame, bets: DataFrame, wager_shoes: DataFrame, floor_tables: DataFrame, player_split: Split | None = None) -> DataFrame:
+    """Every bet with its shoe's count, its ``stake`` and the mean stake of the player's last 100 bets.
+
+    ``bets`` are ``bet_rows``.  Stakes are in tenths of the table's smallest bet, so tables
+    can be compared; tables without one are left out.  ``block`` and ``leads`` are those of ``_in_blocks``.
+    """
+    seen = on_shoes(dealt_cards, bets.dropDuplicates(["wager_id"]), wager_shoes).where("wager_id IS NOT NULL")
+    units = floor_tables.where("min_bet > 0").select("table_id", "min_bet")
+    staked = seen.join(units, "table_id").select(
+        "wager_id", "table_id", "seq", "player_id", "shoe_count", F.expr("10 * amount div min_bet").alias("stake")
+    )
+    sums = {"total": F.sum("stake").over(_recent_bets()), "n": F.count("stake").over(_recent_bets())}
+    return _in_blocks(staked, PLAY_ORDER, player_split).withColumns(sums).withColumn("recent_avg", F.expr("total div n")).drop("total", "n")
+
+
+def _against_recent(pivot: int, margin: int) -> Column:
+    """Whether a stake is low on a poor shoe or high on a rich one, against the recent mean."""
+    above = F.col("stake") - F.col("recent_avg")
+    return ((F.col("shoe_count") < pivot) & (-above >= margin)) | ((F.col("shoe_count") > pivot) & (above >= margin))
+
+
 def score_on_shoes(
     dealt_cards: DataFrame,
     bets: DataFrame,
@@ -60,35 +86,46 @@ def score_on_shoes(
     rules: Rules = Rules(),
     player_split: Split | None = None,
 ) -> DataFrame:
-    """Every bet judged by the count of its own shoe and the player's last 100 bets.
+    """Every bet judged by the count of its own shoe and the player's last 100 bets (``recent_stakes``).
 
-    ``bets`` are ``bet_rows``.  Stakes are in tenths of the table's smallest bet, so tables
-    can be compared; tables without one are left out.  A bet is suspicious by the same rule
-    as on the table count, but against the mean of the recent bets, and a player alerts while
-    more than ``rules.threshold`` of these are suspicious, so an alert can end.
+    A bet is suspicious by the same rule as on the table count, but against the mean of the recent
+    bets, and a player alerts while more than ``rules.threshold`` of these are suspicious, so an alert can end.
     """
-    seen = on_shoes(dealt_cards, bets.dropDuplicates(["wager_id"]), wager_shoes).where("wager_id IS NOT NULL")
-    units = floor_tables.where("min_bet > 0").select("table_id", "min_bet")
-    staked = seen.join(units, "table_id").select(
-        "wager_id", "table_id", "seq", "player_id", "shoe_count", F.expr("10 * amount div min_bet").alias("stake")
-    )
-    order = ["seq", "table_id", "wager_id"]
-    recent = Window.partitionBy("player_id", "block").orderBy(*order).rowsBetween(1 - RECENT_BETS, 0)
-    above = F.col("stake") - F.col("recent_avg")
-    suspicious = ((F.col("shoe_count") < rules.pivot) & (-above >= rules.margin)) | (
-        (F.col("shoe_count") > rules.pivot) & (above >= rules.margin)
-    )
     return (
-        _in_blocks(staked, order, player_split)
-        .withColumns({"total": F.sum("stake").over(recent), "n": F.count("stake").over(recent)})
-        .withColumn("recent_avg", F.expr("total div n"))
-        .withColumn("is_suspicious", suspicious)
-        .withColumn("recent_sus", F.count(F.when(F.col("is_suspicious"), 1)).over(recent))
+        recent_stakes(dealt_cards, bets, wager_shoes, floor_tables, player_split)
+        .withColumn("is_suspicious", _against_recent(rules.pivot, rules.margin))
+        .withColumn("recent_sus", F.count_if("is_suspicious").over(_recent_bets()))
         .where("NOT leads")
-        .select(*staked.columns, "recent_avg", "is_suspicious", "recent_sus", (F.col("recent_sus") > rules.threshold).alias("is_alert"))
+        .drop("block", "leads")
+        .withColumn("is_alert", F.col("recent_sus") > rules.threshold)
     )
 
 
+def tune_on_shoes(stakes: DataFrame, verdicts: DataFrame, pivots: list[int], margins: list[int], thresholds: list[int]) -> DataFrame:
+    """How well each setting of ``score_on_shoes`` tells counters from other reviewed players.
+
+    ``stakes`` are ``recent_stakes`` and ``verdicts`` the players' ``latest_verdicts``; inconclusive ones are
+    left out.  A player is flagged if they ever alert.  The mean stakes do not depend on the
+    setting, so one pass tallies the suspicious bets of all pivots and margins side by side, and
+    a player's highest tallies decide every threshold.
+    """
+    tallies = {(p, m): f"tally_{p}_{m}" for p in pivots for m in margins}
+    tallied = stakes.withColumns({name: F.count_if(_against_recent(*setting)).over(_recent_bets()) for setting, name in tallies.items()})
+    highest = tallied.where("NOT leads").groupBy("player_id").agg(*(F.max(name).alias(name) for name in tallies.values()))
+    judged = verdicts.where(F.col("verdict") != VERDICT_OPEN).select("player_id", (F.col("verdict") == VERDICT_COUNTER).alias("counter"))
+    judged = judged.join(highest, "player_id", "left")
+    rows = []
+    for (pivot, margin), name in tallies.items():
+        for threshold in thresholds:
+            flagged = F.coalesce(F.col(name) > threshold, F.lit(False))
+            cells = {"tp": flagged & F.col("counter"), "fp": flagged & ~F.col("counter"), "fn": ~flagged & F.col("counter"), "tn": ~flagged & ~F.col("counter")}
+            setting = (F.lit(v).cast("long").alias(c) for c, v in (("pivot", pivot), ("margin", margin), ("threshold", threshold)))
+            rows.append(F.struct(*setting, *(F.count_if(met).alias(c) for c, met in cells.items())))
+    counted = judged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    share = lambda other: F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col(other)).cast("double"))
+    return counted.withColumns({"precision": share("fp"), "recall": share("fn")})
+
+
 def shoe_penetration(dealt_cards: DataFrame, floor_tables: DataFrame) -> DataFrame:
     """Per shoe and decks dealt: after how many cards each true count held, and how deep the shoe went.
 

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pitboss.operators import scoring as S
 from pitboss.operators import shoes
 from pitboss.operators.ordered import plan_splits
+from pitboss.operators.reviews import latest_verdicts
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
 
+# The settings that ``tune_detector`` compares.
+PIVOTS, MARGINS, THRESHOLDS = [5, 10, 15], [5, 10, 15], [10, 20, 30, 40, 50]
+
 
 def detect_shoe_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bet scored on its shoe's count and the player's recent bets.
@@ -27,6 +31,15 @@ def detect_shoe_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def tune_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of 45 settings of the shoe-count detection against review verdicts."""
+    floor = Floor(spark, data_dir)
+    bets = S.bet_rows(floor.wagers)
+    split = plan_splits({"player": (bets, ["player_id"], "seq")}, floor.tuning.rows_per_task)["player"]
+    stakes = shoes.recent_stakes(floor.dealt_cards, bets, floor.wager_shoes, floor.floor_tables, split)
+    return shoes.tune_on_shoes(stakes, latest_verdicts(floor.case_reviews), PIVOTS, MARGINS, THRESHOLDS)
+
+
 def shoe_penetration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shoe, how deep it was dealt and which true counts held at each depth."""
     floor = Floor(spark, data_dir)

@@ -10,7 +10,7 @@ cards AS (
   FROM cards WINDOW w AS (PARTITION BY shoe_id ORDER BY seq)
 ), known AS (SELECT DISTINCT wager_id, shoe_id FROM wager_shoes WHERE shoe_id IS NOT NULL)"""
 
-DETECT_SHOE_COUNT = f"""
+_AVERAGED = f"""
 WITH {_COUNTED}, bets AS (
   SELECT b.wager_id, b.table_id, b.seq, b.player_id, k.shoe_id, 10 * b.amount // f.min_bet AS stake
   FROM (SELECT DISTINCT wager_id, table_id, seq, player_id, amount FROM wagers
@@ -23,7 +23,9 @@ WITH {_COUNTED}, bets AS (
 ), averaged AS (
   SELECT *, CAST(sum(stake) OVER w // count(*) OVER w AS BIGINT) AS recent_avg FROM seen
   WINDOW w AS (PARTITION BY player_id ORDER BY seq, table_id, wager_id ROWS 99 PRECEDING)
-), judged AS (
+)"""
+
+DETECT_SHOE_COUNT = f"""{_AVERAGED}, judged AS (
   SELECT *, (shoe_count < 10 AND recent_avg - stake >= 5) OR (shoe_count > 10 AND stake - recent_avg >= 5) AS is_suspicious
   FROM averaged
 ), tallied AS (
@@ -35,6 +37,29 @@ SELECT wager_id, table_id, seq, player_id, shoe_count, stake, recent_avg, is_sus
        recent_sus > 50 AS is_alert
 FROM tallied"""
 
+TUNE_DETECTOR = f"""{_AVERAGED}, settings AS (
+  SELECT "pivot", margin FROM unnest([5, 10, 15]) p("pivot"), unnest([5, 10, 15]) m(margin)
+), tallied AS (
+  SELECT "pivot", margin, player_id, count(*) FILTER (
+    WHERE (shoe_count < "pivot" AND recent_avg - stake >= margin) OR (shoe_count > "pivot" AND stake - recent_avg >= margin)
+  ) OVER (PARTITION BY "pivot", margin, player_id ORDER BY seq, table_id, wager_id ROWS 99 PRECEDING) AS recent_sus
+  FROM averaged, settings
+), highest AS (SELECT "pivot", margin, player_id, max(recent_sus) AS most FROM tallied GROUP BY ALL
+), verdicts AS (
+  SELECT player_id, verdict = 'advantage_play' AS counter FROM case_reviews WHERE verdict IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY closed_at DESC NULLS LAST, review_id DESC) = 1 AND verdict <> 'inconclusive'
+), judged AS (
+  SELECT s."pivot", s.margin, threshold, counter, coalesce(h.most > threshold, false) AS flagged
+  FROM settings s CROSS JOIN unnest([10, 20, 30, 40, 50]) t(threshold) LEFT JOIN verdicts v ON true
+  LEFT JOIN highest h ON h."pivot" = s."pivot" AND h.margin = s.margin AND h.player_id = v.player_id
+), confusion AS (
+  SELECT CAST("pivot" AS BIGINT) AS "pivot", CAST(margin AS BIGINT) AS margin, CAST(threshold AS BIGINT) AS threshold,
+         count(*) FILTER (WHERE flagged AND counter) AS tp, count(*) FILTER (WHERE flagged AND NOT counter) AS fp,
+         count(*) FILTER (WHERE NOT flagged AND counter) AS fn, count(*) FILTER (WHERE NOT flagged AND NOT counter) AS tn
+  FROM judged GROUP BY ALL
+)
+SELECT *, tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall FROM confusion"""
+
 SHOE_PENETRATION_REPORT = f"""
 WITH {_COUNTED}, tables AS (
   SELECT shoe_id, arg_max(table_id, (n, -table_id)) AS table_id, CAST(sum(n) AS BIGINT) AS n_cards FROM (

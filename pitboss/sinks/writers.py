@@ -1,11 +1,14 @@
-"""Table and text writers with retry-safe (overwrite) semantics."""
+"""Table and text writers that can be run again after a failure."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.session import fresh_dir, path_exists
+from pitboss.session import path_exists
 
 
 def write_table(
@@ -41,23 +44,20 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def merge_rows(rows: DataFrame, path: str, identity: list[str], partition: str | None = None) -> DataFrame:
-    """Add ``rows`` to the table at ``path``, one row per ``identity``; returns the table.
+    """Add to the table at ``path`` those ``rows``, one per ``identity``, that it does not hold; returns the table.
 
-    A stored row and a repeated delivery of it share the ``partition`` (a date), so only
-    the partitions that ``rows`` touches are read and replaced.  They are written in full
-    elsewhere first: a merge that is interrupted can simply be run again.
+    Nothing stored is ever written again.  Of an interrupted merge, all or some of the new rows
+    are there; running it again adds the others.  A stored row and a repeated delivery of it share
+    the ``partition`` (a date), so only the dates of ``rows`` are searched.
     """
-    spark = rows.sparkSession
-    staged = fresh_dir(spark, "merge")
-    merged = rows
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        stored = spark.read.parquet(path).select(*rows.columns)
+    spark, new = rows.sparkSession, rows
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
         if partition:
             dates = [r[0] for r in rows.select(partition).distinct().collect()]  # one for each day
             stored = stored.where(F.col(partition).isin(dates) | F.col(partition).isNull())
-        merged = stored.unionByName(rows).dropDuplicates(identity)
-    if partition:
-        merged = merged.sortWithinPartitions(partition)  # one open file at a time
-    merged.write.mode("overwrite").parquet(staged)
-    write_table(spark.read.schema(rows.schema).parquet(staged), path, [partition] if partition else None)
-    return spark.read.parquet(path).select(*rows.columns)
+        held = stored.select(*(F.col(c).alias(f"_stored_{c}") for c in identity))
+        new = rows.join(held, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in identity)), "left_anti")
+    writer = new.write.mode("append")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

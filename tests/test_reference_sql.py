@@ -98,12 +98,13 @@ JOBS.update(
 JOBS.update(
     {
         name: (getattr(shoes, name), getattr(shoes_sql, name.upper()))
-        for name in ["detect_shoe_count", "shoe_penetration_report", "back_counting_report"]
+        for name in ["detect_shoe_count", "tune_detector", "shoe_penetration_report", "back_counting_report"]
     }
 )
 
 CORE = [
     "detect_shoe_count",
+    "tune_detector",
     "shoe_penetration_report",
     "back_counting_report",
     "scored_bets",

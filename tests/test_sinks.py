@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pitboss.sinks import materialize, write_lines, write_table
+import pytest
+from pyspark.sql import functions as F
+
+from pitboss.sinks import materialize, merge_rows, write_lines, write_table
 
 
 def test_repeated_writes_leave_one_copy(spark, tmp_path):
@@ -23,3 +26,19 @@ def test_partitioned_rewrite_keeps_other_partitions(spark, tmp_path):
     write_table(again, path, ["day"])
     got = sorted((r.id, r.day) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (3, "b")]
+
+
+@pytest.mark.parametrize("partition", [None, "day"])
+def test_an_interrupted_merge_loses_nothing_and_can_be_run_again(spark, tmp_path, partition):
+    path, rows = str(tmp_path / "t"), lambda ids: spark.createDataFrame([(n, f"d{n % 3}", None) for n in ids], "id long, day string, note string")
+    held = lambda: sorted(r.id for r in spark.read.parquet(path).collect())
+    merge_rows(rows([1, 2, 3]), path, ["id"], partition)
+    fails = rows([2, 3, 4, 5]).withColumn("note", F.when(F.col("id") == 5, F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        merge_rows(fails, path, ["id"], partition)
+    assert held()[:3] == [1, 2, 3]
+    # Of a merge that stopped while its files were moved into place, some rows are there.
+    merge_rows(rows([4]), path, ["id"], partition)
+    for _ in range(2):
+        merged = merge_rows(rows([2, 3, 4, 5]), path, ["id", "note"], partition)
+    assert held() == [1, 2, 3, 4, 5] and merged.columns == ["id", "day", "note"]
