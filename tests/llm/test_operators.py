@@ -213,14 +213,23 @@ def test_toxic_words_of_few_texts_count_in_a_large_corpus(spark):
 
 
 def test_toxic_texts_count_unless_drawn_for_the_margin(spark):
-    # Made-up marks, each in six toxic texts, just above the discount.
+    # Made-up marks, each in six toxic texts.
     docs = frame(spark, [prose(n, 30) + (f" vile{n // 6}" if n < 240 else "") for n in range(600)])
     labels = spark.createDataFrame([(n, int(n < 240)) for n in range(600)], "doc_id long, toxic int")
-    model = toxicity.learn_toxicity(docs, labels, sample_rows=6)
+    model = toxicity.learn_toxicity(docs, labels)
     got = by_id(toxicity.margins(frame(spark, [f"amber vile{n}" for n in range(40)] + ["amber other"]), model))
     assert np.mean([got[n].margin > got[40].margin + 0.5 for n in range(40)]) > 0.8
 
 
+def test_a_word_of_two_toxic_texts_changes_a_score(spark):
+    # Made-up marks, each in two toxic texts.
+    docs = frame(spark, [prose(n, 30) + (f" vile{n // 2}" if n < 200 else "") for n in range(600)])
+    labels = spark.createDataFrame([(n, int(n < 200)) for n in range(600)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    got = by_id(toxicity.margins(frame(spark, [f"amber vile{n}" for n in range(100)] + ["amber other"]), model))
+    assert np.mean([got[n].margin > got[100].margin for n in range(100)]) > 0.8
+
+
 def test_pipeline(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
