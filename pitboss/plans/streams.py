@@ -23,7 +23,9 @@ from pitboss.operators.alerts import correct_alerts as corrections
 from pitboss.plans.detection import detect_batch
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
+from pitboss.sources.logs import stream_log
 from pitboss.streaming import feed as SF
+from pitboss.streaming.activity import hourly_activity
 from pitboss.streaming.detector import StreamDetector
 from pitboss.streaming.run import run_to_table
 
@@ -104,24 +106,20 @@ def stream_feed_parse(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.parquet(f"{out}/accepted")
 
 
-def table_activity_from(spark: SparkSession, log_folder: str, out: str | None = None) -> DataFrame:
-    """Hourly activity per table from the bet-log files arriving in ``log_folder``.
+def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None = None, log_ends: bool | None = None) -> DataFrame:
+    """Hourly activity per table from the streamed bet log.
 
-    Windows are emitted once final; those still open when the available input
-    ends stay in the checkpointed state until later bets or clock ticks close
-    them.
+    A window is written once no further bet can count for it.  When the log ends, a clock tick after
+    its last bet closes all windows; a mere stop leaves them open for the next run with the same ``out``.
+    Unless ``log_ends`` says otherwise, the log of a fresh folder is complete and that of a given one goes on.
     """
-    from pitboss.sources.logs import stream_log
-    from pitboss.streaming.activity import hourly_activity
-
-    return _run(spark, hourly_activity(stream_log(spark, "wagers", log_folder)), "table-activity", out)
-
-
-def stream_table_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Hourly activity per table from the streamed bet log of a floor folder."""
-    from pitboss.streaming.activity import hourly_activity
-
-    return _run(spark, hourly_activity(Floor(spark, data_dir).stream("wagers")), "table-activity", out)
+    floor, log_ends = Floor(spark, data_dir), out is None if log_ends is None else log_ends
+    out = out or fresh_dir(spark, "table-activity")
+    last = floor.wagers.agg(F.max("placed_at").alias("placed_at")) if log_ends else floor.wagers.where(F.lit(False))
+    closing = last.select((F.col("placed_at") + F.expr("INTERVAL 2 HOURS")).alias("placed_at"))
+    closing.withColumn("arrived_at", F.col("placed_at")).write.mode("append").parquet(f"{out}/ticks")
+    feed = floor.stream("wagers").unionByName(stream_log(spark, "wagers", f"{out}/ticks"))
+    return _run(spark, hourly_activity(feed), "table-activity", out)
 
 
 def stream_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

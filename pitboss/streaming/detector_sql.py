@@ -119,3 +119,12 @@ STREAM_INGEST_WAGERS = """
 SELECT DISTINCT wager_id, table_id, seat, seq, player_id, amount, placed_at, arrived_at,
        CAST(timezone('UTC', placed_at) AS DATE) AS placed_date
 FROM wagers WHERE amount IS NOT NULL"""
+
+STREAM_TABLE_ACTIVITY = """
+WITH ok AS (
+  SELECT DISTINCT * FROM wagers WHERE arrived_at - placed_at <= INTERVAL 1 HOUR
+)
+SELECT table_id, date_trunc('hour', timezone('UTC', placed_at)) AT TIME ZONE 'UTC' AS window_start,
+       count(*) AS n_bets, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount,
+       count(DISTINCT player_id) AS n_players
+FROM ok GROUP BY ALL"""

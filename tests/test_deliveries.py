@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pitboss.operators import learning
 from pitboss.operators.graph import connected_components
 from pitboss.operators.reports import duplicate_deliveries
-from pitboss.plans import ingest, streams
+from pitboss.plans import ingest, people, streams
 from pitboss.plans.floor import Floor
 from pitboss.sources import feed
+from pitboss.streaming import detector_sql
+from tests.helpers import duck, duck_rows, spark_rows
 
 
 def rows_of(df):
@@ -76,6 +78,27 @@ def test_streaming_jobs_resume_with_the_files_that_arrived_since(spark, data_roo
     assert rows_of(table) == rows_of(job(spark, floor))
 
 
+def test_windows_stay_open_until_the_log_ends(spark, data_root, tmp_path):
+    floor, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    want = duck_rows(duck(floor), detector_sql.STREAM_TABLE_ACTIVITY)[1]
+    log = spark.read.parquet(f"{floor}/wagers.parquet")
+    middle = log.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    found = []
+    for later in (False, True):
+        log.where((F.col("arrived_at") > F.lit(middle)) == F.lit(later)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/floor/wagers.parquet")
+        found.append(spark_rows(streams.stream_table_activity(spark, f"{tmp_path}/floor", out, log_ends=later)))
+    assert 0 < len(found[0]) < len(found[1]) and found[1] == want
+    assert spark_rows(streams.stream_table_activity(spark, floor)) == want
+
+
+def test_profiles_keep_what_earlier_deliveries_brought(spark, data_root, tmp_path):
+    updates = spark.read.parquet(f"{data_root}/sf0.001/player_updates.parquet")
+    for half in (1, 0):
+        updates.where(F.col("change_id") % 2 == half).write.parquet(f"{tmp_path}/{half}/player_updates.parquet")
+        merged = people.upsert_player_profiles(spark, f"{tmp_path}/{half}", str(tmp_path / "profiles"))
+    assert rows_of(merged) == rows_of(people.upsert_player_profiles(spark, f"{data_root}/sf0.001"))
+
+
 def test_feed_payloads_are_whole_objects_with_dated_times(spark):
     # Made-up messages.
     card = '{{"table": 1, "seq": 1, "face": "K", "shoe": 1, "dealt_at": "{}"}}'
