@@ -7,6 +7,7 @@
   per-player scoring.
 * ``steps``: scoring step by step in arrival order, for daily runs and streams.
 * ``shoes``: play against the count of each shoe, and the choice of its settings.
+* ``following``: stretches of play that follow the count, by player or by seat, and called-in players.
 * ``alerts``: threshold and ratio rules, first alerts, per-player summaries.
 * ``reports``: data quality, shoe integrity and count analytics.
 * ``truecount``: the shoe in play and its true count for every bet.

@@ -279,6 +279,22 @@ def carry_last(
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
 
 
+def running_least(df: DataFrame, keys: list[str], order: list[str], value: str, out: str, split: Split | None) -> DataFrame:
+    """Add ``out``: the least ``value`` per key up to and including each row, in ``order``.
+
+    With a split, the least value of a key's earlier ranges is joined back on ``(key, range)``.
+    """
+    local = df.withColumn(out, F.min(value).over(_frame(keys, order, split)))
+    if split is None:
+        return local
+    part = _partition(keys, split)
+    local = checkpointed(local)
+    lows = local.groupBy(*part).agg(F.min(value).alias("_low"))
+    prior = Window.partitionBy(*keys).orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lows.select(*part, F.min("_low").over(prior).alias("_carry")).where(F.col("_carry").isNotNull())
+    return _attach(local, carried, part).withColumn(out, F.least(out, "_carry")).drop("_carry")
+
+
 def previous_value(
     df: DataFrame,
     keys: list[str],

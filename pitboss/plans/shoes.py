@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.operators import scoring as S
-from pitboss.operators import shoes
+from pitboss.operators import following, shoes
 from pitboss.operators.ordered import plan_splits
 from pitboss.operators.reviews import latest_verdicts
 from pitboss.plans.floor import Floor
@@ -50,3 +50,25 @@ def back_counting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, whether they play only while the shoe is rich."""
     floor = Floor(spark, data_dir)
     return shoes.back_counting(floor.dealt_cards, floor.wagers, floor.wager_shoes)
+
+
+def counting_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player, from when to when they staked as a card counter would."""
+    floor = Floor(spark, data_dir)
+    bets = S.bet_rows(floor.wagers, extra=("placed_at",))
+    split = plan_splits({"player": (bets, ["player_id"], "seq")}, floor.tuning.rows_per_task)["player"]
+    return following.counting_stretches(floor.dealt_cards, bets, floor.wager_shoes, floor.floor_tables, split)
+
+
+def uncarded_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sittings without a player card whose stakes followed the count."""
+    floor = Floor(spark, data_dir)
+    seated = floor.wagers.where("seat IS NOT NULL")
+    split = plan_splits({"seat": (seated, ["table_id", "seat"], "seq")}, floor.tuning.rows_per_task)["seat"]
+    return following.uncarded_counters(floor.dealt_cards, seated, floor.wager_shoes, floor.floor_tables, split)
+
+
+def called_in_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of players of whom one joins rich shoes with large stakes after the other bet small there."""
+    floor = Floor(spark, data_dir)
+    return following.called_in_players(floor.dealt_cards, S.bet_rows(floor.wagers), floor.wager_shoes, floor.floor_tables)

@@ -92,3 +92,76 @@ WITH {_COUNTED}, bets AS (
 )
 SELECT player_id, n_bets, n_shoes, mean_played, mean_dealt, mean_played - mean_dealt AS advantage
 FROM bet JOIN dealt USING (player_id)"""
+
+
+# Bets of ``play`` with a score: 1 at the counting stake, -1 off it, 0 where the count tells nothing.
+_FOLLOWED = """
+staked AS (
+  SELECT p.*, k.shoe_id, f.min_bet, f.max_bet FROM play p
+  LEFT JOIN floor_tables f ON f.table_id = p.table_id AND f.min_bet > 0
+  LEFT JOIN known k ON k.wager_id = p.wager_id
+), against AS (
+  SELECT s.*, least(min_bet * coalesce(c.shoe_count, 0) // 5, max_bet) AS counting
+  FROM staked s ASOF LEFT JOIN counted c ON s.shoe_id = c.shoe_id AND s.seq >= c.seq
+), followed AS (
+  SELECT *, CASE WHEN counting > min_bet AND amount IS NOT NULL THEN if(amount = counting, 1, -1) ELSE 0 END AS score
+  FROM against
+)"""
+
+COUNTING_STRETCHES = f"""
+WITH {_COUNTED}, play AS (
+  SELECT DISTINCT wager_id, table_id, seq, player_id, amount, placed_at FROM wagers
+  WHERE player_id IS NOT NULL AND amount IS NOT NULL
+), {_FOLLOWED}, summed AS (
+  SELECT player_id, wager_id, placed_at, row_number() OVER w AS n, sum(score) OVER w AS total, total - score AS before
+  FROM followed WHERE score <> 0 WINDOW w AS (PARTITION BY player_id ORDER BY seq, table_id, wager_id)
+), ends AS (
+  SELECT * FROM (SELECT *, min(before) OVER (PARTITION BY player_id ORDER BY n) AS lowest FROM summed)
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY total - lowest DESC, n) = 1
+)
+SELECT e.player_id, CAST(e.total - e.lowest AS BIGINT) AS score, e.n - max(s.n) + 1 AS n_bets,
+       arg_max(s.wager_id, s.n) AS first_wager_id, e.wager_id AS last_wager_id,
+       arg_max(s.placed_at, s.n) AS started_at, e.placed_at AS ended_at
+FROM ends e JOIN summed s ON s.player_id = e.player_id AND s.n <= e.n AND s.before = e.lowest
+WHERE e.total > e.lowest
+GROUP BY e.player_id, e.total, e.lowest, e.n, e.wager_id, e.placed_at"""
+
+UNCARDED_COUNTERS = f"""
+WITH {_COUNTED}, seated AS (
+  SELECT DISTINCT wager_id, table_id, seat, seq, player_id, amount, placed_at FROM wagers WHERE seat IS NOT NULL
+), started AS (
+  SELECT *, coalesce(lag(player_id IS NULL AND placed_at IS NOT NULL) OVER w
+                     AND placed_at - lag(placed_at) OVER w <= INTERVAL 30 MINUTE, false) AS goes_on
+  FROM seated WINDOW w AS (PARTITION BY table_id, seat ORDER BY seq, wager_id)
+), play AS (
+  SELECT * FROM (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (
+    PARTITION BY table_id, seat ORDER BY seq, wager_id ROWS UNBOUNDED PRECEDING) AS sitting FROM started)
+  WHERE player_id IS NULL
+), {_FOLLOWED}, summed AS (
+  SELECT *, sum(score) OVER (PARTITION BY table_id, seat, sitting ORDER BY seq, wager_id) AS total FROM followed
+), gained AS (
+  SELECT *, total - min(total - score) OVER (PARTITION BY table_id, seat, sitting ORDER BY seq, wager_id) AS gain FROM summed
+)
+SELECT arg_min(wager_id, (seq, wager_id)) AS first_wager_id, table_id, seat,
+       arg_min(placed_at, (seq, wager_id)) AS started_at, arg_max(placed_at, (seq, wager_id)) AS ended_at,
+       count(*) AS n_bets, CAST(sum(amount) AS BIGINT) AS total_amount, CAST(max(gain) AS BIGINT) AS score
+FROM gained GROUP BY table_id, seat, sitting HAVING max(gain) > 0"""
+
+CALLED_IN_PLAYERS = f"""
+WITH {_COUNTED}, bets AS (
+  SELECT b.wager_id, b.seq, b.player_id, k.shoe_id, 10 * b.amount // f.min_bet AS stake
+  FROM (SELECT DISTINCT wager_id, table_id, seq, player_id, amount FROM wagers
+        WHERE player_id IS NOT NULL AND amount IS NOT NULL) b
+  JOIN floor_tables f ON f.table_id = b.table_id AND f.min_bet > 0 JOIN known k ON k.wager_id = b.wager_id
+), joined AS (
+  SELECT j.*, coalesce(c.shoe_count, 0) AS shoe_count FROM (
+    SELECT * FROM bets QUALIFY row_number() OVER (PARTITION BY shoe_id, player_id ORDER BY seq, wager_id) = 1) j
+  ASOF LEFT JOIN counted c ON j.shoe_id = c.shoe_id AND j.seq >= c.seq
+), met AS (
+  SELECT b.player_id AS caller_id, j.player_id, j.shoe_id,
+         j.shoe_count > 10 AND j.stake - arg_max(b.stake, (b.seq, b.wager_id)) >= 5 AS called
+  FROM joined j JOIN bets b ON b.shoe_id = j.shoe_id AND b.seq < j.seq AND b.player_id <> j.player_id
+  GROUP BY b.player_id, j.player_id, j.shoe_id, j.shoe_count, j.stake
+)
+SELECT caller_id, player_id, count(*) AS n_joins, count(*) FILTER (WHERE called) AS n_calls
+FROM met GROUP BY caller_id, player_id HAVING n_calls > 0"""

@@ -98,11 +98,22 @@ JOBS.update(
 JOBS.update(
     {
         name: (getattr(shoes, name), getattr(shoes_sql, name.upper()))
-        for name in ["detect_shoe_count", "tune_detector", "shoe_penetration_report", "back_counting_report"]
+        for name in [
+            "detect_shoe_count",
+            "tune_detector",
+            "shoe_penetration_report",
+            "back_counting_report",
+            "counting_stretches",
+            "uncarded_counters",
+            "called_in_players",
+        ]
     }
 )
 
 CORE = [
+    "counting_stretches",
+    "uncarded_counters",
+    "called_in_players",
     "detect_shoe_count",
     "tune_detector",
     "shoe_penetration_report",
@@ -139,6 +150,8 @@ def test_core_jobs_on_odd_rows(spark, data_root, name):
 
 
 SPLIT = [
+    "counting_stretches",
+    "uncarded_counters",
     "running_count",
     "asof_count_by_table",
     "asof_count_by_key",
