@@ -1,121 +1,147 @@
 """Language identification by words first, then by ever shorter character n-grams.
 
 A word met in training scores the logarithm of its frequency in each language.  An unseen
-word scores by its characters: at each place the longest known n-gram counts.  All counts
-are kept in tables of fixed size, indexed by hash, so the model is as large for any corpus;
-it is gathered from every training document and sent to the workers.
+word scores by its characters: at each place the longest known n-gram counts.  Words and
+n-grams are told apart by 64-bit keys.  The model is learned from a sample of bounded size,
+so it can be sent to the workers whatever the corpus.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.llm.batches import drop_rows, map_blocks, texts_of
 
-WORD_SLOTS = 1 << 19
-GRAM_SLOTS = 1 << 16
 LONGEST = 4
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SLOTS = WORD_SLOTS + LONGEST * GRAM_SLOTS
+# The lowest bits of a key hold the length of the n-gram, 0 for a whole word.
+LENGTH = 7
 MEMO_SIZE = 250_000
 
 
-def word_slots(words: list[str]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w) % WORD_SLOTS for w in words), np.int64, len(words))
+def word_keys(words: list[str]) -> np.ndarray:
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return keys.view(np.int64) & ~LENGTH
 
 
-def gram_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each character of the words, each with a space at both ends: its word and the slots
-    of the n-grams that begin there, shortest first, -1 past the end of the word."""
+def gram_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of the words, each with a space at both ends: its word and the keys
+    of the n-grams that begin there, shortest first, 0 past the end of the word."""
     text = "".join(f" {w} " for w in words)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
-    slots = np.full((LONGEST, len(codes)), -1, dtype=np.int64)
+    keys = np.zeros((LONGEST, len(codes)), dtype=np.int64)
     hashes = np.zeros(len(codes), dtype=np.uint64)
     for n in range(min(LONGEST, len(codes))):
         size = len(codes) - n
         hashes = (hashes[:size] ^ codes[n:]) * MIX
         hashes ^= hashes >> np.uint64(29)
         inside = word[:size] == word[n:]
-        slot = WORD_SLOTS + n * GRAM_SLOTS + (hashes % np.uint64(GRAM_SLOTS)).astype(np.int64)
-        slots[n, :size] = np.where(inside, slot, -1)
-    return word, slots
+        keys[n, :size] = np.where(inside, hashes.view(np.int64) & ~LENGTH | (n + 1), 0)
+    return word, keys
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """How often each slot of the tables occurs in each ``lang``: ``lang``, ``slot``, ``n``."""
+    """How often each word and n-gram occurs in each ``lang``: ``lang``, ``key``, ``n``."""
 
     def count(block: pa.RecordBatch) -> pa.RecordBatch:
         texts: dict[str, list[str]] = {}
         for lang, text in zip(block.column("lang").to_pylist(), block.column("text").to_pylist(), strict=True):
             texts.setdefault(lang, []).append(text)
-        langs, slots, counts = [], [], []
+        langs, keys, counts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for lang, some in texts.items():
             often: dict[str, int] = {}
             for word in WORD.findall(" ".join(some).lower()):
                 often[word] = often.get(word, 0) + 1
             words, n = list(often), np.fromiter(often.values(), np.int64, len(often))
-            word, grams = gram_slots(words)
-            each = np.concatenate([word_slots(words), *grams])
-            weights = np.concatenate([n, *[n[word]] * LONGEST])
-            sums = np.bincount(each[each >= 0], weights[each >= 0], SLOTS)
-            used = np.flatnonzero(sums)
-            langs += [lang] * len(used)
-            slots.append(used)
-            counts.append(sums[used].astype(np.int64))
-        empty = [np.zeros(0, np.int64)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(np.concatenate(slots or empty).astype(np.int32)), pa.array(np.concatenate(counts or empty))],
-            ["lang", "slot", "n"],
-        )
-
-    found = map_blocks(labelled, count, "lang string, slot int, n long")
-    return found.groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+            word, grams = gram_keys(words)
+            inside = grams != 0
+            each, place = np.unique(np.concatenate([word_keys(words), grams[inside]]), return_inverse=True)
+            weights = np.concatenate([n, np.broadcast_to(n[word], grams.shape)[inside]])
+            langs += [lang] * len(each)
+            keys.append(each)
+            counts.append(np.bincount(place, weights, len(each)).astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate(keys)), pa.array(np.concatenate(counts))], ["lang", "key", "n"])
+
+    found = map_blocks(labelled, count, "lang string, key long, n long")
+    return found.groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
-    """Log frequencies of every slot in every language, and which slots were met at all."""
+    """Log frequencies of words and n-grams in the languages where they were met.
+
+    The entries of the key at place ``i`` are those from ``starts[i]`` to ``starts[i + 1]``.  The
+    last place stands for all unknown keys; it has no entries and favours no language.
+    """
 
     def __init__(self, counts: pa.Table):
         names = counts.column("lang").combine_chunks().dictionary_encode()
-        self.languages = names.dictionary.to_pylist()
-        table = np.zeros((SLOTS, max(1, len(self.languages))), dtype=np.float32)
-        table[counts.column("slot").to_numpy(), names.indices.to_numpy(zero_copy_only=False)] = counts.column("n").to_numpy()
-        self.known = table.any(axis=1)
-        edges = [0, *(WORD_SLOTS + n * GRAM_SLOTS for n in range(LONGEST + 1))]
-        for a, b in zip(edges, edges[1:]):
-            table[a:b] = np.log((table[a:b] + 0.1) / (table[a:b].sum(0) + 0.1 * (b - a)))
-        self.table = table
+        self.languages = sorted(names.dictionary.to_pylist())
+        ranks = np.array([self.languages.index(name) for name in names.dictionary.to_pylist()], np.int32)
+        keys, n = counts.column("key").to_numpy(), counts.column("n").to_numpy()
+        order = np.argsort(keys)
+        lengths = keys[order] & LENGTH
+        self.lang = ranks[names.indices.to_numpy(zero_copy_only=False)][order]
+        known, starts = np.unique(keys[order], return_index=True)
+        self.keys = np.append(known, np.iinfo(np.int64).max)
+        self.starts = np.append(starts, [len(keys)] * 2)
+        totals = np.zeros((LENGTH + 1, max(1, len(self.languages))))
+        np.add.at(totals, (lengths, self.lang), n[order])
+        totals += 0.1 * np.bincount(known & LENGTH, minlength=LENGTH + 1)[:, None]
+        self.logs = np.log((n[order] + 0.1) / totals[lengths, self.lang]).astype(np.float32)
+        # What a key scores in a language where it was not met; the last length is that of unknown keys.
+        self.unmet = np.log(0.1 / np.maximum(totals, 0.1)).astype(np.float32)
+        self.unmet[LENGTH] = 0
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The places of the keys, the last place for unknown ones."""
+        places = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[places] == keys, places, len(self.keys) - 1)
+
+    def rows(self, places: np.ndarray) -> np.ndarray:
+        """A row of log frequencies, one for each language, for each place."""
+        scores = self.unmet[self.keys[places] & LENGTH]
+        sizes = self.starts[places + 1] - self.starts[places]
+        row = np.repeat(np.arange(len(places)), sizes)
+        entry = np.arange(len(row)) + np.repeat(self.starts[places] - np.cumsum(sizes) + sizes, sizes)
+        scores[row, self.lang[entry]] = self.logs[entry]
+        return scores
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """A row of log frequencies for each word."""
-        slots = word_slots(words)
-        scores = self.table[slots]
-        unseen = np.flatnonzero(~self.known[slots])
+        places, unknown = self.find(word_keys(words)), len(self.keys) - 1
+        scores = self.rows(places)
+        unseen = np.flatnonzero(places == unknown)
         if len(unseen):
-            word, grams = gram_slots([words[i] for i in unseen.tolist()])
-            best = grams[0]
-            for longer in grams[1:]:
-                best = np.where((longer >= 0) & self.known[longer], longer, best)
+            word, grams = gram_keys([words[i] for i in unseen.tolist()])
+            best = self.find(grams[0])
+            for longer in map(self.find, grams[1:]):
+                best = np.where(longer != unknown, longer, best)
             firsts = np.flatnonzero(np.diff(word, prepend=-1))
-            scores[unseen] = np.add.reduceat(self.table[best], firsts) / np.diff(firsts, append=len(word))[:, None]
+            scores[unseen] = np.add.reduceat(self.rows(best), firsts) / np.diff(firsts, append=len(word))[:, None]
         return scores
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
-    """Count the words of all documents whose ``lang`` is not null.
+def learn_languages(docs: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
+    """Learn from about ``sample_rows`` of the documents whose ``lang`` is not null.
 
-    Driver and workers hold ``SLOTS`` numbers for each language, whatever the corpus.
+    Every language gets an equal part of the sample, or all of its documents if it has fewer.
+    They are picked by a hash of ``doc_id``.  Driver and workers hold the words of the sample.
     """
-    labelled = texts_of(docs.where("lang IS NOT NULL"), F.col("lang").cast("string").alias("lang"))
+    lang = F.col("lang").cast("string")
+    sizes = docs.where("lang IS NOT NULL").groupBy(lang.alias("lang")).count().collect()
+    shares = {row["lang"]: sample_rows / len(sizes) / row["count"] for row in sizes}
+    labelled = texts_of(docs.where("lang IS NOT NULL"), lang.alias("lang"))
+    if any(share < 1 for share in shares.values()):
+        share = F.create_map(*(F.lit(value) for pair in shares.items() for value in pair))[F.col("lang")]
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     return LanguageModel(count_words(labelled).toArrow())
 
 
@@ -130,12 +156,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def name(block: pa.RecordBatch) -> pa.RecordBatch:
         model = shared.value
-        if not hasattr(model, "rows"):
-            model.rows, model.scores = {}, np.zeros((0, model.table.shape[1] + 1), np.float32)
+        if not hasattr(model, "tokens"):
+            model.tokens, model.scores = {}, np.zeros((0, model.unmet.shape[1] + 1), np.float32)
         tokens = [t.lower().split() for t in block.column("text").to_pylist()]
-        new = list(set().union(*tokens).difference(model.rows))
-        if len(model.rows) + len(new) > MEMO_SIZE:
-            model.rows, model.scores = {}, model.scores[:0]
+        new = list(set().union(*tokens).difference(model.tokens))
+        if len(model.tokens) + len(new) > MEMO_SIZE:
+            model.tokens, model.scores = {}, model.scores[:0]
             new = list(set().union(*tokens))
         if new:
             # A token counts as the sum of its words; most have one.
@@ -148,10 +174,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 firsts = np.cumsum(sizes)[filled] - sizes[filled]
                 sums[filled, :-1] = np.add.reduceat(model.score_words(flat), firsts)
                 sums[:, -1] = sizes
-            model.rows.update(zip(new, range(len(model.rows), len(model.rows) + len(new)), strict=True))
+            model.tokens.update(zip(new, range(len(model.tokens), len(model.tokens) + len(new)), strict=True))
             model.scores = np.concatenate([model.scores, sums])
         names, shares = [], []
-        row = model.rows.__getitem__
+        row = model.tokens.__getitem__
         for text in tokens:
             total = model.scores[np.fromiter(map(row, text), np.int64, len(text))].sum(0, np.float64) if text else np.zeros(2)
             if total[-1] == 0 or not model.languages:

@@ -182,10 +182,23 @@ def test_languages(spark):
     got = by_id(language.identify(frame(spark, texts), model))
     assert [got[n].lang_pred for n in range(5)] == ["la", "fi", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in got.values())
+    signs = by_id(language.identify(frame(spark, ["½ ² 12", "½ vici", "viisikko"]), model))
+    assert [signs[n].lang_pred for n in range(3)] == ["und", "la", "fi"]
     empty = language.learn_languages(docs.where("false"))
     assert by_id(language.identify(frame(spark, texts), empty))[0].lang_pred == "und"
 
 
+def test_language_sample_keeps_rare_languages(spark):
+    # Made-up words: 600 texts of one language, each with a word of its own, and 10 of another.
+    rows = [(n, f"vox {chr(97 + n % 26)}{chr(97 + n // 26)}", "la") for n in range(600)] + [(n, "kym", "fi") for n in range(600, 610)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, sample_rows=200)
+    met = [int((language.word_keys(text.split()[-1:])[0] == model.keys).sum()) for _, text, _ in rows]
+    assert 60 < sum(met[:600]) < 140 and all(met[600:])
+    got = by_id(language.identify(docs, model))
+    assert [got[n].lang_pred for n, _, _ in rows] == [lang for _, _, lang in rows]
+
+
 def test_classifiers_on_held_out_texts(spark):
     # Made-up marks of bad and of good texts.
     bad = [n % 3 == 0 for n in range(600)]
