@@ -4,8 +4,9 @@ Documents arrive as entries of a digest log: SHA-256 of the text, ``doc_id`` and
 place, its row in the log.  A streaming aggregation keeps one state row per digest in
 RocksDB, without expiry: the largest ``doc_id`` so far, where its text is, and the number of
 copies.  Later calls with the same folder continue from that state, so a delivery is also
-compared with all earlier ones.  Where a digest was met before, the whole texts are
-compared; texts that differ in spite of equal digests become groups of their own.
+compared with all earlier ones; the log of such a folder holds the texts too.  Where a digest
+was met before, the whole texts are compared; texts that differ in spite of equal digests
+become groups of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import drop_rows
+from pitboss.llm.batches import drop_rows, sent_if_small, written
 from pitboss.session import fresh_dir, session_conf
 
 COPIES_PER_GROUP = 500
@@ -58,16 +59,27 @@ def _latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return state.drop("batch")
 
 
-def _differing(docs: DataFrame, members: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def _given_texts(docs: DataFrame, members: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """Members of groups of several with their ``whole`` text, read from the documents."""
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("whole"), digest(text).alias("key"))
+    return members.where("copies > 1").join(whole, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("key")))
+
+
+def _logged_texts(folder: str, members: DataFrame) -> DataFrame:
+    """As :func:`_given_texts`, with the members that earlier deliveries brought, read from the log."""
+    spark = members.sparkSession
+    groups = members.where("copies > 1").select("digest", "keep_id", "keep_place", "copies").distinct()
+    groups = written(groups, fresh_dir(spark, "groups"))
+    return spark.read.schema(f"{ENTRY}, whole string").parquet(f"{folder}/log/*").join(sent_if_small(groups), "digest")
+
+
+def _differing(read: DataFrame) -> DataFrame:
     """Members of groups whose text is not, byte for byte, that of the document kept.
 
     Groups are compared in parts of a few hundred copies, each part beside its own copy of
     the kept text, so no task gets all copies of one text.
     """
-    text = F.coalesce("text", F.lit(""))
-    whole = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("whole"), digest(text).alias("key"))
-    shared = members.where("copies > 1")
-    read = shared.join(whole, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("key")))
     parts = F.ceil(F.col("copies") / COPIES_PER_GROUP).cast("int")
     copies = read.where("place <> keep_place").withColumn("part", F.pmod("place", parts))
     kept = read.where("place = keep_place").select(
@@ -83,23 +95,25 @@ def copy_groups(docs: DataFrame, folder: str | None = None, digest: Callable[[Co
 
     Of equal texts, the row with the largest ``doc_id`` stays.  ``folder`` is a new folder,
     or that of an earlier call, whose documents then count too; only the rows of ``docs``
-    are returned.  A null text counts as empty.  A null ``doc_id`` is below all others.  Of
+    are returned.  A folder that is named keeps a copy of every text, so that later deliveries
+    are compared with it in full.  A null text counts as empty.  A null ``doc_id`` is below all others.  Of
     rows that repeat both ``doc_id`` and text one is kept.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    folder = folder or fresh_dir(spark, "digests")
+    named, folder = bool(folder), folder or fresh_dir(spark, "digests")
     text = F.coalesce("text", F.lit(""))
     entry = fresh_dir(spark, "digests").rpartition("-")[2]
     log = f"{folder}/log/{entry}"
     # Places of different calls differ in their upper bits.
     base = F.lit(int(entry[:6], 16) << 39)
-    docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), digest(text).alias("digest"), F.monotonically_increasing_id().bitwiseXOR(base).alias("place")
-    ).write.parquet(log)
+    place = F.monotonically_increasing_id().bitwiseXOR(base)
+    texts = [text.alias("whole")] if named else []
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest(text).alias("digest"), place.alias("place"), *texts).write.parquet(log)
     state = _latest_state(spark, folder)
     members = spark.read.schema(ENTRY).parquet(log).join(state, "digest")
     differing = fresh_dir(spark, "differing")
-    _differing(docs, members, digest).write.mode("overwrite").parquet(differing)
+    read = _logged_texts(folder, members) if named else _given_texts(docs, members, digest)
+    _differing(read).write.mode("overwrite").parquet(differing)
     other = spark.read.parquet(differing)
     result = members.select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col("place") == F.col("keep_place")).alias("kept"), "digest", "place"

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import Memo, map_blocks, texts_of
+from pitboss.llm.batches import Memo, map_blocks, sent_if_small, texts_of, written
 from pitboss.llm.fmindex import FMIndex
 from pitboss.session import fresh_dir, ship_package
 
@@ -147,7 +147,10 @@ def _search(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _match_windows(texts: DataFrame, folder: str, window: int) -> DataFrame:
-    """As :func:`_search`, by the hash of every single window."""
+    """As :func:`_search`, by the hash of every single window.
+
+    Equal windows have equal anchors, so two hashes, 128 bits, must agree.
+    """
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
         rows, starts, hashes = [], [], []
@@ -160,10 +163,10 @@ def _match_windows(texts: DataFrame, folder: str, window: int) -> DataFrame:
         own = [block.column(c).take(pa.array(rows, pa.int64())) for c in ("anchor", "content", "doc_id")]
         return pa.RecordBatch.from_arrays([*own, pa.array(starts, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))], ["anchor", "content", "doc_id", "start", "hash"])
 
-    map_blocks(texts, cut, "anchor long, content long, doc_id long, start int, hash long").write.mode("overwrite").parquet(folder)
-    windows = texts.sparkSession.read.parquet(folder)
-    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    later = windows.join(earliest, "hash").where("doc_id > a")
+    windows = written(map_blocks(texts, cut, "anchor long, content long, doc_id long, start int, hash long"), f"{folder}/all")
+    earliest = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    earliest = sent_if_small(written(earliest, f"{folder}/earliest"))
+    later = windows.join(earliest, ["anchor", "hash"]).where("doc_id > a")
     return later.groupBy("anchor", "content").agg(F.collect_list(F.struct("start", (F.col("start") + window).alias("end"))).alias("ranges"))
 
 

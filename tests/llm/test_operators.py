@@ -64,6 +64,16 @@ def test_copies_of_an_earlier_delivery(spark, tmp_path):
     assert (got[10].group_size, got[10].keep_id, got[11].group_size) == (2, 10, 1)
 
 
+def test_equal_digests_of_different_deliveries_are_compared_in_full(spark, tmp_path):
+    def alike(text):
+        return F.substring(exact.sha256_of(text), 1, 0)
+
+    exact.copy_groups(frame(spark, ["a", "b"]), str(tmp_path), alike).collect()
+    later = frame(spark, ["b", "c", "a"]).withColumn("doc_id", F.col("doc_id") + 10)
+    got = by_id(exact.copy_groups(later, str(tmp_path), alike))
+    assert {n: (r.keep_id, r.group_size, r.kept) for n, r in got.items()} == {10: (10, 2, True), 11: (11, 1, True), 12: (12, 2, True)}
+
+
 def test_repeated_rows_keep_one(spark):
     docs = frame(spark, ["a", "b"])
     twice = docs.unionAll(docs)
