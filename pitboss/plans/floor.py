@@ -22,11 +22,11 @@ class Floor:
     def read(self, name: str) -> DataFrame:
         return read_log(self.spark, name, self.path(name))
 
-    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The log as arriving files: one file of its name, or the part files of a folder."""
         # A pattern that only the log's own name matches; Spark then takes files and folders.
         path = f"{self.data_dir}/{name}.parque[t]"
-        return stream_log(self.spark, name, path, max_files_per_trigger=max_files_per_trigger)
+        return stream_log(self.spark, name, path, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
 
     @property
     def dealt_cards(self) -> DataFrame:

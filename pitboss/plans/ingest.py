@@ -89,8 +89,13 @@ def ingest_wagers(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def _classified(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Classify the feed once and keep it in the work folder for all consumers."""
-    return materialize(FD.classify(Floor(spark, data_dir).feed_messages), f"{out}/classified")
+    """Classify the feed once and keep it in the work folder for all consumers.
+
+    Only unusable messages keep their payload; of the others the parsed columns are enough.
+    """
+    classified = FD.classify(Floor(spark, data_dir).feed_messages)
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return materialize(classified.withColumn("payload", payload), f"{out}/classified")
 
 
 def ingest_feed_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,14 @@ def _run(spark: SparkSession, stream: DataFrame, name: str, out: str | None = No
     return spark.read.parquet(f"{out}/table")
 
 
-def card_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, out: str | None = None) -> DataFrame:
+def card_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, out: str | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """The card log as a paced stream: at most ``max_files_per_trigger`` new files per
-    micro-batch, each card once, also across restarts (de-duplication state is
-    checkpointed)."""
-    cards = Floor(spark, data_dir).stream("dealt_cards", max_files_per_trigger)
+    micro-batch, or as many as fit in ``max_bytes_per_trigger`` if that is given.  Each
+    card comes once, also across restarts (de-duplication state is checkpointed)."""
+    files = None if max_bytes_per_trigger else max_files_per_trigger
+    cards = Floor(spark, data_dir).stream("dealt_cards", files, max_bytes_per_trigger)
     once = cards.dropDuplicates(["seq"]).select("table_id", "seq", "face")
     return _run(spark, once, "card-stream", out)
 

@@ -27,17 +27,22 @@ def stream_log(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read one log as a stream of arriving files in ``folder``.
 
     ``file_glob`` restricts the files taken (for a folder holding several
-    logs); ``max_files_per_trigger`` bounds the input of one micro-batch.
+    logs); ``max_files_per_trigger`` bounds the input of one micro-batch by number,
+    ``max_bytes_per_trigger`` by size.  One of the two can be set.
+    A file is never split, so one above the size is a batch of its own.
     """
     reader = spark.readStream.schema(LOG_SCHEMAS[name]).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.load(folder)
 
 

@@ -51,6 +51,18 @@ def test_a_log_streams_from_a_file_or_a_folder(spark, data_root, tmp_path):
     assert counts[0] == counts[1] == rows_of(log)
 
 
+def test_card_stream_takes_as_many_files_as_fit(spark, data_root, tmp_path):
+    log = spark.read.parquet(f"{data_root}/sf0.001/dealt_cards.parquet")
+    log.repartition(4).write.parquet(f"{tmp_path}/dealt_cards.parquet")
+    seen = []
+    for name, size in (("one", 1), ("all", 2**30)):
+        table = streams.card_stream(spark, str(tmp_path), out=f"{tmp_path}/{name}", max_bytes_per_trigger=size)
+        batches = [p for p in (tmp_path / name / "checkpoint" / "commits").iterdir() if p.name.isdigit()]
+        seen.append((table.count(), len(batches)))
+    cards = log.select("seq").distinct().count()
+    assert seen == [(cards, 4), (cards, 1)]
+
+
 RESUMED = [
     streams.card_stream,
     streams.stream_running_count,
