@@ -4,7 +4,7 @@ Four strict patterns with their checks give the *base* spans: e-mail and IP addr
 and phone numbers.  Wider patterns then propose candidates, overlapping ones included: any
 longer number and any long string that mixes letters and digits, such as an access key.
 Gradient-boosted trees rate each candidate by its format and by the words around it.  They
-learn from the corpus itself, where numbers that pass or fail the strict checks serve as
+learn from the whole corpus, where numbers that pass or fail the strict checks serve as
 labels, and from a few written examples.  A candidate is added if it reaches the threshold
 at which, among labelled candidates kept apart, the wanted share is personal data.
 All steps are DataFrame functions and Spark's own machine learning.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.session import fresh_dir
+from pitboss.sinks import materialize
 
 # A match can only begin where a run of its first characters begins, or where the last match
 # ended; saying so keeps the search linear in very long runs.
@@ -54,6 +55,9 @@ EXAMPLES = [
     ("row ", "000000000017", 0),
 ]
 
+# A written example weighs as much as one in this many labelled candidates, but at least as one.
+CANDIDATES_PER_EXAMPLE = 50_000
+
 
 def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap: array of ``start``, ``end`` (code points), ``value``.
@@ -143,29 +147,37 @@ def _features(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _choose(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame:
+def labelled_formats(candidates: DataFrame) -> DataFrame:
+    """Every labelled candidate, as the number ``n`` of those with equal ``FEATURES`` and ``label``.
+
+    A fifth of them, picked by hash, is counted ``apart``, for setting the threshold.
+    """
+    apart = F.pmod(F.xxhash64("doc_id", "start", "end"), F.lit(5)) == 0
+    return _features(candidates.where("label IS NOT NULL").withColumn("apart", apart)).groupBy(*FEATURES, "label", "apart").agg(F.count("*").alias("n"))
+
+
+def _choose(candidates: DataFrame, precision: float) -> DataFrame:
     """The candidates that the trees rate as personal data.
 
     ``label`` is 1 inside base spans, 0 for other numbers and null where nothing is known.
-    At most about ``sample_rows`` labelled candidates, picked by hash, take part in learning
-    and, a fifth of them, in setting the threshold.
+    All labelled candidates take part in learning or in setting the threshold, equal ones as
+    one row with their number as its weight.
     """
     spark = candidates.sparkSession
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    labelled = candidates.where("label IS NOT NULL")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    draw = F.pmod(F.xxhash64("doc_id", "start", "end"), F.lit(1_000_000))
-    sample = labelled.where(draw < int(share * 1_000_000)).select("label", "before", "value", (draw % 5 == 0).alias("apart"))
-    written = spark.createDataFrame([(label, before, value, False) for before, value, label in EXAMPLES], "label int, before string, value string, apart boolean")
-    sample = _features(sample.unionByName(written)).coalesce(4)
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, minInstancesPerNode=1, seed=7, cacheNodeIds=False)
-    model = trees.fit(assembler.transform(sample.where("NOT apart")).select("label", "features"))
+    known = materialize(labelled_formats(candidates), fresh_dir(spark, "formats"))
+    # In a large corpus the written examples keep their say.
+    weight = max(1.0, (known.agg(F.sum("n")).first()[0] or 0) / CANDIDATES_PER_EXAMPLE)
+    written = spark.createDataFrame([(label, before, value) for before, value, label in EXAMPLES], "label int, before string, value string")
+    learned = known.where("NOT apart").unionByName(_features(written).withColumn("n", F.lit(weight)), allowMissingColumns=True)
+    trees = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=4, minInstancesPerNode=1, seed=7, cacheNodeIds=False)
+    model = trees.fit(assembler.transform(learned).select("label", "features", F.col("n").cast("double").alias("n")))
 
     def rated(frame: DataFrame) -> DataFrame:
         return model.transform(assembler.transform(frame)).withColumn("score", vector_to_array("probability")[1])
 
-    # At most 100 rows: labelled candidates kept apart, by score.
-    steps = rated(sample.where("apart")).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(F.sum("label"), F.count("*")).collect()
+    # At most 101 rows: labelled candidates kept apart, by score.
+    steps = rated(known.where("apart")).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).collect()
     threshold, good, all_of_them = 0.5, 0, 0
     for step, positive, n in sorted(steps, reverse=True):
         good, all_of_them = good + positive, all_of_them + n
@@ -175,7 +187,7 @@ def _choose(candidates: DataFrame, sample_rows: int, precision: float) -> DataFr
     return rated(_features(candidates.where("NOT covered"))).where(F.col("score") >= threshold)
 
 
-def find_personal_data(docs: DataFrame, sample_rows: int = 50_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """Spans of personal data in every text.
 
     Returns ``doc_id``, ``base`` and ``spans``, arrays of ``start``, ``rank``, ``end`` and
@@ -199,7 +211,7 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 50_000, precision: fl
     )
     rank = F.when(F.col("kind") == "number", len(KINDS)).otherwise(len(KINDS) + 1)
     chosen = (
-        _choose(candidates, sample_rows, precision)
+        _choose(candidates, precision)
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind")).cast(f"array<{SPAN}>").alias("added"))
     )

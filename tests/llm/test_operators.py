@@ -147,6 +147,16 @@ def test_personal_data(spark):
     assert [s.kind for s in got[11].spans] == ["key"]
 
 
+def test_every_labelled_number_is_learned_from(spark):
+    # Made-up numbers.
+    rows = spark.range(60_000).selectExpr(
+        "id AS doc_id", "0 AS start", "12 AS end", "'' AS before", "lpad(id, 12, '7') AS value",
+        "CASE WHEN id < 10 THEN NULL ELSE CAST(id % 2 AS int) END AS label",
+    )
+    counts = personal.labelled_formats(rows).groupBy("label").agg(F.sum("n").alias("n")).collect()
+    assert {r.label: r.n for r in counts} == {0: 29_995, 1: 29_995}
+
+
 def test_packing(spark, vocabulary):
     texts = ODD + [prose(n, 10 * n) for n in range(30, 60)]
     pieces = packing.pack(frame(spark, texts), vocabulary["word_bpe_49k"], capacity=256, with_ids=True).collect()
