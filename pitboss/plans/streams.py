@@ -30,6 +30,8 @@ from pitboss.streaming.detector import StreamDetector
 from pitboss.streaming.run import run_to_table
 
 RULES = Rules()
+# How much of a log a paced stream takes at once.
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 def _run(spark: SparkSession, stream: DataFrame, name: str, out: str | None = None) -> DataFrame:
@@ -40,13 +42,18 @@ def _run(spark: SparkSession, stream: DataFrame, name: str, out: str | None = No
 
 
 def card_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, out: str | None = None, max_bytes_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, out: str | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """The card log as a paced stream: at most ``max_files_per_trigger`` new files per
-    micro-batch, or as many as fit in ``max_bytes_per_trigger`` if that is given.  Each
-    card comes once, also across restarts (de-duplication state is checkpointed)."""
-    files = None if max_bytes_per_trigger else max_files_per_trigger
-    cards = Floor(spark, data_dir).stream("dealt_cards", files, max_bytes_per_trigger)
+    """The card log as a paced stream: per micro-batch as many new files as fit in
+    ``max_bytes_per_trigger`` (by default ``BATCH_BYTES``), or at most ``max_files_per_trigger``
+    if only that is given.  Each card comes once, also across restarts (de-duplication state
+    is checkpointed).
+
+    Every micro-batch costs the same few kilobytes of task reports per state partition, however
+    small it is.  Paced by size, these grow with the log and not with its number of files.
+    """
+    size = max_bytes_per_trigger or (None if max_files_per_trigger else BATCH_BYTES)
+    cards = Floor(spark, data_dir).stream("dealt_cards", None if size else max_files_per_trigger, size)
     once = cards.dropDuplicates(["seq"]).select("table_id", "seq", "face")
     return _run(spark, once, "card-stream", out)
 

@@ -63,6 +63,14 @@ def test_card_stream_takes_as_many_files_as_fit(spark, data_root, tmp_path):
     assert seen == [(cards, 4), (cards, 1)]
 
 
+def test_card_stream_takes_small_files_together(spark, data_root, tmp_path):
+    log = spark.read.parquet(f"{data_root}/sf0.001/dealt_cards.parquet")
+    log.repartition(4).write.parquet(f"{tmp_path}/dealt_cards.parquet")
+    table = streams.card_stream(spark, str(tmp_path), out=f"{tmp_path}/out")
+    assert len([p for p in (tmp_path / "out" / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 1
+    assert table.count() == log.select("seq").distinct().count()
+
+
 RESUMED = [
     streams.card_stream,
     streams.stream_running_count,
