@@ -101,6 +101,12 @@ def _reason(fields: dict[str, tuple[str, str, bool]]) -> Column:
     )
 
 
+def _whole_object(parsed: Column) -> Column:
+    """The payload, if nothing but the end mark follows it."""
+    end = F.try_variant_get(parsed, "$[1]", "string") == _END
+    return F.when(end & F.variant_get(parsed, "$[2]", "variant").isNull(), F.variant_get(parsed, "$[0]", "variant"))
+
+
 def classify(feed: DataFrame) -> DataFrame:
     """Every non-heartbeat message with its parsed fields and a quarantine ``reason``.
 
@@ -108,14 +114,11 @@ def classify(feed: DataFrame) -> DataFrame:
     present (null where they do not apply).  Repeated deliveries stay; callers
     pick one message per identity.
     """
-    parsed = feed.where(F.col("topic") != F.lit(FEED_HEARTBEAT_TOPIC)).withColumn(
-        _VARIANT, F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f', "{_END}"]')))
-    ).withColumn(
-        _VARIANT,
-        F.expr(
-            f"CASE WHEN try_variant_get({_VARIANT}, '$[1]', 'string') = '{_END}' "
-            f"AND variant_get({_VARIANT}, '$[2]') IS NULL THEN variant_get({_VARIANT}, '$[0]') END"
-        ),
+    # Filters move below plain columns and repeat what these compute; exploded ones they leave
+    # alone, so each payload is parsed just once.
+    text = F.concat(F.lit("["), "payload", F.lit(f', "{_END}"]'))
+    parsed = feed.where(F.col("topic") != F.lit(FEED_HEARTBEAT_TOPIC)).select(
+        "*", F.explode_outer(F.transform(F.array(F.try_parse_json(text)), _whole_object)).alias(_VARIANT)
     )
     is_card = F.col("topic") == F.lit(FEED_CARD_TOPIC)
     is_bet = F.col("topic") == F.lit(FEED_BET_TOPIC)

@@ -4,53 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pitboss.model import FEED_BET_TOPIC, FEED_CARD_TOPIC
 from pitboss.session import ship_package
 from pitboss.sources import feed as FD
 
-ACCEPTED_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("table_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("shard", T.LongType()),
-        T.StructField("pos", T.LongType()),
-    ]
-)
+MESSAGE = "kind string, id long, table_id long, seq long, shard long, pos long, received_us long"
+ACCEPTED = ["kind", "id", "table_id", "seq", "shard", "pos"]
 
 
-class FirstReceived(StatefulProcessor):
-    """Keyed by (kind, id): emits the first message received for the id, once.
-
-    Within a micro-batch the earliest ``(received_us, shard, pos)`` wins; a
-    later batch never wins, because the feed is read in order of receipt.  The
-    state is one flag per id.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "value boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if self.seen.exists():
-            return
-        pdf = pd.concat(list(rows), ignore_index=True)
-        first = pdf.sort_values(["received_us", "shard", "pos"], kind="mergesort").head(1)
-        self.seen.update((True,))
-        yield first[[f.name for f in ACCEPTED_SCHEMA.fields]]
-
-    def close(self) -> None:
-        pass
+def _first_received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the messages of one partition, the earliest ``(received_us, shard, pos)`` of each id."""
+    parts = list(batches)
+    if not parts:
+        return
+    rows = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in ("kind", "id", "received_us", "shard", "pos")])
+    ids, kinds = rows["id"].to_numpy(), rows["kind"].to_numpy()
+    first = np.ones(len(rows), dtype=bool)
+    first[1:] = (ids[1:] != ids[:-1]) | (kinds[1:] != kinds[:-1])
+    yield from rows.filter(pa.array(first)).to_batches()
 
 
 def accepted_stream(feed: DataFrame) -> DataFrame:
-    """Accepted card and bet messages of a streamed feed, one per card seq or wager id."""
+    """Accepted card and bet messages of a streamed feed, one per card seq or wager id.
+
+    Of the messages of a micro-batch the first received counts.  A later micro-batch never
+    wins, because the feed is read in order of receipt, so the state is just the ids seen.
+    """
     ship_package(feed.sparkSession)
     classified = FD.classify(feed).where(F.col("reason").isNull())
     kind = F.when(F.col("topic") == F.lit(FEED_CARD_TOPIC), F.lit("card")).when(
@@ -66,9 +50,8 @@ def accepted_stream(feed: DataFrame) -> DataFrame:
         "pos",
         F.unix_micros("received_at").alias("received_us"),
     )
-    return rows.groupBy("kind", "id").transformWithStateInPandas(
-        FirstReceived(), ACCEPTED_SCHEMA, "Append", "None"
-    )
+    first = rows.repartition("kind", "id").mapInArrow(_first_received, MESSAGE)
+    return first.dropDuplicates(["kind", "id"]).select(*ACCEPTED)
 
 
 def quarantine_stream(feed: DataFrame) -> DataFrame:

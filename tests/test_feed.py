@@ -62,6 +62,11 @@ def test_cards_bets_and_quarantine_partition_the_feed(spark):
     }
 
 
+def test_payloads_are_parsed_once(spark):
+    usable = FD.classify(_msgs(spark)).where("reason IS NULL")
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_stream_parse_keeps_the_earliest_message(spark, tmp_path):
     _msgs(spark).coalesce(1).write.parquet(str(tmp_path / "feed"))
     out = str(tmp_path / "out")
