@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pitboss.operators.activity import SESSION_GAP_MICROS
 from pitboss.operators.ordered import (
+    RANGE_COL,
     Split,
     checkpointed,
-    drop_adjacent_copies,
     previous_value,
     running_least,
     running_sums,
@@ -85,14 +85,17 @@ def uncarded_sittings(wagers: DataFrame, seat_split: Split | None = None) -> Dat
     Bets without a seat are left out.
     """
     keys, order = ["table_id", "seat"], ["seq", "wager_id"]
-    seated = wagers.where("seat IS NOT NULL").select("wager_id", *keys, "seq", "player_id", "amount", "placed_at")
-    once = drop_adjacent_copies(with_range(seated, seat_split), keys, order, ["wager_id"], seat_split)
-    now = F.struct(F.col("player_id").isNull().alias("uncarded"), F.unix_micros("placed_at").alias("t"))
-    seen = previous_value(once.withColumn("now", now), keys, order, "now", "last", seat_split)
-    goes_on = F.col("last.uncarded") & (F.col("now.t") - F.col("last.t") <= SESSION_GAP_MICROS)
-    begins = F.when(goes_on, 0).otherwise(1)
-    numbered = running_sums(seen.withColumn("begins", begins), keys, order, {"sitting": F.col("begins")}, seat_split)
-    return numbered.where("player_id IS NULL").drop("player_id", "now", "last", "begins")
+    # Of a carded bet only its place is needed.  One pass over all bets finds copies and sittings' first
+    # bets alike, so that a busy seat's bets are held in memory for a single window.
+    now = F.struct("wager_id", F.when(F.col("player_id").isNull(), F.col("placed_at")).alias("placed_at"))
+    seated = with_range(wagers.where("seat IS NOT NULL"), seat_split).withColumn("now", now)
+    seated = seated.select("wager_id", *keys, "seq", "amount", "now", *[RANGE_COL] * (seat_split is not None))
+    seen = previous_value(seated, keys, order, "now", "last", seat_split)
+    uncarded = seen.where(F.col("now.placed_at").isNotNull() & ~F.col("wager_id").eqNullSafe(F.col("last.wager_id")))
+    pause = F.unix_micros("now.placed_at") - F.unix_micros("last.placed_at")
+    begins = F.when(pause <= SESSION_GAP_MICROS, 0).otherwise(1)
+    bets = uncarded.withColumns({"begins": begins, "placed_at": F.col("now.placed_at")}).drop("now", "last")
+    return running_sums(bets, keys, order, {"sitting": F.col("begins")}, seat_split).drop("begins")
 
 
 def uncarded_counters(

@@ -35,6 +35,13 @@ def test_carded_bets_end_a_sitting(spark):
     assert [(r.first_wager_id, r.n_bets, r.total_amount, r.score) for r in rows] == [(0, 2, 48, 2), (3, 3, 72, 3)]
 
 
+def test_carded_bets_pass_one_window(spark):
+    cards, wagers, shoes, tables = _floor(spark, [(n, 20 + n, 3 if n == 2 else None, 24) for n in range(6)])
+    plan = following.uncarded_sittings(wagers)._jdf.queryExecution().optimizedPlan().toString()
+    # The second window numbers the sittings, without the carded bets.
+    assert plan.count("Window [") == 2
+
+
 def test_planted_call_is_found_once(spark):
     # Player 1 bets small from the start, 2 joins the rich shoe with a large stake, 3 with a small one.
     bets = [(1, 1, 1, 10), (2, 15, 1, 10), (3, 20, 2, 100), (4, 21, 3, 10)]
