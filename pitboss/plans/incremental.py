@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pitboss.functions import utc_date
 from pitboss.model import Rules, Tuning
 from pitboss.operators import steps as S
+from pitboss.operators.ordered import BROADCAST_ROWS, checkpointed
 from pitboss.plans.floor import Floor
 from pitboss.session import fresh_dir
-from pitboss.sinks import materialize
+from pitboss.sinks import materialize, write_table
 
 
 def _midnight(day: dt.date) -> Column:
@@ -46,11 +47,15 @@ def run_day(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, day:
     A day that was applied before is applied again with its earlier and its new rows, if it has any
     new ones; until that is done, its earlier run stands.
     """
+    before = S.done_steps(spark, root, day_step(day))
+    rows = _day_rows(dealt_cards, wagers, day)
+    _apply_day(spark, S.unseen(rows, S.applied_rows(spark, root, before)) if before else rows, day, root, rules, tuning)
+
+
+def _apply_day(spark: SparkSession, rows: DataFrame, day: dt.date, root: str, rules: Rules, tuning: Tuning) -> None:
+    """Apply a day's ``rows``, none of which an earlier day has brought."""
     step = day_step(day)
     before = S.done_steps(spark, root, step)
-    rows = _day_rows(dealt_cards, wagers, day)
-    if before:
-        rows = S.unseen(rows, S.applied_rows(spark, root, before))
     runs = [name for name in S.done_steps(spark, root) if name.partition(".")[0] == step]
     if runs:
         earlier = S.applied_rows(spark, root, runs)
@@ -63,17 +68,39 @@ def run_day(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, day:
     S.merge_state(spark, root, [*before, step])
 
 
+def _on_first_day(rows: DataFrame) -> DataFrame:
+    """Leaves out deliveries of a card or bet that had come on an earlier ``day`` already."""
+    rows = rows.withColumn("id", F.when(F.col("kind") == S.CARD, F.col("seq")).otherwise(F.col("wager_id")))
+    days = rows.where("id IS NOT NULL").groupBy("kind", "id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    again = checkpointed(days.where("first < last").drop("last"))
+    again = F.broadcast(again) if again.count() <= BROADCAST_ROWS else again
+    return rows.join(again, ["kind", "id"], "left").where("first IS NULL OR day = first").select(*S.ARRIVAL, "day")
+
+
 def run_incremental(spark: SparkSession, dealt_cards: DataFrame, wagers: DataFrame, root: str, rules: Rules = Rules(), tuning: Tuning = Tuning()) -> DataFrame:
     """Run every arrival day from the last one applied under ``root``, oldest first; returns all alerts so far.
 
     The logs need not hold the days applied before, and of the last one only what has arrived since.
+    However the logs are ordered, they and the days applied before are searched once: the new rows are
+    first stored by day, and each run reads its own.
     """
     last = max(S.done_steps(spark, root), default=None)
     new = F.lit(True) if last is None else F.col("arrived_at") >= _midnight(dt.date.fromisoformat(last[1:11]))
-    arrivals = [log.where(new).select(utc_date("arrived_at").alias("day")) for log in (dealt_cards, wagers)]
+    dealt_cards, wagers = dealt_cards.where(new), wagers.where(new)
+    arrivals = [log.select(utc_date("arrived_at").alias("day")) for log in (dealt_cards, wagers)]
     # the list of new arrival days is a few dates, not data
-    for day in sorted(r["day"] for r in arrivals[0].unionByName(arrivals[1]).distinct().collect()):
-        run_day(spark, dealt_cards, wagers, day, root, rules, tuning)
+    days = sorted(r["day"] for r in arrivals[0].unionByName(arrivals[1]).distinct().collect())
+
+    rows = S.card_arrivals(dealt_cards).unionByName(S.bet_arrivals(wagers))
+    before = S.done_steps(spark, root, last[:11]) if last else []
+    if before:
+        rows = S.unseen(rows, S.applied_rows(spark, root, before))
+    rows = _on_first_day(rows.withColumn("day", utc_date(F.timestamp_micros("arrived_us"))))
+    folder = fresh_dir(spark, "arrivals")
+    write_table(rows.hint("rebalance", "day"), folder, ["day"])
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    for day in days:
+        _apply_day(spark, stored.where(F.col("day") == F.lit(day)).select(*S.ARRIVAL), day, root, rules, tuning)
     return S.alerts(S.applied_rows(spark, root))
 
 

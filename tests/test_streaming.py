@@ -17,7 +17,7 @@ from pitboss.session import fresh_dir
 from pitboss.sources.logs import stream_log
 from pitboss.streaming import detector_sql as Q
 from pitboss.streaming.detector import StreamDetector
-from tests.helpers import T0, duck, duck_rows, spark_rows, wagers_df
+from tests.helpers import T0, cards_df, duck, duck_rows, spark_rows, wagers_df
 
 
 def _split_by_arrival(spark, sf_dir, name, schema, folder):
@@ -137,6 +137,17 @@ def test_incremental_days_rerun_without_double_counting(spark, data_root):
     assert first == again == want
 
 
+def test_daily_runs_search_the_logs_once(spark, monkeypatch):
+    searched, card_arrivals = [], steps.card_arrivals
+    monkeypatch.setattr(steps, "card_arrivals", lambda cards: searched.append(1) or card_arrivals(cards))
+    # Made-up logs of two days.
+    cards, bets = cards_df(spark, [(1, "5"), (50_000, "5")]), wagers_df(spark, [(1, 2, 7, 10), (2, 50_001, 7, 10)])
+    root = fresh_dir(spark, "incremental-test")
+    run_incremental(spark, cards, bets, root)
+    assert len(steps.done_steps(spark, root)) == 2 and len(searched) == 1
+    assert steps.applied_rows(spark, root).count() == 4
+
+
 def test_daily_runs_need_no_earlier_days_of_the_logs(spark, data_root):
     sf = f"{data_root}/sf0.001"
     cards = spark.read.schema(DEALT_CARDS).parquet(f"{sf}/dealt_cards.parquet")
